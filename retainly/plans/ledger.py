@@ -131,16 +131,13 @@ def payment_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def loan_milestones(inst: DataFrame, coll: DataFrame) -> DataFrame:
-    """Per loan: the dates of its first entry, first booking and last
-    deletion (from instalments) and of its last value date (from payments)."""
-    ins = inst.groupBy("loan_id").agg(
+def instalment_milestones(inst: DataFrame) -> DataFrame:
+    """Per loan: the days of its first entry, first booking and last deletion."""
+    return inst.groupBy("loan_id").agg(
         F.to_date(F.min("entered_at")).alias("_entered"),
         F.to_date(F.min("created_at")).alias("_created"),
         F.to_date(F.max("deleted_at")).alias("_deleted"),
     )
-    last_paid = coll.groupBy("loan_id").agg(F.max("paid_at").alias("_last_paid"))
-    return ins.join(last_paid, "loan_id", "left")
 
 
 def payment_milestones(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -164,7 +161,12 @@ def payment_milestones(spark: SparkSession, base_dir: str) -> DataFrame:
         .when(day == F.col("_deleted"), F.lit("deleted"))
         .otherwise(F.lit("payment"))
     )
-    labelled = rows.join(loan_milestones(inst, coll), "loan_id", "left").withColumn("event_type", label)
+    last_paid = coll.groupBy("loan_id").agg(F.max("paid_at").alias("_last_paid"))
+    labelled = (
+        rows.join(instalment_milestones(inst), "loan_id", "left")
+        .join(last_paid, "loan_id", "left")
+        .withColumn("event_type", label)
+    )
     return with_running_paid(labelled).select(
         "loan_id", "amount_paid", "event_type", C.money(F.col("total_paid")).alias("total_paid")
     )

@@ -87,7 +87,8 @@ def save_table(df: DataFrame, name: str) -> DataFrame:
 
 
 # CSV options that keep text byte for byte: no trimming, quotes doubled,
-# null written as nothing and the empty string as "".
+# NULL written as nothing. The empty string is written as "" and read back
+# as the empty string (the defaults of ``emptyValue`` on each side).
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -95,7 +96,6 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
-    "emptyValue": '""',
     "multiLine": "true",
     "encoding": "UTF-8",
 }
@@ -107,6 +107,19 @@ def csv_write(df: DataFrame, path: str) -> str:
     return path
 
 
+# On reading, the parser substitutes ``nullValue`` only for an *unquoted*
+# empty field, and every token equal to ``nullValue`` becomes NULL. A NUL
+# character as the marker therefore maps written NULLs back to NULL while a
+# quoted "" stays the empty string.
+CSV_READ_NULL = "\u0000"
+
+
 def csv_read(spark: SparkSession, path: str, schema) -> DataFrame:
     """Reads a CSV folder written by :func:`csv_write` with a declared schema."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).option("mode", "FAILFAST").csv(path)
+    return (
+        spark.read.schema(schema)
+        .options(**CSV_OPTIONS)
+        .option("nullValue", CSV_READ_NULL)
+        .option("mode", "FAILFAST")
+        .csv(path)
+    )
