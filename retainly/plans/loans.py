@@ -154,7 +154,7 @@ def loan_daily_calendar(
 ) -> DataFrame:
     """Each loan's summary repeated for every day it is open, written as a
     table ordered by loan_id and returned as read back."""
-    summary = summarize_loans(*_loans(spark, base_dir), as_of=as_of)
+    summary = tables.materialize(summarize_loans(*_loans(spark, base_dir), as_of=as_of), "loan_summary")
     return tables.save_table(daily_calendar(summary, as_of), table_name)
 
 
@@ -184,6 +184,9 @@ def sample_loan_calendar(spark: SparkSession, base_dir: str, n: int = 1000, as_o
     """The daily calendar built from ``n``-row samples of both loan tables,
     as a quick look at the full job."""
     inst_s, coll_s = draw_samples(*_loans(spark, base_dir), n=n)
+    # An arbitrary sample must not be re-drawn if a task is retried.
+    inst_s = tables.materialize(inst_s, "sample_instalments")
+    coll_s = tables.materialize(coll_s, "sample_collections")
     return daily_calendar(summarize_loans(inst_s, coll_s, as_of=as_of), as_of)
 
 
@@ -266,44 +269,56 @@ def loan_daily_balance(spark: SparkSession, base_dir: str, as_of: str | dt.date
     """Each loan's balance at the end of every day from its start through the
     reporting date, deleted loans included.
 
-    Dues and payments are first summed per (loan, day) -- a partial
-    aggregation that a hot loan cannot skew -- and days before the loan's
-    start fold into its first day. The calendar is then expanded, joined to
-    those per-day changes on (loan, day), and accumulated per loan over at
-    most one row per calendar day.
+    A balance only changes on days with a booking or a payment, so the work
+    is done on those change days: dues and payments are summed per (loan,
+    day) -- a partial aggregation a hot loan cannot skew -- with days before
+    the loan's start folded into its first day and an opening row on the
+    start day. Running sums over a loan's change days (at most one row per
+    calendar day) give the balance from each change day until the next, and
+    only then is each interval expanded into its days. The large output is
+    produced by a generator; it is never joined, sorted or windowed.
     """
     inst, coll = _loans(spark, base_dir)
     last = C.as_of_date(as_of)
-    starts = loan_starts(inst).select("loan_id", "start_date")
+    money25 = "decimal(25,2)"
+    starts = loan_starts(inst).where(F.col("start_date") <= last).select("loan_id", "start_date")
     due = (
         inst.where(F.col("loan_id").isNotNull() & C.net_due().isNotNull())
         .groupBy("loan_id", F.to_date("created_at").alias("_day"))
-        .agg(F.sum(C.net_due()).alias("_due"), F.lit(None).cast("decimal(24,2)").alias("_paid"))
+        .agg(F.sum(C.net_due()).cast(money25).alias("_due"), F.lit(0).cast(money25).alias("_paid"))
     )
     paid = (
         coll.where(C.value_day().isNotNull())
         .groupBy("loan_id", C.value_day().alias("_day"))
-        .agg(F.lit(None).cast("decimal(25,2)").alias("_due"), F.sum("amount_paid").alias("_paid"))
+        .agg(F.lit(0).cast(money25).alias("_due"), F.sum("amount_paid").cast(money25).alias("_paid"))
+    )
+    opening = starts.select(
+        "loan_id", F.col("start_date").alias("event_date"), F.lit(0).cast(money25).alias("_due"), F.lit(0).cast(money25).alias("_paid")
     )
     changes = (
         due.unionByName(paid)
         .join(starts, "loan_id")
         .where(F.col("_day") <= last)
-        .groupBy("loan_id", F.greatest("_day", "start_date").alias("event_date"))
+        .select("loan_id", F.greatest("_day", "start_date").alias("event_date"), "_due", "_paid")
+        .unionByName(opening)
+        .groupBy("loan_id", "event_date")
         .agg(F.sum("_due").alias("_due"), F.sum("_paid").alias("_paid"))
     )
-    calendar = R.spread_by_key(starts, "loan_id").select(
-        "loan_id", F.explode(R.day_series(F.col("start_date"), last)).alias("event_date")
+    order = Window.partitionBy("loan_id").orderBy("event_date")
+    upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = changes.select(
+        "loan_id",
+        F.col("event_date").alias("_from"),
+        F.coalesce(F.date_sub(F.lead("event_date").over(order), 1), last).alias("_until"),
+        C.money(F.sum("_due").over(upto)).alias("due"),
+        C.money(F.sum("_paid").over(upto)).alias("paid"),
     )
-    w = Window.partitionBy("loan_id").orderBy("event_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    due_to_date = F.coalesce(F.sum("_due").over(w), F.lit(0))
-    paid_to_date = F.coalesce(F.sum("_paid").over(w), F.lit(0))
-    return calendar.join(changes, ["loan_id", "event_date"], "left").select(
+    return R.spread_by_key(running, "loan_id").select(
         "loan_id",
-        "event_date",
-        C.money(due_to_date).alias("due"),
-        C.money(paid_to_date).alias("paid"),
-        C.money(due_to_date - paid_to_date).alias("balance"),
+        F.explode(F.sequence(F.col("_from"), F.col("_until"))).alias("event_date"),
+        "due",
+        "paid",
+        C.money(F.col("due") - F.col("paid")).alias("balance"),
     )
 
 

@@ -3,7 +3,8 @@
 The model is a Spark ML pipeline, so both training (distributed gradient
 aggregation) and scoring run on the executors. Text categories are
 normalised (case and surrounding spaces) before indexing so that spelling
-variants of one category share a coefficient. Rows whose position is a
+variants of one category share a coefficient. The model inputs are
+materialised once, since fitting passes over them several times. Rows whose position is a
 multiple of 5 are held out from training for evaluation.
 """
 
@@ -58,14 +59,16 @@ def model_inputs(raw: DataFrame) -> DataFrame:
 
 
 def churn_pipeline() -> Pipeline:
-    idx = [StringIndexer(inputCol=f"cat_{c}", outputCol=f"idx_{c}", handleInvalid="keep") for c in CATEGORICAL]
+    idx = StringIndexer(
+        inputCols=[f"cat_{c}" for c in CATEGORICAL], outputCols=[f"idx_{c}" for c in CATEGORICAL], handleInvalid="keep"
+    )
     ohe = OneHotEncoder(
         inputCols=[f"idx_{c}" for c in CATEGORICAL], outputCols=[f"ohe_{c}" for c in CATEGORICAL], handleInvalid="keep"
     )
     features = [f"ohe_{c}" for c in CATEGORICAL] + [f"num_{c}" for c in NUMERIC] + [f"miss_{c}" for c in NUMERIC]
     assembler = VectorAssembler(inputCols=features + ["num_log_total"], outputCol="features")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01, elasticNetParam=0.0)
-    return Pipeline(stages=[*idx, ohe, assembler, lr])
+    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=30, regParam=0.01, elasticNetParam=0.0)
+    return Pipeline(stages=[idx, ohe, assembler, lr])
 
 
 def is_held_out(row_index: Column) -> Column:
@@ -76,7 +79,8 @@ def churn_propensity_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fits the pipeline on labelled training rows and scores every cleaned
     subscriber; returns ``row_index, customerID, churn_score``."""
     raw = tables.read_with_position(spark, tables.table_path(base_dir, "subscribers"), SUBSCRIBERS)
-    data = model_inputs(raw)
+    # Fitting passes over the inputs several times; write them once.
+    data = tables.materialize(model_inputs(raw), "churn_model_inputs")
     train = data.where(F.col("ChurnNumeric").isNotNull() & ~is_held_out(F.col("row_index"))).withColumn(
         "label", F.col("ChurnNumeric").cast("double")
     )

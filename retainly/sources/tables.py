@@ -79,6 +79,22 @@ def work_dir(spark: SparkSession, job: str) -> str:
     return f"{base.rstrip('/')}/retainly/{job}/{uuid.uuid4().hex}"
 
 
+def materialize(df: DataFrame, job: str) -> DataFrame:
+    """Cuts the lineage of ``df`` by writing it out once.
+
+    With a checkpoint directory on the session this is a reliable
+    ``checkpoint()``; otherwise the rows are written as Parquet under
+    :func:`work_dir` and read back. Either way a lost executor later re-reads
+    the written rows instead of recomputing (or, for a sample, re-drawing)
+    them.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    path = work_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def save_table(df: DataFrame, name: str) -> DataFrame:
     """Writes ``df`` as a managed Parquet table, replacing its contents, and
     returns the table as read back."""
