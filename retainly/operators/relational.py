@@ -81,3 +81,22 @@ def timestamp_day_steps(start: Column, end: Column) -> Column:
     """Timestamps ``start + k days`` for k >= 0 while not after ``end``;
     NULL when ``start`` is after ``end``."""
     return F.when(start <= end, F.sequence(start, end, F.expr("INTERVAL 1 DAY")))
+
+
+def latest_per_key(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """One row per key: the row with the greatest ``order``, NULLs last (like
+    ``DISTINCT ON (keys) ... ORDER BY order DESC NULLS LAST``).
+
+    Written as a ``max`` over a struct led by "order is present" and the
+    order value, which Spark aggregates partially on the map side -- unlike
+    ``row_number()`` over a window, a key holding a large share of the rows
+    never has to sit in one task. Ties on ``order`` keep the row that is
+    greatest in the remaining columns, so the choice is deterministic. A key
+    whose rows all lack ``order`` still yields one row.
+    """
+    rest = [c for c in df.columns if c not in keys and c != order]
+    ranked = F.struct(
+        F.col(order).isNotNull().alias("_has"), F.col(order).alias(order), *[F.col(c) for c in rest]
+    )
+    best = df.groupBy(*keys).agg(F.max(ranked).alias("_best"))
+    return best.select(*keys, F.col(f"_best.{order}").alias(order), *[F.col(f"_best.{c}").alias(c) for c in rest])

@@ -157,3 +157,29 @@ def approx_quantiles(
         .agg(arr.alias("_vals"))
         .select(*keys, F.inline(F.arrays_zip(qarr.alias("q"), F.col("_vals").alias("value"))))
     )
+
+
+def column_profile(df: DataFrame) -> DataFrame:
+    """Per column, in table order: ``column_name, data_type, non_null, rows``.
+
+    NaN counts as missing; empty or blank text counts as present. All counts
+    come from one aggregation pass, unpivoted with ``inline``.
+    """
+    aggs = [F.count(F.lit(1)).alias("_rows")]
+    for f in df.schema.fields:
+        present = F.col(f.name).isNotNull()
+        if f.dataType.simpleString() in ("double", "float"):
+            present = present & ~F.isnan(F.col(f.name))
+        aggs.append(F.count(F.when(present, True)).alias(f"_nn_{f.name}"))
+    rows = F.array(
+        *[
+            F.struct(
+                F.lit(f.name).alias("column_name"),
+                F.lit(f.dataType.simpleString()).alias("data_type"),
+                F.col(f"_nn_{f.name}").alias("non_null"),
+                F.col("_rows").alias("rows"),
+            )
+            for f in df.schema.fields
+        ]
+    )
+    return df.agg(*aggs).select(F.inline(rows))

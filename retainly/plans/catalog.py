@@ -65,6 +65,13 @@ def broken_rules(table: str) -> Column:
     return F.when(joined != "", joined)
 
 
+def create_loan_tables(spark: SparkSession, database: str = "default") -> None:
+    """Creates the typed loan tables if they do not exist yet."""
+    ddl = {"customer_instalments": INSTALMENTS_DDL, "customer_collections": COLLECTIONS_DDL}
+    for name in LOAN_TABLES:
+        spark.sql(f"CREATE TABLE IF NOT EXISTS spark_catalog.{database}.{name} ({ddl[name]}) USING parquet")
+
+
 def loan_tables_load(spark: SparkSession, base_dir: str, database: str = "default") -> DataFrame:
     """Loads both raw loan tables into typed tables, quarantining invalid rows.
 
@@ -75,13 +82,12 @@ def loan_tables_load(spark: SparkSession, base_dir: str, database: str = "defaul
     NULL. Returns per table the loaded and quarantined counts, read back
     from the written tables.
     """
-    ddl = {"customer_instalments": INSTALMENTS_DDL, "customer_collections": COLLECTIONS_DDL}
+    create_loan_tables(spark, database)
     out = None
     for name in LOAN_TABLES:
         target = f"spark_catalog.{database}.{name}"
         quarantine = f"spark_catalog.{database}.{name}_quarantine"
         raw = tables.read_table(spark, base_dir, name).withColumn("_broken", broken_rules(name))
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {target} ({ddl[name]}) USING parquet")
         valid = raw.where(F.col("_broken").isNull()).drop("_broken")
         valid.select(*spark.table(target).columns).write.insertInto(target, overwrite=True)
         bad = raw.where(F.col("_broken").isNotNull()).withColumnRenamed("_broken", "broken_rules")

@@ -160,28 +160,8 @@ def simplify_categories(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def subscriber_column_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per column of the raw export, in table order: type, present values
-    (NaN counts as missing, blank text as present) and total rows -- from a
-    single aggregation pass."""
-    raw = tables.read_subscribers(spark, base_dir)
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for f in raw.schema.fields:
-        present = F.col(f.name).isNotNull()
-        if f.dataType.simpleString() in ("double", "float"):
-            present = present & ~F.isnan(F.col(f.name))
-        aggs.append(F.count(F.when(present, True)).alias(f"_nn_{f.name}"))
-    wide = raw.agg(*aggs)
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(f.name).alias("column_name"),
-                F.lit(f.dataType.simpleString()).alias("data_type"),
-                F.col(f"_nn_{f.name}").alias("non_null"),
-                F.col("_rows").alias("rows"),
-            )
-            for f in raw.schema.fields
-        ]
-    )
-    return wide.select(F.inline(rows))
+    (NaN counts as missing, blank text as present) and total rows."""
+    return stats.column_profile(tables.read_subscribers(spark, base_dir))
 
 
 def subscriber_csv_roundtrip(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:

@@ -158,8 +158,14 @@ def loan_daily_calendar(
     return tables.save_table(daily_calendar(summary, as_of), table_name)
 
 
-def draw_samples(inst: DataFrame, coll: DataFrame, n: int = 1000) -> tuple[DataFrame, DataFrame]:
-    """Arbitrary ``n``-row samples of each table, drawn independently."""
+def draw_samples(
+    inst: DataFrame, coll: DataFrame, n: int = 1000, order_by: list[str] | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """``n``-row samples of each table, drawn independently: arbitrary rows,
+    or the first ``n`` in ``order_by`` order for a repeatable sample (a
+    top-n sort that keeps only ``n`` rows per task)."""
+    if order_by:
+        return inst.orderBy(*order_by).limit(n), coll.orderBy(*order_by).limit(n)
     return inst.limit(n), coll.limit(n)
 
 
@@ -413,10 +419,9 @@ def partner_portfolio_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def latest_instalment_status(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per loan: its latest deletion time and whether it is still live."""
-    inst = tables.read_instalments(spark, base_dir)
-    return inst.groupBy("loan_id").agg(F.max("deleted_at").alias("deleted_at")).select(
-        "loan_id", "deleted_at", F.col("deleted_at").isNull().alias("loan_active")
-    )
+    inst = tables.read_instalments(spark, base_dir).select("loan_id", "deleted_at")
+    latest = R.latest_per_key(inst, ["loan_id"], "deleted_at")
+    return latest.select("loan_id", "deleted_at", F.col("deleted_at").isNull().alias("loan_active"))
 
 
 def distinct_loan_count(spark: SparkSession, base_dir: str) -> DataFrame:

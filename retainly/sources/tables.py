@@ -130,12 +130,17 @@ def csv_write(df: DataFrame, path: str) -> str:
 CSV_READ_NULL = "\u0000"
 
 
-def csv_read(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Reads a CSV folder written by :func:`csv_write` with a declared schema."""
-    return (
-        spark.read.schema(schema)
-        .options(**CSV_OPTIONS)
-        .option("nullValue", CSV_READ_NULL)
-        .option("mode", "FAILFAST")
-        .csv(path)
-    )
+def csv_read(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """Reads a header-first CSV folder, such as one written by
+    :func:`csv_write`. With a declared ``schema`` the read is a single pass;
+    without one Spark infers the types, which costs an extra pass."""
+    reader = spark.read.options(**CSV_OPTIONS).option("nullValue", CSV_READ_NULL)
+    if schema is None:
+        return reader.option("inferSchema", "true").csv(path)
+    return reader.schema(schema).option("mode", "FAILFAST").csv(path)
+
+
+def rename_table(spark: SparkSession, old: str, new: str) -> DataFrame:
+    """Renames a catalog table and returns it under its new name."""
+    spark.sql(f"ALTER TABLE {old} RENAME TO {new}")
+    return spark.table(new)

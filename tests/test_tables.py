@@ -85,3 +85,35 @@ def test_dedup_table_has_no_copies(spark):
     base = table_dir("odd")
     dedup = payments.collections_dedup(spark, base, "dedup_case")
     assert dedup.count() == dedup.distinct().count() == tables.read_collections(spark, base).distinct().count()
+
+
+def test_latest_per_key_prefers_latest_and_handles_all_null(spark):
+    from retainly.operators.relational import latest_per_key
+
+    df = spark.createDataFrame(
+        [("a", 1, "x"), ("a", 3, "y"), ("a", None, "z"), ("b", None, "w"), (None, 2, "v")],
+        "k string, t int, v string",
+    )
+    got = sorted((r["k"] or "", r["t"], r["v"]) for r in latest_per_key(df, ["k"], "t").collect())
+    assert got == [("", 2, "v"), ("a", 3, "y"), ("b", None, "w")]
+
+
+def test_csv_read_infers_types_without_schema(spark, scratch):
+    df = spark.createDataFrame([("a", 1, 2.5)], "s string, i int, d double")
+    back = tables.csv_read(spark, tables.csv_write(df, scratch + "/csv_infer"))
+    assert [f.dataType.simpleString() for f in back.schema.fields] == ["string", "int", "double"]
+
+
+def test_rename_table(spark):
+    spark.range(3).write.mode("overwrite").saveAsTable("rename_src")
+    spark.sql("DROP TABLE IF EXISTS rename_dst")
+    assert tables.rename_table(spark, "rename_src", "rename_dst").count() == 3
+
+
+def test_ordered_sample_is_repeatable(spark):
+    base = table_dir("sf0.001")
+    inst, coll = loans.draw_samples(
+        tables.read_instalments(spark, base), tables.read_collections(spark, base), n=5, order_by=["created_at", "loan_id"]
+    )
+    assert [r["loan_id"] for r in inst.collect()] == [r["loan_id"] for r in inst.collect()]
+    assert coll.count() == 5
