@@ -206,3 +206,8 @@ def approx_charge_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate quartiles and 90th percentile of MonthlyCharges per Churn."""
     df = charge_sample(clean(spark, base_dir))
     return stats.approx_quantiles(df, ["Churn"], "MonthlyCharges", [0.25, 0.5, 0.75, 0.9])
+
+
+def churn_rate_by_internet_service(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Subscribers, churned and churn rate per raw internet service value."""
+    return stats.rate_by(clean(spark, base_dir), ["InternetService"])

@@ -487,3 +487,60 @@ def loan_balance_grouped(spark: SparkSession, base_dir: str) -> DataFrame:
     j = groups.join(paid_by_partner_loan(coll), ["partner_id", "loan_id"], "left")
     total = C.money(F.coalesce(F.col("_paid") * F.col("_g").cast("decimal(10,0)"), F.lit(0)))
     return j.select(*keys, total.alias("total_paid"), C.money(C.net_due() - total).alias("balance"))
+
+
+def loan_vintage_curves(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Repayment curves per vintage: the cumulative share of net due
+    collected by months since the loans started.
+
+    A vintage is the month of a loan's start; loans without a net due are
+    left out. A payment counts in month ``k`` = months from the vintage to
+    its value day's month (earlier payments count in month 0). One row per
+    vintage and every ``k`` from 0 to the vintage's last payment month, with
+    the vintage's loans, net due, amount collected through month ``k`` and
+    its share of net due.
+
+    Payments are summed per (loan, month) before they meet the loans, and
+    the running sum is over at most one row per month per vintage.
+    """
+    inst, coll = _loans(spark, base_dir)
+    per_loan = (
+        inst.where(F.col("loan_id").isNotNull())
+        .groupBy("loan_id")
+        .agg(
+            F.trunc(F.to_date(F.least(F.min("created_at"), F.min("entered_at"))), "month").alias("vintage"),
+            F.sum(C.net_due()).alias("_net"),
+        )
+        .where(F.col("_net").isNotNull())
+    )
+    monthly = (
+        coll.where(C.value_day().isNotNull())
+        .groupBy("loan_id", F.trunc(C.value_day(), "month").alias("_month"))
+        .agg(F.sum("amount_paid").alias("_paid"))
+    )
+    months = F.greatest(F.months_between("_month", "vintage").cast("int"), F.lit(0))
+    collected = (
+        monthly.join(per_loan.select("loan_id", "vintage"), "loan_id")
+        .groupBy("vintage", months.alias("months_since_start"))
+        .agg(F.sum("_paid").alias("_paid"))
+    )
+    vintages = per_loan.groupBy("vintage").agg(
+        F.count(F.lit(1)).alias("loans"), F.sum("_net").alias("_net_due")
+    )
+    last_k = collected.groupBy("vintage").agg(F.max("months_since_start").alias("_last"))
+    grid = vintages.join(last_k, "vintage", "left").select(
+        "vintage",
+        "loans",
+        "_net_due",
+        F.explode(F.sequence(F.lit(0), F.coalesce("_last", F.lit(0)))).alias("months_since_start"),
+    )
+    w = Window.partitionBy("vintage").orderBy("months_since_start").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    to_date = F.coalesce(F.sum("_paid").over(w), F.lit(0))
+    return grid.join(collected, ["vintage", "months_since_start"], "left").select(
+        "vintage",
+        F.col("months_since_start").cast("int"),
+        "loans",
+        C.money(F.col("_net_due")).alias("net_due"),
+        C.money(to_date).alias("collected"),
+        F.try_divide(to_date.cast("double"), F.col("_net_due").cast("double")).alias("collected_share"),
+    )

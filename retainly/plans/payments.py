@@ -154,3 +154,27 @@ def payment_amount_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return stats.approx_quantiles(coll, ["partner_id"], "amount_paid", [0.5, 0.9]).select(
         "partner_id", "q", F.col("value").cast("decimal(14,2)").alias("value")
     )
+
+
+LATE_AFTER_DAYS = 14
+
+
+def partner_late_payment_rates(spark: SparkSession, base_dir: str, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
+    """Per lender and recording month: payments, payments recorded more than
+    ``late_after_days`` after their value date, their share and amount.
+
+    Only payments with both dates take part. One partial aggregation; a
+    lender holding most payments is reduced map-side.
+    """
+    coll = tables.read_collections(spark, base_dir).where(
+        F.col("paid_at").isNotNull() & F.col("created_at").isNotNull()
+    )
+    late = F.datediff(F.to_date("created_at"), F.col("paid_at")) > late_after_days
+    n = F.count(F.lit(1))
+    n_late = F.count(F.when(late, True))
+    return coll.groupBy("partner_id", F.trunc(F.to_date("created_at"), "month").alias("month")).agg(
+        n.alias("payments"),
+        n_late.alias("late_payments"),
+        (n_late.cast("double") / n).alias("late_share"),
+        C.money(F.coalesce(F.sum(F.when(late, F.col("amount_paid"))), F.lit(0))).alias("late_amount"),
+    )
