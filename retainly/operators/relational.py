@@ -31,28 +31,86 @@ def running_total_by_day(
     Plan: (1) partial-aggregate ``value`` per (key, day) -- a hot key shrinks to
     one row per day before any shuffle; (2) run the cumulative sum over those
     per-day rows, whose count per key is bounded by the calendar, not by the
-    data; (3) join the totals back on (key, day), null-safe on the day. The
-    big side stays on the left of the join, where adaptive execution can split
-    a skewed partition.
+    data; (3) join the totals back on (key, day), null-safe, with heavy
+    (key, day) pairs salted (:func:`salted_join`).
     """
     daily = df.groupBy(key, day).agg(F.sum(value).alias("_day_sum"))
     w = Window.partitionBy(key).orderBy(F.col(day).asc_nulls_last()).rangeBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    totals = daily.select(
-        F.col(key).alias("_k"), F.col(day).alias("_d"), F.sum("_day_sum").over(w).alias(out)
-    )
-    cond = [df[key].eqNullSafe(totals["_k"]), df[day].eqNullSafe(totals["_d"])]
-    return df.join(totals, cond, "left").drop("_k", "_d")
+    totals = daily.select(key, day, F.sum("_day_sum").over(w).alias(out))
+    return salted_join(df, totals, [key, day], "left", null_safe=True)
+
+
+SALT = "_salt"
+HOT_KEY_LIMIT = 256
+HOT_KEY_MIN_ROWS = 1000
+
+
+def _partitions(df: DataFrame, partitions: int | None) -> int:
+    return partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
 
+def _key_hash(keys: Sequence[str]) -> Column:
+    return F.xxhash64(*[F.col(k) for k in keys])
 
-def attach_per_key(df: DataFrame, agg: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Joins a per-key aggregate (one row per key) onto row-level data.
 
-    The row-level side is the left input, so adaptive execution may split its
-    skewed partitions; the aggregate side holds one row per key.
+def hot_key_hashes(df: DataFrame, keys: Sequence[str], partitions: int | None = None) -> list[int]:
+    """Hashes of the heavy-hitter keys of ``df``: keys holding more rows than
+    half a partition's fair share (and at least ``HOT_KEY_MIN_ROWS``).
+
+    Found with one partial aggregation of the key columns; at most
+    ``HOT_KEY_LIMIT`` of the heaviest keys are returned, so what reaches the
+    driver is bounded whatever the data size.
+    """
+    n = _partitions(df, partitions)
+    counts = df.groupBy(_key_hash(keys).alias("_h")).agg(F.count(F.lit(1)).alias("_n"))
+    total = counts.agg(F.sum("_n")).first()[0] or 0
+    threshold = max(HOT_KEY_MIN_ROWS, total // (2 * n))
+    heavy = counts.where(F.col("_n") > threshold).orderBy(F.col("_n").desc()).limit(HOT_KEY_LIMIT)
+    return [r["_h"] for r in heavy.collect()]
+
+
+def salted_join(
+    big: DataFrame,
+    small: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    null_safe: bool = False,
+    hot: list[int] | None = None,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Equi-joins ``big`` with ``small`` on same-named ``keys`` so that no
+    key of ``big``, however many rows it holds, lands in a single task.
+
+    Rows of heavy-hitter keys (:func:`hot_key_hashes`) get a random salt in
+    ``[0, partitions)`` and the ``small`` rows of those keys are repeated once
+    per salt; every other key keeps salt 0 and joins as usual. ``small`` must
+    hold few rows per key (a per-key aggregate, a loan's instalments). Works
+    for inner, left, left_semi and left_anti joins, with ``big`` on the left.
+    This matters where adaptive skew handling cannot act, e.g. when ``small``
+    is an aggregate whose partitioning the join reuses.
     """
-    return df.join(agg, list(keys), how)
+    keys = list(keys)
+    hot = hot_key_hashes(big, keys, partitions) if hot is None else hot
+    if not hot and not null_safe:
+        return big.join(small, keys, how)
+    n = _partitions(big, partitions)
+    is_hot = _key_hash(keys).isin(hot) if hot else F.lit(False)
+    big_s = big.withColumn(SALT, F.when(is_hot, (F.rand(7) * n).cast("int")).otherwise(F.lit(0)))
+    small_s = small.withColumn(
+        SALT, F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(n - 1))).otherwise(F.array(F.lit(0))))
+    )
+    if not null_safe:
+        return big_s.join(small_s, keys + [SALT], how).drop(SALT)
+    renamed = small_s.select(
+        *[F.col(c).alias(f"_r_{c}") if c in keys or c == SALT else F.col(c) for c in small_s.columns]
+    )
+    cond = [big_s[k].eqNullSafe(renamed[f"_r_{k}"]) for k in keys] + [big_s[SALT] == renamed[f"_r_{SALT}"]]
+    joined = big_s.join(renamed, cond, how)
+    if how in ("left_semi", "left_anti"):
+        return joined.drop(SALT)
+    return joined.drop(SALT, *[f"_r_{k}" for k in keys + [SALT]])
 
 
 def spread_by_key(df: DataFrame, key: str, partitions: int | None = None) -> DataFrame:

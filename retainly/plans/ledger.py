@@ -126,7 +126,7 @@ def payment_labels(spark: SparkSession, base_dir: str) -> DataFrame:
         .when((F.col("created_at") == F.col("_last")) & (F.col("balance_after") == 0), F.lit("completed"))
         .otherwise(F.lit("payment"))
     )
-    return with_running_paid(coll.join(bounds, "loan_id", "left")).select(
+    return with_running_paid(R.salted_join(coll, bounds, ["loan_id"], "left")).select(
         "loan_id", "amount_paid", label.alias("event_type"), C.money(F.col("total_paid")).alias("total_paid")
     )
 
@@ -162,11 +162,8 @@ def payment_milestones(spark: SparkSession, base_dir: str) -> DataFrame:
         .otherwise(F.lit("payment"))
     )
     last_paid = coll.groupBy("loan_id").agg(F.max("paid_at").alias("_last_paid"))
-    labelled = (
-        rows.join(instalment_milestones(inst), "loan_id", "left")
-        .join(last_paid, "loan_id", "left")
-        .withColumn("event_type", label)
-    )
+    per_loan = last_paid.join(instalment_milestones(inst), "loan_id", "full")
+    labelled = R.salted_join(rows, per_loan, ["loan_id"], "left").withColumn("event_type", label)
     return with_running_paid(labelled).select(
         "loan_id", "amount_paid", "event_type", C.money(F.col("total_paid")).alias("total_paid")
     )
@@ -174,13 +171,13 @@ def payment_milestones(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _pair_instalments_with_payments(inst: DataFrame, pay: DataFrame, keys: list[str]) -> DataFrame:
     """Left join of instalment rows to payment rows on ``keys``, written as
-    an inner join (payments on the left, so adaptive execution may split a
-    skewed payment partition) plus the instalments that no payment matches
-    (an anti join against the distinct payment keys, one row per key).
-    Payment columns of unmatched instalments are NULL."""
+    an inner join (payments on the left, heavy keys salted) plus the
+    instalments that no payment matches (an anti join against the distinct
+    payment keys, one row per key). Payment columns of unmatched instalments
+    are NULL."""
     inst_cols = [c for c in inst.columns if c not in keys]
     pay_cols = [c for c in pay.columns if c not in keys]
-    matched = pay.join(inst, keys, "inner").select(
+    matched = R.salted_join(pay, inst, keys, "inner").select(
         *[F.col(k) for k in keys],
         *[F.col(c) for c in inst_cols],
         *[F.col(c) for c in pay_cols],
@@ -272,7 +269,7 @@ def loan_status_ledger(spark: SparkSession, base_dir: str, as_of: str | dt.date
     pay = with_running_paid(coll.select("loan_id", "paid_at", "amount_paid"))
     last_paid = coll.groupBy("loan_id").agg(F.max("paid_at").alias("_loan_last_paid"))
     first_created = inst.groupBy("loan_id").agg(F.min("created_at").alias("_loan_first_created"))
-    pay = pay.join(last_paid, "loan_id", "left")
+    pay = R.salted_join(pay, last_paid, ["loan_id"], "left")
     pairs = _pair_instalments_with_payments(inst.join(first_created, "loan_id", "left"), pay, ["loan_id"])
     running = C.net_due() - F.coalesce(F.col("total_paid"), F.lit(0))
     active = F.col("deleted_at").isNull()

@@ -391,8 +391,7 @@ def partner_portfolio_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     on its own loans, and deleted loans.
 
     Collected amounts come from payments semi-joined to the partner's
-    (partner, loan) pairs: the payments stay the left, splittable side and
-    the right side is one row per pair.
+    (partner, loan) pairs, one row per pair, with heavy pairs salted.
     """
     inst, coll = _loans(spark, base_dir)
     book = inst.groupBy("partner_id").agg(
@@ -403,7 +402,7 @@ def partner_portfolio_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     pairs = inst.where(F.col("loan_id").isNotNull()).select("partner_id", "loan_id").distinct()
     collected = (
-        coll.join(pairs, ["partner_id", "loan_id"], "left_semi")
+        R.salted_join(coll, pairs, ["partner_id", "loan_id"], "left_semi")
         .groupBy("partner_id")
         .agg(F.sum("amount_paid").alias("_collected"))
     )

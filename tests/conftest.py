@@ -31,6 +31,7 @@ def scratch() -> str:
 
 @pytest.fixture(scope="session")
 def spark(scratch) -> SparkSession:
+    os.makedirs(os.path.join(scratch, "events"), exist_ok=True)
     session = (
         SparkSession.builder.master("local[8]")
         .appName("retainly-tests")
@@ -41,6 +42,10 @@ def spark(scratch) -> SparkSession:
         .config("spark.driver.memory", "8g")
         .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
         .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
+        .config("spark.eventLog.enabled", "true")
+        .config("spark.eventLog.dir", os.path.join(scratch, "events"))
+        .config("spark.eventLog.rolling.enabled", "false")
+        .config("spark.eventLog.compress", "false")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
