@@ -21,6 +21,7 @@ def running_total_by_day(
     day: str,
     value: str,
     out: str = "total_paid",
+    hot_from: DataFrame | None = None,
 ) -> DataFrame:
     """Adds ``out`` = sum of ``value`` over rows of the same ``key`` whose
     ``day`` is on or before this row's, like a RANGE frame ordered by ``day``.
@@ -32,19 +33,21 @@ def running_total_by_day(
     one row per day before any shuffle; (2) run the cumulative sum over those
     per-day rows, whose count per key is bounded by the calendar, not by the
     data; (3) join the totals back on (key, day), null-safe, with heavy
-    (key, day) pairs salted (:func:`salted_join`).
+    (key, day) pairs salted (:func:`salted_join`; heavy pairs are counted
+    in ``hot_from`` when given).
     """
     daily = df.groupBy(key, day).agg(F.sum(value).alias("_day_sum"))
     w = Window.partitionBy(key).orderBy(F.col(day).asc_nulls_last()).rangeBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     totals = daily.select(key, day, F.sum("_day_sum").over(w).alias(out))
-    return salted_join(df, totals, [key, day], "left", null_safe=True)
+    return salted_join(df, totals, [key, day], "left", null_safe=True, hot_from=hot_from)
 
 
 SALT = "_salt"
 HOT_KEY_LIMIT = 256
-HOT_KEY_MIN_ROWS = 1000
+HOT_KEY_ROWS_CONF = "retainly.skew.hotKeyRows"
+HOT_KEY_ROWS = 1_000_000
 
 
 def _partitions(df: DataFrame, partitions: int | None) -> int:
@@ -55,19 +58,24 @@ def _key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*[F.col(k) for k in keys])
 
 
-def hot_key_hashes(df: DataFrame, keys: Sequence[str], partitions: int | None = None) -> list[int]:
-    """Hashes of the heavy-hitter keys of ``df``: keys holding more rows than
-    half a partition's fair share (and at least ``HOT_KEY_MIN_ROWS``).
+def hot_key_rows(df: DataFrame) -> int:
+    """Rows one key may hold before it is treated as a heavy hitter: the
+    session setting ``retainly.skew.hotKeyRows``, else one million (about
+    what one task handles comfortably)."""
+    return int(df.sparkSession.conf.get(HOT_KEY_ROWS_CONF, str(HOT_KEY_ROWS)))
 
-    Found with one partial aggregation of the key columns; at most
-    ``HOT_KEY_LIMIT`` of the heaviest keys are returned, so what reaches the
-    driver is bounded whatever the data size.
+
+def hot_key_hashes(df: DataFrame, keys: Sequence[str], threshold: int | None = None) -> list[int]:
+    """Hashes of the heavy-hitter keys of ``df``: keys holding more than
+    ``threshold`` rows (default :func:`hot_key_rows`).
+
+    One partial aggregation of the key columns; at most ``HOT_KEY_LIMIT`` of
+    the heaviest keys are returned, so what reaches the driver is bounded
+    whatever the data size.
     """
-    n = _partitions(df, partitions)
+    limit_rows = hot_key_rows(df) if threshold is None else threshold
     counts = df.groupBy(_key_hash(keys).alias("_h")).agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.agg(F.sum("_n")).first()[0] or 0
-    threshold = max(HOT_KEY_MIN_ROWS, total // (2 * n))
-    heavy = counts.where(F.col("_n") > threshold).orderBy(F.col("_n").desc()).limit(HOT_KEY_LIMIT)
+    heavy = counts.where(F.col("_n") > limit_rows).orderBy(F.col("_n").desc()).limit(HOT_KEY_LIMIT)
     return [r["_h"] for r in heavy.collect()]
 
 
@@ -79,6 +87,7 @@ def salted_join(
     null_safe: bool = False,
     hot: list[int] | None = None,
     partitions: int | None = None,
+    hot_from: DataFrame | None = None,
 ) -> DataFrame:
     """Equi-joins ``big`` with ``small`` on same-named ``keys`` so that no
     key of ``big``, however many rows it holds, lands in a single task.
@@ -90,9 +99,14 @@ def salted_join(
     for inner, left, left_semi and left_anti joins, with ``big`` on the left.
     This matters where adaptive skew handling cannot act, e.g. when ``small``
     is an aggregate whose partitioning the join reuses.
+
+    Heavy keys are counted in ``hot_from`` (default ``big``); pass the raw
+    table the rows come from, so the count is a pruned scan of the key
+    columns instead of a second run of the plan that built ``big``.
     """
     keys = list(keys)
-    hot = hot_key_hashes(big, keys, partitions) if hot is None else hot
+    if hot is None:
+        hot = hot_key_hashes(hot_from if hot_from is not None else big, keys)
     if not hot and not null_safe:
         return big.join(small, keys, how)
     n = _partitions(big, partitions)

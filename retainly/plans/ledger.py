@@ -98,10 +98,11 @@ def loan_events_with_balances(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def with_running_paid(coll: DataFrame) -> DataFrame:
+def with_running_paid(coll: DataFrame, raw: DataFrame | None = None) -> DataFrame:
     """Payments with ``total_paid``, the loan's cumulative amount through the
-    row's value date."""
-    return R.running_total_by_day(coll, "loan_id", "paid_at", "amount_paid", "total_paid")
+    row's value date. ``raw`` is the payments table the rows derive from,
+    where heavy (loan, day) pairs are counted."""
+    return R.running_total_by_day(coll, "loan_id", "paid_at", "amount_paid", "total_paid", hot_from=raw)
 
 
 def running_paid(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -126,7 +127,8 @@ def payment_labels(spark: SparkSession, base_dir: str) -> DataFrame:
         .when((F.col("created_at") == F.col("_last")) & (F.col("balance_after") == 0), F.lit("completed"))
         .otherwise(F.lit("payment"))
     )
-    return with_running_paid(R.salted_join(coll, bounds, ["loan_id"], "left")).select(
+    labelled = R.salted_join(coll, bounds, ["loan_id"], "left", hot_from=coll.select("loan_id"))
+    return with_running_paid(labelled, coll).select(
         "loan_id", "amount_paid", label.alias("event_type"), C.money(F.col("total_paid")).alias("total_paid")
     )
 
@@ -163,13 +165,15 @@ def payment_milestones(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     last_paid = coll.groupBy("loan_id").agg(F.max("paid_at").alias("_last_paid"))
     per_loan = last_paid.join(instalment_milestones(inst), "loan_id", "full")
-    labelled = R.salted_join(rows, per_loan, ["loan_id"], "left").withColumn("event_type", label)
-    return with_running_paid(labelled).select(
+    labelled = R.salted_join(rows, per_loan, ["loan_id"], "left", hot_from=rows).withColumn("event_type", label)
+    return with_running_paid(labelled, rows).select(
         "loan_id", "amount_paid", "event_type", C.money(F.col("total_paid")).alias("total_paid")
     )
 
 
-def _pair_instalments_with_payments(inst: DataFrame, pay: DataFrame, keys: list[str]) -> DataFrame:
+def _pair_instalments_with_payments(
+    inst: DataFrame, pay: DataFrame, keys: list[str], hot_from: DataFrame | None = None, hot: list[int] | None = None
+) -> DataFrame:
     """Left join of instalment rows to payment rows on ``keys``, written as
     an inner join (payments on the left, heavy keys salted) plus the
     instalments that no payment matches (an anti join against the distinct
@@ -177,7 +181,7 @@ def _pair_instalments_with_payments(inst: DataFrame, pay: DataFrame, keys: list[
     are NULL."""
     inst_cols = [c for c in inst.columns if c not in keys]
     pay_cols = [c for c in pay.columns if c not in keys]
-    matched = R.salted_join(pay, inst, keys, "inner").select(
+    matched = R.salted_join(pay, inst, keys, "inner", hot=hot, hot_from=hot_from).select(
         *[F.col(k) for k in keys],
         *[F.col(c) for c in inst_cols],
         *[F.col(c) for c in pay_cols],
@@ -206,7 +210,9 @@ def loan_running_balance(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     inst, coll = _loans(spark, base_dir)
     pay = coll.groupBy("partner_id", "loan_id", "amount_paid", "paid_at").agg(F.count(F.lit(1)).alias("_k"))
-    pairs = _pair_instalments_with_payments(inst, pay, ["partner_id", "loan_id"])
+    pairs = _pair_instalments_with_payments(
+        inst, pay, ["partner_id", "loan_id"], hot_from=coll.select("partner_id", "loan_id")
+    )
     pay_loan = F.when(F.col("_matched"), F.col("loan_id"))
     grouped = pairs.groupBy(
         pay_loan.alias("pay_loan"),
@@ -219,7 +225,12 @@ def loan_running_balance(spark: SparkSession, base_dir: str) -> DataFrame:
         "deleted_at",
     ).agg(F.sum(F.col("amount_paid") * F.col("_k")).alias("_paid"))
     with_pay = R.running_total_by_day(
-        grouped.where(F.col("pay_loan").isNotNull()), "pay_loan", "paid_at", "amount_paid", "total_paid"
+        grouped.where(F.col("pay_loan").isNotNull()),
+        "pay_loan",
+        "paid_at",
+        "amount_paid",
+        "total_paid",
+        hot_from=coll.select(F.col("loan_id").alias("pay_loan"), "paid_at"),
     )
     without_pay = grouped.where(F.col("pay_loan").isNull()).withColumn(
         "total_paid", F.lit(None).cast("decimal(24,2)")
@@ -266,11 +277,15 @@ def loan_status_ledger(spark: SparkSession, base_dir: str, as_of: str | dt.date
       loan's last value date, else 'payment'.
     """
     inst, coll = _loans(spark, base_dir)
-    pay = with_running_paid(coll.select("loan_id", "paid_at", "amount_paid"))
+    rows = coll.select("loan_id", "paid_at", "amount_paid")
+    hot_loans = R.hot_key_hashes(rows, ["loan_id"])
+    pay = with_running_paid(rows, rows)
     last_paid = coll.groupBy("loan_id").agg(F.max("paid_at").alias("_loan_last_paid"))
     first_created = inst.groupBy("loan_id").agg(F.min("created_at").alias("_loan_first_created"))
-    pay = R.salted_join(pay, last_paid, ["loan_id"], "left")
-    pairs = _pair_instalments_with_payments(inst.join(first_created, "loan_id", "left"), pay, ["loan_id"])
+    pay = R.salted_join(pay, last_paid, ["loan_id"], "left", hot=hot_loans)
+    pairs = _pair_instalments_with_payments(
+        inst.join(first_created, "loan_id", "left"), pay, ["loan_id"], hot=hot_loans
+    )
     running = C.net_due() - F.coalesce(F.col("total_paid"), F.lit(0))
     active = F.col("deleted_at").isNull()
     has_balance = F.coalesce(running > 0, F.lit(False))

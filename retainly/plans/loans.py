@@ -402,7 +402,7 @@ def partner_portfolio_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     pairs = inst.where(F.col("loan_id").isNotNull()).select("partner_id", "loan_id").distinct()
     collected = (
-        R.salted_join(coll, pairs, ["partner_id", "loan_id"], "left_semi")
+        R.salted_join(coll, pairs, ["partner_id", "loan_id"], "left_semi", hot_from=coll.select("partner_id", "loan_id"))
         .groupBy("partner_id")
         .agg(F.sum("amount_paid").alias("_collected"))
     )

@@ -17,7 +17,9 @@ from retainly.plans import ledger, loans, payments
 from retainly.sources import tables
 from retainly.sources.schemas import COLLECTIONS, INSTALMENTS
 
-from .conftest import PINNED_AS_OF, table_dir
+from retainly.plans import reference_sql
+
+from .conftest import PINNED_AS_OF, diff_with_sql, pin_as_of, table_dir
 
 HOT_ROWS = 40_000
 HOT = "hot-loan"
@@ -56,6 +58,8 @@ def skewed_dir(spark, scratch):
     coll.unionByName(hot_coll.select(*COLLECTIONS.fieldNames())).repartition(8).write.parquet(
         f"{base}/customer_collections.parquet"
     )
+    # Subscribers are not part of the skewed set, but the SQL views expect them.
+    tables.read_subscribers(spark, odd).write.parquet(f"{base}/subscribers.parquet")
     return base
 
 
@@ -104,30 +108,46 @@ JOBS = {
 }
 
 
-@pytest.mark.parametrize("name", sorted(JOBS))
-def test_hot_loan_is_not_one_task(spark, scratch, skewed_dir, name):
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64KB",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64KB",
-        # Without coalescing, a task's records reflect how keys are spread.
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.shuffle.partitions": "16",
-    }
-    before = {k: spark.conf.get(k, None) for k in settings}
-    for k, v in settings.items():
+SETTINGS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64KB",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64KB",
+    # Without coalescing, a task's records reflect how keys are spread.
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "16",
+    # Treat keys above 5,000 rows as heavy so the small tables exercise
+    # the salted path that large tables take.
+    "retainly.skew.hotKeyRows": "5000",
+}
+
+
+@pytest.fixture
+def at_scale_settings(spark):
+    before = {k: spark.conf.get(k, None) for k in SETTINGS}
+    for k, v in SETTINGS.items():
         spark.conf.set(k, v)
+    yield
+    for k, v in before.items():
+        if v is None:
+            spark.conf.unset(k)
+        else:
+            spark.conf.set(k, v)
+
+
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_hot_loan_is_not_one_task(spark, scratch, skewed_dir, at_scale_settings, name):
     group = f"skew-{name}"
     spark.sparkContext.setJobGroup(group, group)
     try:
         JOBS[name](spark, skewed_dir).write.format("noop").mode("overwrite").save()
     finally:
         spark.sparkContext.setJobGroup("", "")
-        for k, v in before.items():
-            if v is None:
-                spark.conf.unset(k)
-            else:
-                spark.conf.set(k, v)
     most = _max_task_records(spark, scratch, group)
     assert most < HOT_ROWS / 2, most
+
+
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_salted_results_match_reference_sql(spark, scratch, skewed_dir, at_scale_settings, name):
+    result = diff_with_sql(JOBS[name](spark, skewed_dir), pin_as_of(reference_sql(name)), skewed_dir, scratch)
+    assert result["missing"] == 0 and result["extra"] == 0 and result["got"] == result["want"], result
