@@ -118,12 +118,14 @@ def event_time(paid_at: str = "paid_at", created_at: str = "created_at") -> Colu
     return F.coalesce(F.col(paid_at).cast("timestamp_ntz"), F.col(created_at))
 
 
-def as_of_date(as_of: str | dt.date | None) -> Column:
+def as_of_date(as_of: str | dt.date | dt.datetime | None) -> Column:
     """The reporting date that ends an open loan; today when not pinned."""
     if as_of is None:
         return F.current_date()
     if isinstance(as_of, str):
-        as_of = dt.date.fromisoformat(as_of)
+        as_of = dt.date.fromisoformat(as_of[:10])
+    elif isinstance(as_of, dt.datetime):
+        as_of = as_of.date()
     return F.lit(as_of)
 
 

@@ -205,3 +205,16 @@ def test_event_log_sums_to_balance_paid_once(spark, scratch):
     joined = summary.join(events, "loan_id").collect()
     assert len(joined) == 2
     assert all(r["balance"] == r["s"] for r in joined)
+
+
+def test_reporting_date_accepts_text_date_and_datetime(spark):
+    import datetime as dt
+
+    from retainly.functions.columns import as_of_date
+
+    row = spark.range(1).select(
+        as_of_date("2025-02-01").alias("a"),
+        as_of_date(dt.date(2025, 2, 1)).alias("b"),
+        as_of_date(dt.datetime(2025, 2, 1, 13, 5)).alias("c"),
+    ).first()
+    assert row["a"] == row["b"] == row["c"] == Day(2025, 2, 1)
