@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -102,6 +102,27 @@ def summarize_loans(
     )
 
 
+CALENDAR_ROWS_PER_PARTITION = 2_000_000
+
+
+def _expands() -> Column:
+    """Loans the calendar expands into days: active, with an id."""
+    return F.col("is_active") & F.col("loan_id").isNotNull()
+
+
+def calendar_partitions(summary: DataFrame, as_of: str | dt.date | None = None) -> int:
+    """Partitions for the calendar of ``summary``: its expected row count
+    (days of every expanded loan, one row for every other loan) divided by
+    ``CALENDAR_ROWS_PER_PARTITION``. One aggregation over the per-loan
+    summary, which should be materialised first."""
+    last = C.as_of_date(as_of)
+    days = F.datediff(last, F.to_date("start_date")) + 1
+    rows = summary.agg(
+        F.sum(F.when(_expands() & (days > 0), days).otherwise(F.lit(1))).cast("long")
+    ).first()[0] or 0
+    return max(1, -(-rows // CALENDAR_ROWS_PER_PARTITION))
+
+
 def daily_calendar(summary: DataFrame, as_of: str | dt.date | None = None, partitions: int | None = None) -> DataFrame:
     """Repeats each loan's summary for every date from its start through the
     reporting date while it is active and has an id; every other loan (and an
@@ -112,8 +133,7 @@ def daily_calendar(summary: DataFrame, as_of: str | dt.date | None = None, parti
     gives a total order by loan without a second exchange of the large output.
     """
     last = C.as_of_date(as_of)
-    expand = F.col("is_active") & F.col("loan_id").isNotNull()
-    days = F.when(expand, R.day_series(F.to_date("start_date"), last))
+    days = F.when(_expands(), R.day_series(F.to_date("start_date"), last))
     spread = R.range_spread_by_key(summary, "loan_id", partitions)
     return spread.select(
         "loan_id",
@@ -155,7 +175,8 @@ def loan_daily_calendar(
     """Each loan's summary repeated for every day it is open, written as a
     table ordered by loan_id and returned as read back."""
     summary = tables.materialize(summarize_loans(*_loans(spark, base_dir), as_of=as_of), "loan_summary")
-    return tables.save_table(daily_calendar(summary, as_of), table_name)
+    calendar = daily_calendar(summary, as_of, calendar_partitions(summary, as_of))
+    return tables.save_table(calendar, table_name)
 
 
 def draw_samples(

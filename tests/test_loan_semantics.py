@@ -218,3 +218,24 @@ def test_reporting_date_accepts_text_date_and_datetime(spark):
         as_of_date(dt.datetime(2025, 2, 1, 13, 5)).alias("c"),
     ).first()
     assert row["a"] == row["b"] == row["c"] == Day(2025, 2, 1)
+
+
+def test_calendar_partitions_follow_expected_rows(spark, scratch, monkeypatch):
+    base = write_tables(
+        spark,
+        scratch,
+        instalments=[
+            inst("live", "100.00", created=T(2025, 1, 30, 23)),
+            inst("gone", "100.00", created=T(2024, 5, 1), deleted=T(2024, 6, 1)),
+            inst("future", "100.00", created=T(2025, 3, 1)),
+        ],
+    )
+    summary = loans.summarize_loans(
+        spark.read.parquet(f"{base}/customer_instalments.parquet"),
+        spark.read.parquet(f"{base}/customer_collections.parquet"),
+        as_of=AS_OF,
+    )
+    # 3 days for "live", one row each for the other two loans.
+    monkeypatch.setattr(loans, "CALENDAR_ROWS_PER_PARTITION", 2)
+    assert loans.calendar_partitions(summary, AS_OF) == 3
+    assert loans.daily_calendar(summary, AS_OF, 3).count() == 5
