@@ -102,7 +102,7 @@ def summarize_loans(
     )
 
 
-CALENDAR_ROWS_PER_PARTITION = 2_000_000
+CALENDAR_ROWS_PER_PARTITION = 1_000_000
 
 
 def _expands() -> Column:
