@@ -1,4 +1,5 @@
-"""Writes small hand-made tables in the raw layout for tests."""
+"""Writes small hand-made tables in the raw layout for tests. Every row
+built here is made up for the tests."""
 
 from __future__ import annotations
 
