@@ -33,6 +33,12 @@ PAYMENT_KIND = {
     "Electronic check": "Manual",
 }
 
+# Ages of held payments in days, closed ranges (lo, hi); the last is open.
+PAYMENT_AGE_BUCKETS = [(0, 30, "0-30 days"), (31, 60, "31-60 days"), (61, 90, "61-90 days"),
+                       (91, 180, "91-180 days"), (181, None, "181+ days")]
+FUTURE_DATED = "future-dated"
+UNDATED = "undated"
+
 YES_NO = {"Yes": 1, "No": 0}
 SENIOR_LABEL = {"1": "Yes", "0": "No", "Yes": "Yes", "No": "No"}
 
@@ -103,6 +109,18 @@ def charge_band_order(charges: Column) -> Column:
     return out.otherwise(F.lit(len(CHARGE_BANDS) + 1)).cast("int")
 
 
+def payment_age_buckets() -> list[tuple[int, str, Column]]:
+    """(sort position, label, condition on ``age_days``) for every age
+    bucket: future-dated first, then the ranges, undated last. Every age,
+    NULL included, meets exactly one condition."""
+    age = F.col("age_days")
+    out = [(0, FUTURE_DATED, age < 0)]
+    for i, (lo, hi, label) in enumerate(PAYMENT_AGE_BUCKETS, start=1):
+        out.append((i, label, (age >= lo) if hi is None else age.between(lo, hi)))
+    out.append((len(PAYMENT_AGE_BUCKETS) + 1, UNDATED, age.isNull()))
+    return out
+
+
 def net_due(amount: str = "amount_to_pay", discount: str = "discount") -> Column:
     """Amount owed after discount; a NULL discount makes it NULL."""
     return F.col(amount) - F.col(discount)

@@ -7,6 +7,8 @@ single row before it is shuffled or joined.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -178,3 +180,71 @@ def partner_late_payment_rates(spark: SparkSession, base_dir: str, late_after_da
         (n_late.cast("double") / n).alias("late_share"),
         C.money(F.coalesce(F.sum(F.when(late, F.col("amount_paid"))), F.lit(0))).alias("late_amount"),
     )
+
+
+def unallocated_payment_aging(
+    spark: SparkSession, base_dir: str, report_date: str | dt.date | None = None
+) -> DataFrame:
+    """Money waiting on unallocated-payment accounts, by age.
+
+    An unallocated-payment account is a payment loan_id that no instalment
+    carries and whose payments record no balance at all: money received but
+    not yet tied to a loan. Per account and age bucket it reports payments,
+    amount, oldest and newest value day and the bucket's share of the
+    account's amount. A payment's age is the days from its value day
+    (recording day when it has no value date) to ``report_date``, which
+    defaults to the latest recording day in the table.
+
+    One aggregation per loan_id with a conditional aggregate per bucket: the
+    hot account is one row per task before the shuffle, the instalment anti
+    join compares one row per loan, and the bucket rows come from a narrow
+    ``inline`` of a fixed-size array.
+    """
+    raw = tables.read_collections(spark, base_dir)
+    inst = tables.read_instalments(spark, base_dir)
+    if report_date is None:
+        report = raw.select(F.max(F.to_date("created_at"))).scalar()
+    else:
+        report = C.as_of_date(report_date)
+    day = C.value_day()
+    aged = raw.where(F.col("loan_id").isNotNull()).select(
+        "loan_id", "amount_paid", "balance_before", "balance_after",
+        day.alias("value_day"), F.datediff(report, day).alias("age_days"),
+    )
+    buckets = C.payment_age_buckets()
+    aggs = [
+        (F.count("balance_before") + F.count("balance_after")).alias("_balances"),
+        F.sum("amount_paid").alias("_total"),
+    ]
+    for i, _label, cond in buckets:
+        aggs += [
+            F.count(F.when(cond, True)).alias(f"_n{i}"),
+            F.sum(F.when(cond, F.col("amount_paid"))).alias(f"_a{i}"),
+            F.min(F.when(cond, F.col("value_day"))).alias(f"_lo{i}"),
+            F.max(F.when(cond, F.col("value_day"))).alias(f"_hi{i}"),
+        ]
+    accounts = (
+        aged.groupBy("loan_id").agg(*aggs)
+        .where(F.col("_balances") == 0)
+        .join(instalment_loan_ids(inst), "loan_id", "left_anti")
+    )
+    rows = F.array(*[
+        F.struct(
+            F.lit(label).alias("age_bucket"),
+            F.lit(i).alias("bucket_order"),
+            F.col(f"_n{i}").alias("payments"),
+            C.money(F.col(f"_a{i}")).alias("amount_paid"),
+            F.col(f"_lo{i}").alias("oldest_value_day"),
+            F.col(f"_hi{i}").alias("newest_value_day"),
+        )
+        for i, label, _cond in buckets
+    ])
+    return (
+        accounts.select("loan_id", "_total", F.inline(rows))
+        .where(F.col("payments") > 0)
+        .select(
+            "loan_id", "age_bucket", "bucket_order", "payments", "amount_paid",
+            "oldest_value_day", "newest_value_day",
+            (F.col("amount_paid").cast("double") / F.col("_total").cast("double")).alias("amount_share"),
+        )
+    )

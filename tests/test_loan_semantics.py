@@ -239,3 +239,46 @@ def test_calendar_partitions_follow_expected_rows(spark, scratch, monkeypatch):
     monkeypatch.setattr(loans, "CALENDAR_ROWS_PER_PARTITION", 2)
     assert loans.calendar_partitions(summary, AS_OF) == 3
     assert loans.daily_calendar(summary, AS_OF, 3).count() == 5
+
+
+def test_unallocated_payment_aging_buckets(spark, scratch):
+    # "pool" has no instalments and no recorded balances: it is an
+    # unallocated-payment account. "a" is a real loan and "orph" records a
+    # balance, so neither is one.
+    day = Day(2025, 1, 31)
+    pool = [
+        pay("pool", "10.00", paid_at=day, created=T(2025, 1, 31, 8)),
+        pay("pool", "20.00", paid_at=Day(2025, 1, 1)),
+        pay("pool", "20.00", paid_at=Day(2025, 1, 1)),
+        pay("pool", "30.00", paid_at=Day(2024, 12, 31)),
+        pay("pool", "40.00", created=T(2024, 7, 15, 12)),
+        pay("pool", "50.00", paid_at=Day(2025, 2, 3)),
+        pay("pool", "60.00"),
+    ]
+    base = write_tables(
+        spark,
+        scratch,
+        instalments=[inst("a", "100.00")],
+        collections=pool + [
+            pay("a", "5.00", paid_at=Day(2024, 3, 1)),
+            pay("orph", "7.00", paid_at=Day(2024, 3, 1), created=T(2024, 3, 1), before=D("7.00"), after=D("0.00")),
+        ],
+    )
+    rows = payments.unallocated_payment_aging(spark, base).collect()
+    assert {r["loan_id"] for r in rows} == {"pool"}
+    got = {r["age_bucket"]: (r["bucket_order"], r["payments"], r["amount_paid"]) for r in rows}
+    # Ages from 2025-01-31, the latest recording day: 0, 30, 30, 31, 200
+    # (recording day of an undated value), -3, and one with no date at all.
+    assert got == {
+        "future-dated": (0, 1, D("50.00")),
+        "0-30 days": (1, 3, D("50.00")),
+        "31-60 days": (2, 1, D("30.00")),
+        "181+ days": (5, 1, D("40.00")),
+        "undated": (6, 1, D("60.00")),
+    }
+    young = next(r for r in rows if r["age_bucket"] == "0-30 days")
+    assert young["oldest_value_day"] == Day(2025, 1, 1) and young["newest_value_day"] == day
+    assert abs(sum(r["amount_share"] for r in rows) - 1.0) < 1e-12
+    # A later report date ages every dated payment: 33, 63, 63, 64, 233, 30.
+    later = {r["age_bucket"]: r["payments"] for r in payments.unallocated_payment_aging(spark, base, report_date="2025-03-05").collect()}
+    assert later == {"0-30 days": 1, "31-60 days": 1, "61-90 days": 3, "181+ days": 1, "undated": 1}
