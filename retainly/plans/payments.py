@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retainly.functions import columns as C
@@ -193,12 +193,14 @@ def unallocated_payment_aging(
     amount, oldest and newest value day and the bucket's share of the
     account's amount. A payment's age is the days from its value day
     (recording day when it has no value date) to ``report_date``, which
-    defaults to the latest recording day in the table.
-
-    One aggregation per loan_id with a conditional aggregate per bucket: the
-    hot account is one row per task before the shuffle, the instalment anti
-    join compares one row per loan, and the bucket rows come from a narrow
-    ``inline`` of a fixed-size array.
+    defaults to the latest recording day in the table (a scalar subquery over
+    the one pruned column).
+
+    Payments are aggregated per (loan_id, bucket) map-side, so the hot
+    account is a handful of rows per task before the shuffle. The per-loan
+    balance check and total are a window over those aggregates (at most one
+    row per bucket for a loan), and the instalment anti join compares the
+    aggregates with one row per instalment loan.
     """
     raw = tables.read_collections(spark, base_dir)
     inst = tables.read_instalments(spark, base_dir)
@@ -207,44 +209,35 @@ def unallocated_payment_aging(
     else:
         report = C.as_of_date(report_date)
     day = C.value_day()
-    aged = raw.where(F.col("loan_id").isNotNull()).select(
-        "loan_id", "amount_paid", "balance_before", "balance_after",
-        day.alias("value_day"), F.datediff(report, day).alias("age_days"),
-    )
-    buckets = C.payment_age_buckets()
-    aggs = [
-        (F.count("balance_before") + F.count("balance_after")).alias("_balances"),
-        F.sum("amount_paid").alias("_total"),
-    ]
-    for i, _label, cond in buckets:
-        aggs += [
-            F.count(F.when(cond, True)).alias(f"_n{i}"),
-            F.sum(F.when(cond, F.col("amount_paid"))).alias(f"_a{i}"),
-            F.min(F.when(cond, F.col("value_day"))).alias(f"_lo{i}"),
-            F.max(F.when(cond, F.col("value_day"))).alias(f"_hi{i}"),
-        ]
-    accounts = (
-        aged.groupBy("loan_id").agg(*aggs)
-        .where(F.col("_balances") == 0)
-        .join(instalment_loan_ids(inst), "loan_id", "left_anti")
-    )
-    rows = F.array(*[
-        F.struct(
-            F.lit(label).alias("age_bucket"),
-            F.lit(i).alias("bucket_order"),
-            F.col(f"_n{i}").alias("payments"),
-            C.money(F.col(f"_a{i}")).alias("amount_paid"),
-            F.col(f"_lo{i}").alias("oldest_value_day"),
-            F.col(f"_hi{i}").alias("newest_value_day"),
+    bucket_order = label = None
+    for i, name, cond in C.payment_age_buckets():
+        bucket_order = F.when(cond, F.lit(i)) if bucket_order is None else bucket_order.when(cond, F.lit(i))
+        hit = F.col("bucket_order") == i
+        label = F.when(hit, F.lit(name)) if label is None else label.when(hit, F.lit(name))
+    per_bucket = (
+        raw.where(F.col("loan_id").isNotNull())
+        .select(
+            "loan_id", "amount_paid", "balance_before", "balance_after",
+            day.alias("value_day"), F.datediff(report, day).alias("age_days"),
+        )
+        .groupBy("loan_id", bucket_order.alias("bucket_order"))
+        .agg(
+            F.count(F.lit(1)).alias("payments"),
+            F.sum("amount_paid").alias("_amount"),
+            F.min("value_day").alias("oldest_value_day"),
+            F.max("value_day").alias("newest_value_day"),
+            (F.count("balance_before") + F.count("balance_after")).alias("_balances"),
         )
-        for i, label, _cond in buckets
-    ])
+    )
+    account = Window.partitionBy("loan_id")
     return (
-        accounts.select("loan_id", "_total", F.inline(rows))
-        .where(F.col("payments") > 0)
+        per_bucket.withColumn("_account_balances", F.sum("_balances").over(account))
+        .withColumn("_account_total", F.sum("_amount").over(account))
+        .where(F.col("_account_balances") == 0)
+        .join(instalment_loan_ids(inst), "loan_id", "left_anti")
         .select(
-            "loan_id", "age_bucket", "bucket_order", "payments", "amount_paid",
-            "oldest_value_day", "newest_value_day",
-            (F.col("amount_paid").cast("double") / F.col("_total").cast("double")).alias("amount_share"),
+            "loan_id", label.alias("age_bucket"), "bucket_order", "payments",
+            C.money(F.col("_amount")).alias("amount_paid"), "oldest_value_day", "newest_value_day",
+            (F.col("_amount").cast("double") / F.col("_account_total").cast("double")).alias("amount_share"),
         )
     )
