@@ -182,6 +182,12 @@ def partner_late_payment_rates(spark: SparkSession, base_dir: str, late_after_da
     )
 
 
+def latest_recording_day(coll: DataFrame):
+    """The latest recording day of a payments table, as a scalar subquery
+    over its one pruned column."""
+    return coll.select(F.max(F.to_date("created_at"))).scalar()
+
+
 def unallocated_payment_aging(
     spark: SparkSession, base_dir: str, report_date: str | dt.date | None = None
 ) -> DataFrame:
@@ -193,8 +199,7 @@ def unallocated_payment_aging(
     amount, oldest and newest value day and the bucket's share of the
     account's amount. A payment's age is the days from its value day
     (recording day when it has no value date) to ``report_date``, which
-    defaults to the latest recording day in the table (a scalar subquery over
-    the one pruned column).
+    defaults to the latest recording day in the table.
 
     Payments are aggregated per (loan_id, bucket) map-side, so the hot
     account is a handful of rows per task before the shuffle. The per-loan
@@ -204,10 +209,7 @@ def unallocated_payment_aging(
     """
     raw = tables.read_collections(spark, base_dir)
     inst = tables.read_instalments(spark, base_dir)
-    if report_date is None:
-        report = raw.select(F.max(F.to_date("created_at"))).scalar()
-    else:
-        report = C.as_of_date(report_date)
+    report = latest_recording_day(raw) if report_date is None else C.as_of_date(report_date)
     day = C.value_day()
     bucket_order = label = None
     for i, name, cond in C.payment_age_buckets():
@@ -241,3 +243,45 @@ def unallocated_payment_aging(
             (F.col("_amount").cast("double") / F.col("_account_total").cast("double")).alias("amount_share"),
         )
     )
+
+
+def loan_payment_gaps(spark: SparkSession, base_dir: str, report_date: str | dt.date | None = None) -> DataFrame:
+    """How regularly each loan is paid: per loan with instalments and at
+    least one dated payment, its payment days, payments and amount, first and
+    last payment day, the longest and the mean gap in days between
+    consecutive payment days, and the days from the last payment day to
+    ``report_date`` (default: the latest recording day in the table).
+
+    A payment's day is its value day, else its recording day; payments with
+    neither are left out. Payments are aggregated per (loan, day) map-side
+    first, so the window sees at most one row per calendar day of a loan
+    whatever the number of payments; the final per-loan aggregation reuses
+    the window's partitioning.
+    """
+    raw = tables.read_collections(spark, base_dir)
+    inst = tables.read_instalments(spark, base_dir)
+    report = latest_recording_day(raw) if report_date is None else C.as_of_date(report_date)
+    day = C.value_day()
+    days = (
+        raw.where(F.col("loan_id").isNotNull() & day.isNotNull())
+        .groupBy("loan_id", day.alias("day"))
+        .agg(F.count(F.lit(1)).alias("_n"), F.sum("amount_paid").alias("_amount"))
+        .join(instalment_loan_ids(inst), "loan_id", "left_semi")
+    )
+    by_day = Window.partitionBy("loan_id").orderBy("day")
+    n_days = F.count(F.lit(1))
+    span = F.datediff(F.max("day"), F.min("day"))
+    return (
+        days.withColumn("_gap", F.datediff("day", F.lag("day").over(by_day)))
+        .groupBy("loan_id")
+        .agg(
+            n_days.alias("payment_days"),
+            F.sum("_n").alias("payments"),
+            C.money(F.sum("_amount")).alias("amount_paid"),
+            F.min("day").alias("first_payment_day"),
+            F.max("day").alias("last_payment_day"),
+            F.max("_gap").alias("longest_gap_days"),
+            F.when(n_days > 1, span.cast("double") / (n_days - 1)).alias("mean_gap_days"),
+            F.datediff(report, F.max("day")).alias("days_since_last_payment"),
+        )
+    )

@@ -282,3 +282,37 @@ def test_unallocated_payment_aging_buckets(spark, scratch):
     # A later report date ages every dated payment: 33, 63, 63, 64, 233, 30.
     later = {r["age_bucket"]: r["payments"] for r in payments.unallocated_payment_aging(spark, base, report_date="2025-03-05").collect()}
     assert later == {"0-30 days": 1, "31-60 days": 1, "61-90 days": 3, "181+ days": 1, "undated": 1}
+
+
+def test_loan_payment_gaps(spark, scratch):
+    # "a" is paid on three days (two payments on the first), "one" once;
+    # "none" has instalments but only an undated payment; "pool" has no
+    # instalments and is left out.
+    base = write_tables(
+        spark,
+        scratch,
+        instalments=[inst("a", "300.00"), inst("one", "50.00"), inst("none", "10.00")],
+        collections=[
+            pay("a", "10.00", paid_at=Day(2024, 1, 1)),
+            pay("a", "15.00", created=T(2024, 1, 1, 18)),
+            pay("a", "20.00", paid_at=Day(2024, 1, 11), created=T(2024, 1, 12, 9)),
+            pay("a", "30.00", paid_at=Day(2024, 3, 1)),
+            pay("one", "50.00", paid_at=Day(2024, 6, 1), created=T(2024, 6, 30, 10)),
+            pay("none", "10.00"),
+            pay("pool", "99.00", paid_at=Day(2024, 2, 1)),
+        ],
+    )
+    rows = by_loan(payments.loan_payment_gaps(spark, base))
+    assert set(rows) == {"a", "one"}
+    a = rows["a"]
+    assert (a["payment_days"], a["payments"], a["amount_paid"]) == (3, 4, D("75.00"))
+    assert (a["first_payment_day"], a["last_payment_day"]) == (Day(2024, 1, 1), Day(2024, 3, 1))
+    # Gaps of 10 and 50 days; the report date is 2024-06-30, the latest
+    # recording day.
+    assert a["longest_gap_days"] == 50 and a["mean_gap_days"] == 30.0
+    assert a["days_since_last_payment"] == 121
+    one = rows["one"]
+    assert one["longest_gap_days"] is None and one["mean_gap_days"] is None
+    assert one["days_since_last_payment"] == 29
+    pinned = by_loan(payments.loan_payment_gaps(spark, base, report_date="2024-07-01"))
+    assert pinned["a"]["days_since_last_payment"] == 122

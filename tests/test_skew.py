@@ -106,6 +106,7 @@ JOBS = {
     "cross_partner_payments": payments.cross_partner_payments,
     "duplicate_collections": payments.duplicate_collections,
     "unallocated_payment_aging": payments.unallocated_payment_aging,
+    "loan_payment_gaps": payments.loan_payment_gaps,
 }
 
 
