@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retainly.functions import columns as C
@@ -182,7 +182,7 @@ def partner_late_payment_rates(spark: SparkSession, base_dir: str, late_after_da
     )
 
 
-def latest_recording_day(coll: DataFrame):
+def latest_recording_day(coll: DataFrame) -> Column:
     """The latest recording day of a payments table, as a scalar subquery
     over its one pruned column."""
     return coll.select(F.max(F.to_date("created_at"))).scalar()
