@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from retainly.llm.bpe import decode_ids, encode_texts
 from retainly.llm.packing import pack_sequences
+from retainly.llm.simhash import near_duplicates
 
 END_OF_DOCUMENT = 1
 
@@ -48,4 +49,10 @@ def pack_documents(spark: SparkSession, base_dir: str, tokenizer: str | None = N
 def packed(docs: DataFrame, tokenizer: str) -> DataFrame:
     ids = encode_texts(docs, tokenizer, trie=False).drop("text")
     end = F.lit(END_OF_DOCUMENT.to_bytes(4, "little"))
-    return pack_sequences(ids.withColumn("ids", F.concat("ids", end)))
+    return pack_sequences(ids.withColumn("ids", F.concat("ids", end)), rows=docs.count())
+
+
+def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fingerprints all documents over three-word shingles and links those
+    within three bits; a row per document with its component."""
+    return near_duplicates(read_corpus(spark, base_dir, "documents"))

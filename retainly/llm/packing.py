@@ -104,7 +104,7 @@ def pack(lengths: list[int], capacity: int) -> list[list[Piece]]:
     return whole + fill_gaps([[rest[i] for i in items] for items in bins], capacity)
 
 
-def pack_sequences(df: DataFrame, capacity: int = 2048, doc: str = "doc_id", ids: str = "ids", group_docs: int = GROUP_DOCS, seed: int = 7) -> DataFrame:
+def pack_sequences(df: DataFrame, capacity: int = 2048, doc: str = "doc_id", ids: str = "ids", group_docs: int = GROUP_DOCS, rows: int | None = None, seed: int = 7) -> DataFrame:
     """Packs packed token ids (binary, 4 bytes each) into sequences of at most
     ``capacity`` tokens, a power of two.
 
@@ -112,11 +112,12 @@ def pack_sequences(df: DataFrame, capacity: int = 2048, doc: str = "doc_id", ids
     it), ``length``, ``ids`` (the piece's own), ``doc_tokens``,
     ``sequence_id`` and ``offset`` in the sequence. Documents without tokens
     have no piece; a null ``doc`` is packed like any other, and repeated rows
-    are packed each on their own. Other columns are left out.
+    are packed each on their own. Other columns are left out. ``rows`` is the
+    number of documents, for callers that know it without computing ``df``.
     """
     if capacity & (capacity - 1):
         raise ValueError("capacity must be a power of two")
-    groups = max(1, ceil(df.count() / group_docs))
+    groups = max(1, ceil((df.count() if rows is None else rows) / group_docs))
     kind = df.schema[doc].dataType.simpleString()
     dealt = df.select(
         F.pmod(F.xxhash64(F.lit(seed), doc, ids), F.lit(groups)).alias("_group"), F.col(doc).alias("_doc"), F.col(ids).alias("_ids")
