@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retainly.llm.bpe import decode_ids, encode_texts
+from retainly.llm.language import identify_pages
 from retainly.llm.packing import pack_sequences
+from retainly.llm.quality import fit_quality, with_quality
 from retainly.llm.simhash import near_duplicates
 
 END_OF_DOCUMENT = 1
@@ -56,3 +58,17 @@ def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fingerprints all documents over three-word shingles and links those
     within three bits; a row per document with its component."""
     return near_duplicates(read_corpus(spark, base_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Scores every document's quality with rules learned from the labelled
+    documents. A third of all ids is held out of learning."""
+    docs, labels = (read_corpus(spark, base_dir, t) for t in ("documents", "labels"))
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    scored = with_quality(docs.select("doc_id", "text"), fit_quality(docs, labels.where(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def page_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The language of every web page, with the confidence in it."""
+    return identify_pages(read_corpus(spark, base_dir, "pages"), ["page_id", "url"])
