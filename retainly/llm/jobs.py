@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retainly.llm.bpe import decode_ids, encode_texts
+from retainly.llm.fingerprint import as_text, likeness, signs, with_fingerprint, with_next
 from retainly.llm.language import identify_pages
 from retainly.llm.packing import pack_sequences
 from retainly.llm.quality import fit_quality, with_quality
@@ -72,3 +73,26 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
 def page_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     """The language of every web page, with the confidence in it."""
     return identify_pages(read_corpus(spark, base_dir, "pages"), ["page_id", "url"])
+
+
+def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fingerprints every document and an edited version of it, whose last
+    quarter is replaced by the opening of the next document, and compares its
+    fingerprint with those of the edited text and of the next document."""
+    docs = read_corpus(spark, base_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    parts = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    pairs = with_next(with_fingerprint(docs), "doc_id", {"text": "next_text", "lanes": "next_lanes"}, parts)
+    n, cut = F.char_length("text"), F.floor(F.char_length("text") / 4).cast("int")
+    edited = pairs.select("doc_id", n.cast("long").alias("n_chars"), "lanes", "next_lanes", F.concat(F.left("text", n - cut), F.left("next_text", cut)).alias("edited"))
+    told = with_fingerprint(edited, "edited", "edited_lanes")
+    told = told.withColumns({f"{c}_signs": signs(F.col(c)) for c in ("lanes", "edited_lanes", "next_lanes")})
+    alike = lambda other: F.when(F.col("lanes") == F.col(other), 1.0).otherwise(likeness(F.col("lanes_signs"), F.col(f"{other}_signs")))
+    return told.select(
+        "doc_id",
+        "n_chars",
+        F.sha2(F.encode("edited", "UTF-8"), 256).alias("edited_sha256"),
+        as_text(F.col("lanes")).alias("fingerprint"),
+        as_text(F.col("edited_lanes")).alias("edited_fingerprint"),
+        alike("edited_lanes").alias("near_edited"),
+        alike("next_lanes").alias("near_next"),
+    )
