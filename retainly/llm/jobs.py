@@ -14,6 +14,7 @@ from retainly.llm.fingerprint import as_text, likeness, signs, with_fingerprint,
 from retainly.llm.language import identify_pages
 from retainly.llm.packing import pack_sequences
 from retainly.llm.quality import fit_quality, with_quality
+from retainly.llm.scoring import score_texts
 from retainly.llm.simhash import near_duplicates
 
 END_OF_DOCUMENT = 1
@@ -96,3 +97,10 @@ def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
         alike("edited_lanes").alias("near_edited"),
         alike("next_lanes").alias("near_next"),
     )
+
+
+def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log10 probability of every document under a model learned from nine
+    tenths of them, beside that of a unigram model."""
+    docs = read_corpus(spark, base_dir, "documents")
+    return score_texts(docs, F.crc32(F.col("doc_id").cast("string")) % 10, F.col("lang"))
