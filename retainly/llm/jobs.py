@@ -15,6 +15,7 @@ from retainly.llm.language import identify_pages
 from retainly.llm.packing import pack_sequences
 from retainly.llm.quality import fit_quality, with_quality
 from retainly.llm.scoring import score_texts
+from retainly.llm.search import top_products
 from retainly.llm.simhash import near_duplicates
 
 END_OF_DOCUMENT = 1
@@ -104,3 +105,8 @@ def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     tenths of them, beside that of a unigram model."""
     docs = read_corpus(spark, base_dir, "documents")
     return score_texts(docs, F.crc32(F.col("doc_id").cast("string")) % 10, F.col("lang"))
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five embeddings with the largest inner product for every fiftieth."""
+    return top_products(read_corpus(spark, base_dir, "embeddings"), F.col("vec_id") % 50 == 0)
