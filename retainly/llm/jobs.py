@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retainly.llm.bpe import decode_ids, encode_texts
+from retainly.llm.extraction import with_main_text
 from retainly.llm.fingerprint import as_text, likeness, signs, with_fingerprint, with_next
 from retainly.llm.language import identify_pages
 from retainly.llm.packing import pack_sequences
@@ -110,3 +111,9 @@ def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """The five embeddings with the largest inner product for every fiftieth."""
     return top_products(read_corpus(spark, base_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def main_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The article text of every web page and its length."""
+    pages = with_main_text(read_corpus(spark, base_dir, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
