@@ -13,6 +13,7 @@ from retainly.llm.bpe import decode_ids, encode_texts
 from retainly.llm.extraction import with_main_text
 from retainly.llm.fingerprint import as_text, likeness, signs, with_fingerprint, with_next
 from retainly.llm.language import identify_pages
+from retainly.llm.licenses import license_matches
 from retainly.llm.packing import pack_sequences
 from retainly.llm.quality import fit_quality, with_quality
 from retainly.llm.scoring import score_texts
@@ -117,3 +118,8 @@ def main_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     """The article text of every web page and its length."""
     pages = with_main_text(read_corpus(spark, base_dir, "pages").select("page_id", "url", "html"))
     return pages.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def license_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every passage of a known licence in the documents, with its place."""
+    return license_matches(read_corpus(spark, base_dir, "documents"))
