@@ -34,6 +34,8 @@ CHUNK = 1 << 19  # bytes spelled at a time
 MIXER_WORDS = 20_000  # bound on the new words that mixing weights are learned from
 STEP = 1 << 12  # bits between two updates of the weights
 RATE = 0.02
+DOCS_AT_ONCE = 500  # texts split into words at a time
+ROWS_AT_ONCE = 1 << 15  # entries handed to Spark at a time
 GROUPS = 8  # the most frequent ones; the rest of the documents form another
 GROUP_PRIOR = 2000.0  # tokens that a word's overall frequency is worth in a group
 LEVELS = 33  # of the adaptive map, between -8 and 8 on the logistic scale
@@ -82,21 +84,21 @@ def count_bits(vocabulary: DataFrame) -> np.ndarray:
     size = 2 << SLOT_BITS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros((len(ORDERS), size), np.int64)
+        table = np.zeros((len(ORDERS), size), np.uint32)
         for batch in batches:
             for _, _, codes, contexts in spelled(batch.column("word")):
                 for _, bit, slots in bit_slots(codes, contexts):
                     for k, s in enumerate(slots):
-                        table[k] += np.bincount(s * 2 + bit, minlength=size)
+                        table[k] += np.bincount(s * 2 + bit, minlength=size).astype(np.uint32)
         if table.any():
             parts = table.reshape(-1, size // 32)
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(parts), dtype=np.int32)), pa.array([p.tobytes() for p in parts], pa.binary())], names=["part", "counts"])
 
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add(batches: Iterator[pa.RecordBatch], kind: type = np.uint32) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for part, counts in zip(batch.column("part").to_pylist(), batch.column("counts")):
-                sums[part] = sums.get(part, 0) + np.frombuffer(counts.as_buffer(), np.int64)
+                sums[part] = sums.get(part, 0) + np.frombuffer(counts.as_buffer(), kind).astype(np.int64)
         yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array([s.tobytes() for s in sums.values()], pa.binary())], names=["part", "counts"])
 
     kind = "part int, counts binary"
@@ -182,29 +184,43 @@ def block_dictionaries(docs: DataFrame, groups: int) -> DataFrame:
         for batch in batches:
             if not len(batch):
                 continue
-            texts = batch.column("_text").cast(pa.large_string()).fill_null("")
-            lists = pc.ascii_split_whitespace(pc.ascii_lower(texts))
-            words = lists.flatten()
-            row = np.repeat(np.arange(len(batch)), np.diff(lists.offsets.to_numpy()))
-            full = pc.not_equal(words, "").to_numpy(zero_copy_only=False)
-            words = pa.concat_arrays([words.filter(pa.array(full)), pa.array([""] * len(batch), words.type)]).dictionary_encode()
-            row = np.concatenate([row[full], np.arange(len(batch))])
-            size = len(words.dictionary)
-            pairs, times = np.unique(row * size + words.indices.to_numpy(), return_counts=True)
-            row, at = np.divmod(pairs, size)
-            fold, group = (batch.column(c).to_numpy() for c in ("_fold", "_group"))
-            parts = [*[(fold > 0) & (group == g) for g in range(groups)], fold == 1]
-            counted = [pa.array(np.bincount(at[f[row]], times[f[row]], size).astype(np.int64)) for f in parts]
+            texts, fold, group = batch.column("_text").fill_null(""), *(batch.column(c).to_numpy() for c in ("_fold", "_group"))
+            lists, words = [], []
+            for a in range(0, len(batch), DOCS_AT_ONCE):
+                # A copy, as Arrow misreads the offsets of a lower-cased slice.
+                some = texts.take(pa.array(range(a, min(a + DOCS_AT_ONCE, len(batch))))).cast(pa.large_string())
+                found = pc.ascii_split_whitespace(pc.ascii_lower(some))
+                lists.append(np.diff(found.offsets.to_numpy()))
+                words.append(found.flatten().dictionary_encode())
+            end = pa.array([""], pa.large_string()).dictionary_encode()
+            words = pa.chunked_array([end, *words]).unify_dictionaries().chunks[1:]  # the end of a text is word 0
+            dictionary = words[0].dictionary
+            size = len(dictionary)
+            counted, ats, times = np.zeros((len(counts), size), np.int64), [], []
+            for a, lengths, part in zip(range(0, len(batch), DOCS_AT_ONCE), lists, words):
+                at, row = part.indices.to_numpy(), np.repeat(np.arange(len(lengths)), lengths)
+                pairs = np.concatenate([(row * size + at)[at > 0], np.arange(len(lengths)) * size])
+                pairs, n = np.unique(pairs, return_counts=True)
+                row, at = np.divmod(pairs, size)
+                row_fold, row_group = fold[a + row], group[a + row]
+                for c, f in enumerate([*[(row_fold > 0) & (row_group == g) for g in range(groups)], row_fold == 1]):
+                    counted[c] += np.bincount(at[f], n[f], size).astype(np.int64)
+                cuts = np.searchsorted(row, np.arange(1, len(lengths)))
+                for out, values in ((ats, at), (times, n)):
+                    out += [x.astype(np.int32).tobytes() for x in np.split(values, cuts)]
             nulls = lambda n, *columns: [pa.nulls(n, t) for t in columns]
-            told = [pa.array(np.full(size, block)), pa.array(np.arange(size, dtype=np.int32)), words.dictionary.cast(pa.string()), *counted]
-            yield pa.RecordBatch.from_arrays([*told, *nulls(size, batch.column("_doc").type, pa.bool_(), pa.int64(), pa.binary(), pa.binary())], names=names)
-            cuts = np.searchsorted(row, np.arange(1, len(batch)))
-            packed = lambda v: pa.array([x.astype(np.int32).tobytes() for x in np.split(v, cuts)], pa.binary())
+            told = [pa.array(np.full(size, block)), pa.array(np.arange(size, dtype=np.int32)), dictionary.cast(pa.string()), *map(pa.array, counted)]
+            entries = pa.RecordBatch.from_arrays([*told, *nulls(size, batch.column("_doc").type, pa.bool_(), pa.int64(), pa.binary(), pa.binary())], names=names)
+            del words, told, counted
+            for a in range(0, size, ROWS_AT_ONCE):
+                yield entries.slice(a, ROWS_AT_ONCE)
             n = len(batch)
             empty = nulls(n, pa.int32(), pa.string(), *[pa.int64()] * len(counts))
-            told = [batch.column("_doc"), pa.array(fold == 0), pc.binary_length(texts).cast(pa.int64()), packed(at), packed(times)]
+            told = [batch.column("_doc"), pa.array(fold == 0), pc.binary_length(texts).cast(pa.int64()), pa.array(ats, pa.binary()), pa.array(times, pa.binary())]
             yield pa.RecordBatch.from_arrays([pa.array(np.full(n, block)), *empty, *told], names=names)
             block += 1
+            del texts, dictionary, entries, ats, times, told
+            pa.default_memory_pool().release_unused()
 
     return docs.mapInArrow(run, schema)
 
@@ -239,21 +255,28 @@ def score_texts(df: DataFrame, fold: Column, group: Column, doc: str = "doc_id",
     mixer.learn(pa.array([r.word for r in sample.collect()], pa.string()))
     shared = df.sparkSession.sparkContext.broadcast(mixer)
 
-    def price(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            c = batch.column("c").to_numpy()
-            spelling = np.exp2(np.maximum(shared.value.log2(batch.column("word")), -1000))
-            base = np.log10((c + 0.1) / (tokens + 0.1 * (distinct + 1)))
-            overall = GROUP_PRIOR * c / max(tokens, 1)
-            found = [np.log10(unseen * spelling + (1 - unseen) * (batch.column(g).to_numpy() + overall) / (n + GROUP_PRIOR)) for g, n in zip(groups, sizes)]
-            yield pa.RecordBatch.from_arrays([batch.column("word"), pa.array(c > 0), pa.array(base), *map(pa.array, found)], names=["word", "known", "base", *found_names])
-
-    found_names = [f"found{g}" for g in range(len(groups))]
-    values = ["known", "base", *found_names]
-    prices = vocabulary.select("word", "c", *groups).mapInArrow(price, f"word string, known boolean, {', '.join(f'{v} double' for v in values[1:])}")
+            bits = pa.array(shared.value.log2(batch.column("word")).astype(np.float32))
+            yield pa.RecordBatch.from_arrays([*batch.columns, bits], names=[*batch.schema.names, "spelling"])
+
+    values = [*groups, "spelling"]
+    prices = vocabulary.select("word", *groups)
+    prices = prices.mapInArrow(spell, prices.withColumn("spelling", F.lit(0.0).cast("float")).schema)
     priced = entries.select("block", "at", "word").join(prices, "word").drop("word")
     texts = blocks.where("word is null").select("block", "_doc", "held_out", "n_bytes", "ats", "times")
-    prior = np.log10((np.array(sizes) + 1) / (tokens + len(sizes)))
+    sizes = np.array(sizes, float)
+    prior = np.log10((sizes + 1) / (tokens + len(sizes)))
+
+    def prices_of(counts: np.ndarray, spelling: np.ndarray) -> np.ndarray:
+        """Per word: whether it is known, its base score and its log-probability
+        in each group."""
+        c = counts.sum(1)
+        base = np.log10((c + 0.1) / (tokens + 0.1 * (distinct + 1)))
+        overall = GROUP_PRIOR * c[:, None] / max(tokens, 1)
+        spelled_out = unseen * np.exp2(np.maximum(spelling, -1000.0))
+        found = np.log10(spelled_out[:, None] + (1 - unseen) * (counts + overall) / (sizes + GROUP_PRIOR))
+        return np.column_stack([c > 0, base, found])
 
     def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, held, table = None, [], None
@@ -268,14 +291,16 @@ def score_texts(df: DataFrame, fold: Column, group: Column, doc: str = "doc_id",
                 part = batch.slice(a, b - a)
                 words = part.filter(pc.is_valid(part.column("at")))
                 if len(words):
-                    held.append([words.column(n).to_numpy(zero_copy_only=False) for n in ("at", *values)])
+                    at, *counts, spelling = (words.column(n).to_numpy(zero_copy_only=False) for n in ("at", *values))
+                    held.append((at, prices_of(np.stack(counts, 1).astype(float), spelling.astype(float))))
                 rows = part.filter(pc.is_null(part.column("at")))
                 if not len(rows):
                     continue
                 if table is None:
-                    at, *told = map(np.concatenate, zip(*held))
-                    table, held = np.empty((len(at), len(values))), []
-                    table[at] = np.stack(told, 1)
+                    table = np.empty((sum(len(at) for at, _ in held), 2 + len(groups)))
+                    for at, told in held:
+                        table[at] = told
+                    held = []
                 out = np.empty((len(rows), 4))
                 for i, (ats, times) in enumerate(zip(rows.column("ats"), rows.column("times"))):
                     n = np.frombuffer(times.as_buffer(), np.int32)
