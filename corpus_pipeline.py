@@ -25,7 +25,11 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents whose quality score is under ``MIN_QUALITY``. The rules
     are learned from those documents that are labelled."""
     model = fit_quality(docs, read_corpus(spark, sf_dir, "labels"))
-    return with_quality(docs, model, out="_quality").where(F.col("_quality") >= MIN_QUALITY).drop("_quality")
+    scored = with_quality(docs, model, out="_quality")
+    # Observing also keeps the filter above the score; pushed into it, the filter
+    # would compute the text statistics anew for every rule.
+    scored = scored.observe("quality", F.count("*").alias("documents"), F.avg("_quality").alias("mean_quality"))
+    return scored.where(F.col("_quality") >= MIN_QUALITY).drop("_quality")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
