@@ -78,6 +78,7 @@ def holds(rule: Rule) -> Column:
 def fit_rules(examples: DataFrame, names: list[str], label: str = "label", trees: int = 20, depth: int = 3, penalty: float = 0.002) -> RuleEnsemble:
     """Fits an ensemble to statistics ``names`` and a 0/1 ``label``. With only
     one label present, the score is constant: that label's smoothed share."""
+    examples = examples.coalesce(2).cache()  # many short passes over a bounded table
     ones, rows = examples.agg(F.coalesce(F.sum(label), F.lit(0)), F.count(label)).first()
     base = (ones + 0.5) / (rows + 1)
     if not 0 < ones < rows:
