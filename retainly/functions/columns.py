@@ -152,7 +152,7 @@ def money(col: Column) -> Column:
     return col.cast("decimal(38,2)")
 
 
-UUID_LOWER = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$"
+UUID_LOWER = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}\z"
 
 
 def is_lower_uuid(col: Column) -> Column:

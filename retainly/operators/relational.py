@@ -45,9 +45,6 @@ def running_total_by_day(
 
 
 SALT = "_salt"
-HOT_KEY_LIMIT = 256
-HOT_KEY_ROWS_CONF = "retainly.skew.hotKeyRows"
-HOT_KEY_ROWS = 1_000_000
 
 
 def _partitions(df: DataFrame, partitions: int | None) -> int:
@@ -58,25 +55,13 @@ def _key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*[F.col(k) for k in keys])
 
 
-def hot_key_rows(df: DataFrame) -> int:
-    """Rows one key may hold before it is treated as a heavy hitter: the
-    session setting ``retainly.skew.hotKeyRows``, else one million (about
-    what one task handles comfortably)."""
-    return int(df.sparkSession.conf.get(HOT_KEY_ROWS_CONF, str(HOT_KEY_ROWS)))
-
-
-def hot_key_hashes(df: DataFrame, keys: Sequence[str], threshold: int | None = None) -> list[int]:
-    """Hashes of the heavy-hitter keys of ``df``: keys holding more than
-    ``threshold`` rows (default :func:`hot_key_rows`).
-
-    One partial aggregation of the key columns; at most ``HOT_KEY_LIMIT`` of
-    the heaviest keys are returned, so what reaches the driver is bounded
-    whatever the data size.
-    """
-    limit_rows = hot_key_rows(df) if threshold is None else threshold
+def hot_key_hashes(df: DataFrame, keys: Sequence[str], partitions: int | None = None) -> list[int]:
+    """Hashes of the heavy-hitter keys of ``df``: those that hold more than
+    one partition's even share of the rows. There are fewer of them than
+    partitions, whatever the data, so all can be returned."""
     counts = df.groupBy(_key_hash(keys).alias("_h")).agg(F.count(F.lit(1)).alias("_n"))
-    heavy = counts.where(F.col("_n") > limit_rows).orderBy(F.col("_n").desc()).limit(HOT_KEY_LIMIT)
-    return [r["_h"] for r in heavy.collect()]
+    share = df.count() / _partitions(df, partitions)
+    return [r["_h"] for r in counts.where(F.col("_n") > share).select("_h").collect()]
 
 
 def salted_join(
@@ -92,8 +77,9 @@ def salted_join(
     """Equi-joins ``big`` with ``small`` on same-named ``keys`` so that no
     key of ``big``, however many rows it holds, lands in a single task.
 
-    Rows of heavy-hitter keys (:func:`hot_key_hashes`) get a random salt in
-    ``[0, partitions)`` and the ``small`` rows of those keys are repeated once
+    Rows of heavy-hitter keys (:func:`hot_key_hashes`) get a salt in
+    ``[0, partitions)``, a hash of the whole row, so that a task that runs
+    again deals them out as before, and the ``small`` rows of those keys are repeated once
     per salt; every other key keeps salt 0 and joins as usual. ``small`` must
     hold few rows per key (a per-key aggregate, a loan's instalments). Works
     for inner, left, left_semi and left_anti joins, with ``big`` on the left.
@@ -106,12 +92,12 @@ def salted_join(
     """
     keys = list(keys)
     if hot is None:
-        hot = hot_key_hashes(hot_from if hot_from is not None else big, keys)
+        hot = hot_key_hashes(hot_from if hot_from is not None else big, keys, partitions)
     if not hot and not null_safe:
         return big.join(small, keys, how)
     n = _partitions(big, partitions)
     is_hot = _key_hash(keys).isin(hot) if hot else F.lit(False)
-    big_s = big.withColumn(SALT, F.when(is_hot, (F.rand(7) * n).cast("int")).otherwise(F.lit(0)))
+    big_s = big.withColumn(SALT, F.when(is_hot, F.pmod(F.xxhash64(*big.columns), F.lit(n)).cast("int")).otherwise(F.lit(0)))
     small_s = small.withColumn(
         SALT, F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(n - 1))).otherwise(F.array(F.lit(0))))
     )

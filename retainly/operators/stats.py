@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-MAX_BROADCAST_CLASSES = 100_000
 
 
 def rate_by(df: DataFrame, keys: Sequence[str], flag: str = "ChurnNumeric") -> DataFrame:
@@ -100,11 +99,6 @@ def kde_by_class(df: DataFrame, col: str, label: str, grid: int = 200, bins: int
         .select(label, "_n", (F.col("_s") * F.pow(F.col("_n"), F.lit(-0.2))).alias("_h"))
     )
     values = df.groupBy(label, F.col(col).alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
-    # The label has few values, so a shuffled join on it would put a whole
-    # class in one task; the per-class rows are broadcast once their count
-    # proves them small.
-    if per_class.count() <= MAX_BROADCAST_CLASSES:
-        per_class = F.broadcast(per_class)
     j = F.col("grid_index")
     x = F.lit(lo0) + j * F.lit(step)
     z = (x - F.col("_v")) / F.col("_h")

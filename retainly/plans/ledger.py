@@ -51,9 +51,9 @@ def event_log(inst: DataFrame, coll: DataFrame) -> DataFrame:
 
 def loan_events(spark: SparkSession, base_dir: str) -> DataFrame:
     """Signed event log of creations and payments, ordered by loan and time."""
-    return event_log(*_loans(spark, base_dir)).orderBy(
-        F.col("loan_id").asc_nulls_last(), F.col("created_at").asc_nulls_last()
-    )
+    log = event_log(*_loans(spark, base_dir))
+    # The hash only spreads ties over the sort's partitions.
+    return log.orderBy(F.col("loan_id").asc_nulls_last(), F.col("created_at").asc_nulls_last(), F.xxhash64(*log.columns))
 
 
 def loan_events_with_balances(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -94,7 +94,7 @@ def loan_events_with_balances(spark: SparkSession, base_dir: str) -> DataFrame:
             "loan_id", "event_time", "event_type", "balance_before", "amount_change", "balance_after", copies.alias("_c")
         )
         .drop("_c")
-        .orderBy(F.col("loan_id").asc_nulls_last(), F.col("balance_after").desc_nulls_first())
+        .orderBy(F.col("loan_id").asc_nulls_last(), F.col("balance_after").desc_nulls_first(), F.xxhash64("event_time", "event_type", "amount_change"))
     )
 
 

@@ -58,7 +58,7 @@ def instalment_totals(inst: DataFrame) -> DataFrame:
 def _balance(count_payments_once: bool):
     paid = F.coalesce(F.col("_paid"), F.lit(0))
     if not count_payments_once:
-        paid = paid * F.col("_rows").cast("decimal(10,0)")
+        paid = paid * F.col("_rows").cast("decimal(20,0)")
     return C.money(F.col("_net") - paid)
 
 
@@ -128,13 +128,13 @@ def daily_calendar(summary: DataFrame, as_of: str | dt.date | None = None, parti
     reporting date while it is active and has an id; every other loan (and an
     empty range) keeps one row with a NULL ``event_date``.
 
-    The summary is range-partitioned on ``loan_id`` before the expansion so the
-    loans x days growth runs in parallel, and sorting within partitions then
-    gives a total order by loan without a second exchange of the large output.
+    The summary is range-partitioned and sorted on ``loan_id`` before the
+    expansion, so the loans x days growth runs in parallel and keeps the total
+    order by loan and day without a sort of the large output.
     """
     last = C.as_of_date(as_of)
     days = F.when(_expands(), R.day_series(F.to_date("start_date"), last))
-    spread = R.range_spread_by_key(summary, "loan_id", partitions)
+    spread = R.range_spread_by_key(summary, "loan_id", partitions).sortWithinPartitions(F.col("loan_id").asc_nulls_first())
     return spread.select(
         "loan_id",
         "balance",
@@ -147,7 +147,7 @@ def daily_calendar(summary: DataFrame, as_of: str | dt.date | None = None, parti
         "start_date",
         "end_date",
         F.explode_outer(days).alias("event_date"),
-    ).sortWithinPartitions(F.col("loan_id").asc_nulls_first(), "event_date")
+    )
 
 
 # --- jobs -----------------------------------------------------------------
@@ -171,10 +171,15 @@ def loan_daily_calendar(
     base_dir: str,
     as_of: str | dt.date | None = None,
     table_name: str = "loan_daily_calendar",
+    count_payments_once: bool = False,
 ) -> DataFrame:
     """Each loan's summary repeated for every day it is open, written as a
-    table ordered by loan_id and returned as read back."""
-    summary = tables.materialize(summarize_loans(*_loans(spark, base_dir), as_of=as_of), "loan_summary")
+    table ordered by loan_id and returned as read back. The reporting date is
+    settled once, so a run that passes midnight stays consistent."""
+    if as_of is None:
+        as_of = spark.range(1).select(F.current_date()).first()[0]
+    loans = summarize_loans(*_loans(spark, base_dir), as_of=as_of, count_payments_once=count_payments_once)
+    summary = tables.materialize(loans, "loan_summary")
     calendar = daily_calendar(summary, as_of, calendar_partitions(summary, as_of))
     return tables.save_table(calendar, table_name)
 
@@ -217,7 +222,9 @@ def sample_loan_calendar(spark: SparkSession, base_dir: str, n: int = 1000, as_o
     return daily_calendar(summarize_loans(inst_s, coll_s, as_of=as_of), as_of)
 
 
-def loan_activity_days(spark: SparkSession, base_dir: str, as_of: str | dt.date | None = None) -> DataFrame:
+def loan_activity_days(
+    spark: SparkSession, base_dir: str, as_of: str | dt.date | None = None, count_payments_once: bool = False
+) -> DataFrame:
     """One row per loan and day open, closed loans included.
 
     Active here means no row deleted *and* a balance of at least 1. Days step
@@ -226,7 +233,7 @@ def loan_activity_days(spark: SparkSession, base_dir: str, as_of: str | dt.date
     """
     inst, coll = _loans(spark, base_dir)
     j = loans_with_payments(inst.where(F.col("loan_id").isNotNull()), coll)
-    balance = _balance(False)
+    balance = _balance(count_payments_once)
     active = F.col("deleted_at").isNull() & F.coalesce(balance >= 1, F.lit(False))
     start = F.least("created_at", "entered_at")
     end = F.when(active, C.as_of_date(as_of).cast("timestamp_ntz")).otherwise(
@@ -238,10 +245,10 @@ def loan_activity_days(spark: SparkSession, base_dir: str, as_of: str | dt.date
     ).select("loan_id", F.to_date("_t").alias("event_at"))
 
 
-def loan_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
+def loan_rollup(spark: SparkSession, base_dir: str, count_payments_once: bool = False) -> DataFrame:
     """Per loan: sums, balance and flags; open if any row is undeleted."""
     j = loans_with_payments(*_loans(spark, base_dir))
-    balance = _balance(False)
+    balance = _balance(count_payments_once)
     has_bal = balance >= 1
     return j.select(
         "loan_id",
@@ -505,7 +512,7 @@ def loan_balance_grouped(spark: SparkSession, base_dir: str) -> DataFrame:
     keys = ["partner_id", "loan_id", "amount_to_pay", "discount"]
     groups = inst.groupBy(*keys).agg(F.count(F.lit(1)).alias("_g"))
     j = groups.join(paid_by_partner_loan(coll), ["partner_id", "loan_id"], "left")
-    total = C.money(F.coalesce(F.col("_paid") * F.col("_g").cast("decimal(10,0)"), F.lit(0)))
+    total = C.money(F.coalesce(F.col("_paid") * F.col("_g").cast("decimal(20,0)"), F.lit(0)))
     return j.select(*keys, total.alias("total_paid"), C.money(C.net_due() - total).alias("balance"))
 
 

@@ -26,7 +26,7 @@ def payments_per_loan(spark: SparkSession, base_dir: str) -> DataFrame:
     return (
         coll.groupBy("loan_id")
         .agg(F.count(F.lit(1)).alias("payment_count"))
-        .orderBy(F.col("payment_count").desc())
+        .orderBy(F.col("payment_count").desc(), "loan_id")
     )
 
 
@@ -51,7 +51,7 @@ def payment_history(spark: SparkSession, base_dir: str, loan_id: str | None = No
     coll = tables.read_collections(spark, base_dir)
     if loan_id is None:
         loan_id = busiest_loan(coll)
-    return coll.where(F.col("loan_id") == F.lit(loan_id)).orderBy(F.col("paid_at").asc_nulls_last())
+    return coll.where(F.col("loan_id") == F.lit(loan_id)).orderBy(F.col("paid_at").asc_nulls_last(), F.xxhash64(*coll.columns))
 
 
 def payments_leaving_balance(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -37,17 +37,14 @@ def read_collections(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "customer_collections")
 
 
-MAX_BROADCAST_FILES = 200_000
-
-
 def read_with_position(spark: SparkSession, path: str, schema, position_col: str = "row_index") -> DataFrame:
     """Reads Parquet data and numbers its rows 0, 1, 2, ... in file order.
 
     The position is the row's index inside its file plus the number of rows
     in all files that sort before it. Only the per-file counts (one row per
     file) are aggregated and accumulated; the data itself is never funnelled
-    through a single task, and with up to ``MAX_BROADCAST_FILES`` files the
-    offsets are broadcast so the data is not shuffled either.
+    through a single task. Adaptive execution broadcasts the offsets while
+    they are small.
     """
     raw = spark.read.schema(schema).parquet(path)
     cols = [F.col(f.name) for f in schema.fields]
@@ -63,10 +60,6 @@ def read_with_position(spark: SparkSession, path: str, schema, position_col: str
             F.sum("_n").over(Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1))
         ).alias("_offset"),
     ).select("_file", F.coalesce("_offset", F.lit(0)).alias("_offset"))
-    # One offset row per file: broadcast it when the file listing proves it
-    # small, so the rows are numbered where they are read, without a shuffle.
-    if len(raw.inputFiles()) <= MAX_BROADCAST_FILES:
-        offsets = F.broadcast(offsets)
     return located.join(offsets, "_file").select(
         (F.col("_offset") + F.col("_row_in_file")).cast("bigint").alias(position_col), *cols
     )

@@ -17,7 +17,8 @@ from retainly.plans import ledger, loans, payments
 from retainly.sources import tables
 from retainly.sources.schemas import COLLECTIONS, INSTALMENTS
 
-from retainly.plans import reference_sql
+from retainly.operators import relational
+from retainly.plans import reference_sql, reference_sql_names
 
 from .conftest import PINNED_AS_OF, diff_with_sql, pin_as_of, table_dir
 
@@ -118,9 +119,6 @@ SETTINGS = {
     # Without coalescing, a task's records reflect how keys are spread.
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.shuffle.partitions": "16",
-    # Treat keys above 5,000 rows as heavy so the small tables exercise
-    # the salted path that large tables take.
-    "retainly.skew.hotKeyRows": "5000",
 }
 
 
@@ -149,7 +147,21 @@ def test_hot_loan_is_not_one_task(spark, scratch, skewed_dir, at_scale_settings,
     assert most < HOT_ROWS / 2, most
 
 
-@pytest.mark.parametrize("name", sorted(JOBS))
+@pytest.mark.parametrize("name", ["payment_labels", "loan_running_balance", "payment_milestones", "running_paid"])
+def test_salted_results_match_plain_joins(spark, skewed_dir, at_scale_settings, monkeypatch, name):
+    salted = JOBS[name](spark, skewed_dir)
+    monkeypatch.setattr(relational, "hot_key_hashes", lambda *args: [])
+    plain = JOBS[name](spark, skewed_dir)
+    assert salted.exceptAll(plain).isEmpty() and plain.exceptAll(salted).isEmpty()
+
+
+def test_every_heavy_key_is_found(spark):
+    # 300 keys that each hold more than a 400th of the rows.
+    rows = spark.range(30_000).selectExpr("cast(id % 300 as string) as loan_id")
+    assert len(relational.hot_key_hashes(rows, ["loan_id"], partitions=400)) == 300
+
+
+@pytest.mark.parametrize("name", sorted(set(JOBS) & set(reference_sql_names())))
 def test_salted_results_match_reference_sql(spark, scratch, skewed_dir, at_scale_settings, name):
     result = diff_with_sql(JOBS[name](spark, skewed_dir), pin_as_of(reference_sql(name)), skewed_dir, scratch)
     assert result["missing"] == 0 and result["extra"] == 0 and result["got"] == result["want"], result

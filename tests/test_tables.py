@@ -117,3 +117,11 @@ def test_ordered_sample_is_repeatable(spark):
     )
     assert [r["loan_id"] for r in inst.collect()] == [r["loan_id"] for r in inst.collect()]
     assert coll.count() == 5
+
+
+def test_uuid_rule_rejects_a_final_line_break(spark):
+    from retainly.functions.columns import is_lower_uuid
+
+    uuid = "0a1b2c3d-0000-1111-2222-333344445555"
+    rows = spark.createDataFrame([(uuid,), (uuid + "\n",), (uuid.upper(),)], "u string")
+    assert [r[0] for r in rows.select(is_lower_uuid(rows.u)).collect()] == [True, False, False]
