@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 RUN = 3
 WINDOW = 2
-BAND = 8
+BAND = 8  # at most; a quarter of a short template, so that its neighbouring copies stay apart
 MIN_COVERAGE = 0.8
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 Match = tuple[str, float, int, int]  # template, share of its words, first and last word in the text
@@ -65,15 +65,15 @@ def winnowed(words: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return kept, runs[kept]
 
 
-def align(template: list[int], words: list[int], diagonal: int) -> tuple[int, int, int]:
-    """Local alignment within ``BAND`` words of ``diagonal`` (place in the text
+def align(template: list[int], words: list[int], diagonal: int, band: int) -> tuple[int, int, int]:
+    """Local alignment within ``band`` words of ``diagonal`` (place in the text
     less place in the template): matched words, first and last word in the text.
     A match is worth 2, a word changed, missing or added costs 1."""
     none = (0, 0, -1, -1)  # score, matches, first and last matched word
     best, row = none, {}
     for i, word in enumerate(template):
         now = {}
-        for j in range(max(0, i + diagonal - BAND), min(len(words), i + diagonal + BAND + 1)):
+        for j in range(max(0, i + diagonal - band), min(len(words), i + diagonal + band + 1)):
             score, hits, first, last = row.get(j - 1, none)
             if word == words[j]:
                 cell = (score + 2, hits + 1, j if first < 0 else first, j)
@@ -110,12 +110,13 @@ class Scanner:
         found = []
         for number, starts in diagonals.items():
             template, done = self.words[number], None
+            band = min(BAND, len(template) // 4)
             for start in sorted(starts):
-                if done is not None and start - done <= BAND // 2:
+                if done is not None and start - done <= band // 2:
                     continue
                 done = start
-                low = max(0, start - BAND)
-                matched, first, last = align(template, words[low : start + len(template) + BAND + 1], start - low)
+                low = max(0, start - band)
+                matched, first, last = align(template, words[low : start + len(template) + band + 1], start - low, band)
                 if matched >= least * len(template):
                     found.append((matched / len(template), matched, self.names[number], low + first, low + last))
         found.sort(key=lambda m: (-m[0], -m[1], m[2], m[3]))
