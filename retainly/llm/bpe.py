@@ -37,7 +37,8 @@ AGREED_BELOW = "԰"
 # space starts a new word, whatever surrounds it.
 SPACE_IN_RUN = regex.compile(r"\s (?!\S)")
 WORD_STARTS = regex.compile(r"(?<=\S)(?= )|(?<=\s)(?= \S)")
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 250_000
+TEXTS_AT_ONCE = 1000  # encoded or decoded before they are handed on
 
 
 def byte_characters() -> dict[str, int]:
@@ -136,7 +137,7 @@ class TrieEncoder:
                 end -= len(text[last[end]])
             out[word] = tokens[::-1]
         for memo in (follows, reach):
-            if len(memo) > 2 * REMEMBERED_WORDS:
+            if len(memo) > REMEMBERED_WORDS:
                 memo.clear()
         return out
 
@@ -246,9 +247,8 @@ def encode_texts(df: DataFrame, tokenizer: str, text: str = "text", out: str = "
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tool = codec(tokenizer, trie)
-        for batch in batches:
-            texts = batch.column(text).to_pylist()
-            ids = [i for at in range(0, len(texts), 1000) for i in tool.encode([t or "" for t in texts[at : at + 1000]])]
+        for batch in (b.slice(at, TEXTS_AT_ONCE) for b in batches for at in range(0, len(b), TEXTS_AT_ONCE)):
+            ids = tool.encode([t or "" for t in batch.column(text).to_pylist()])
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(ids, pa.binary())], names=[*batch.schema.names, out])
 
     return kept.mapInArrow(run, kept.withColumn(out, F.lit(b"")).schema)
@@ -260,8 +260,8 @@ def decode_ids(df: DataFrame, tokenizer: str, ids: str = "ids", out: str = "deco
     kept = df.drop(out)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tool = codec(tokenizer)
-        for batch in batches:
+        tool = codec(tokenizer, trie=False)  # decoding needs no trie
+        for batch in (b.slice(at, TEXTS_AT_ONCE) for b in batches for at in range(0, len(b), TEXTS_AT_ONCE)):
             texts = [tool.decode(i or b"") for i in batch.column(ids).to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, out])
 
