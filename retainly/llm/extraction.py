@@ -3,16 +3,18 @@
 Text belongs to the path of block elements from the root to it. Over all nodes
 of a path, the length and the punctuation of its text tell prose from menus and
 labels: both are averaged per node, smoothed over paths that are neighbours in
-the page, and multiplied. The best path names the element that holds the
-article; what else stands in that element belongs to the article unless its path
-falls under the threshold. Parts that markup itself declares to be something
-else, such as navigation or reader comments, are out from the start.
+the page, and multiplied. Every path over a share of the best one's score is
+article text, wherever it stands. So are the headings, lists and short remarks
+around such text: what shares its element, and what stands in the element that
+holds all of it, save for rows of links. Parts that markup itself declares to be
+something else, such as navigation or reader comments, are out from the start.
 """
 
 from __future__ import annotations
 
 import html
 from collections.abc import Iterator
+from os.path import commonprefix
 
 import pyarrow as pa
 import regex
@@ -21,6 +23,7 @@ from pyspark.sql import functions as F
 
 THRESHOLD = 0.1  # of the best path's score
 TOKEN = regex.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([A-Za-z][^\s/>]*)((?>"[^"<]*"|'[^'<]*'|[^'"<>])*)(?:>|\Z)|<(/?)([A-Za-z][^\s/>]*)([^>]*)(?:>|\Z)""", regex.S)
+CLASSES = regex.compile(r"""\bclass\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", regex.I)
 NAMES = regex.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", regex.I)
 # Elements whose content is never shown as text.
 RAW = {"script", "style", "title", "textarea", "template", "noscript", "iframe", "svg", "math", "object", "video", "audio", "canvas", "select", "button"}
@@ -29,6 +32,8 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 # An opening tag closes an open element of its own kind, up to the nearest holder.
 SIBLINGS = {"li": {"ul", "ol", "menu"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td": {"tr", "table"}, "th": {"tr", "table"}}
 TEXT_BLOCKS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "blockquote", "pre", "td", "th", "figcaption", "caption"}
+LISTS = {"ul", "ol", "dl", "tr", "thead", "tbody", "table"}
+PARTS = TEXT_BLOCKS | LISTS | {"section", "header", "figure"}
 ASIDE = {"nav", "footer", "aside", "form", "dialog", "menu", "head"}
 ASIDE_NAMES = regex.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|masthead|menu|modal|nav\w*|newsletter|notices?|popup|promo\w*|related|replies|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
@@ -36,13 +41,14 @@ ASIDE_NAMES = regex.compile(
 )
 MARKS = regex.compile(r"[.,;:!?。，、！？；：]")
 
-Block = tuple[tuple[str, ...], str, int]  # path, text, characters of it in links
+Path = tuple[str, ...]  # tags from the root on, each with its classes
+Block = tuple[Path, tuple[int, ...], str, int]  # path, numbers of its elements, text, characters of it in links
 
 
 def blocks(page: str) -> list[Block]:
     """The text blocks of a page in order, without parts declared aside."""
     out: list[Block] = []
-    stack: list[tuple[str, str, bool]] = []  # tag, tag with names, whether aside
+    stack: list[tuple[str, str, bool, int]] = []  # tag, tag with classes, whether aside, number
     text: list[str] = []
     links = linked = at = 0
 
@@ -51,7 +57,7 @@ def blocks(page: str) -> list[Block]:
         if text:
             found = " ".join("".join(text).split())
             if found and not (stack and stack[-1][2]):
-                out.append((tuple(s[1] for s in stack), found, linked))
+                out.append((tuple(s[1] for s in stack), tuple(s[3] for s in stack), found, linked))
             text.clear()
         linked = 0
 
@@ -97,25 +103,43 @@ def blocks(page: str) -> list[Block]:
                 # The heading of an article may stand in a header of its own.
                 aside = tag in ASIDE or tag == "header" and not any(s[0] in ("article", "main") for s in stack)
                 aside = aside or tag not in ("html", "body", "article", "main") and bool(names and ASIDE_NAMES.search(names))
-                stack.append((tag, f"{tag} {names}".strip(), aside or bool(stack and stack[-1][2])))
+                classes = " ".join(sum(CLASSES.findall(rest), ())) if names else ""
+                stack.append((tag, f"{tag} {classes}".strip(), aside or bool(stack and stack[-1][2]), at))
     say(page[at:])
     flush()
     return out
 
 
-def path_scores(found: list[Block]) -> dict[tuple[str, ...], float]:
-    """A score for each path, by order of first appearance."""
-    sums: dict[tuple[str, ...], list[float]] = {}
-    for path, text, linked in found:
+def path_scores(found: list[Block]) -> tuple[dict[Path, float], Path]:
+    """The score per node of each path, and the path that leads when the amount
+    of its text counts too."""
+    sums: dict[Path, list[float]] = {}
+    for path, _, text, linked in found:
         s = sums.setdefault(path, [0, 0, 0])
         s[0] += 1
         s[1] += len(text) - min(linked, len(text))
         s[2] += len(MARKS.findall(text)) if linked < len(text) / 2 else 0
-    paths = list(sums)
     smooth = lambda v: [(v[max(i - 1, 0)] + 6 * v[i] + v[min(i + 1, len(v) - 1)]) / 8 for i in range(len(v))]
     lengths = smooth([chars / n for n, chars, _ in sums.values()])
     marks = smooth([m / n for n, _, m in sums.values()])
-    return {p: length * (0.1 + m) * sums[p][1] ** 0.5 for p, length, m in zip(paths, lengths, marks)}
+    scores = {p: length * (0.1 + m) for p, length, m in zip(sums, lengths, marks)}
+    return scores, max(scores, key=lambda p: scores[p] * sums[p][1] ** 0.5)
+
+
+def tag_of(step: str) -> str:
+    return step.split(" ", 1)[0]
+
+
+def around(found: list[Block]) -> tuple[int, ...]:
+    """The innermost element around all these blocks, as the numbers of the
+    elements from the root to it. Paragraphs, lists and tables do not count."""
+    inner = []
+    for path, nodes, _, _ in found:
+        depth = len(path)
+        while depth and tag_of(path[depth - 1]) in TEXT_BLOCKS | LISTS:
+            depth -= 1
+        inner.append(nodes[:depth])
+    return commonprefix(inner)
 
 
 def main_text(page: str) -> str:
@@ -123,19 +147,33 @@ def main_text(page: str) -> str:
     found = blocks(page)
     if not found:
         return ""
-    scores = path_scores(found)
-    best = max(scores, key=scores.__getitem__)
-    inner = lambda path: path[:-1] if path and path[-1].split(" ")[0] in TEXT_BLOCKS | {"ul", "ol", "dl", "tr", "tbody", "table"} else path
-    holder = best
-    while inner(holder) != holder:
-        holder = inner(holder)
-    kept = []
-    for path, text, _ in found:
-        inside = path[: len(holder)] == holder
-        plain = inside and all(p.split(" ")[0] in TEXT_BLOCKS | {"ul", "ol", "dl", "table", "thead", "tbody", "tr", "section", "header", "figure"} for p in path[len(holder) :])
-        if plain or inside and scores[path] >= THRESHOLD * scores[best]:
-            kept.append(text)
-    return "\n".join(kept)
+    scores, best = path_scores(found)
+    prose = [b for b in found if scores[b[0]] >= THRESHOLD * scores[best]]
+    # Elements with article text of their own, and the one that holds the article.
+    holders = {around([b]) for b in prose}
+    path, nodes = next(b[:2] for b in found if b[0] == best)
+    holder = around(prose)
+    if all(tag_of(s) in ("html", "body") for s in path[: len(holder)]):
+        holder = around([b for b in found if b[0] == best])
+    named = [i for i, s in enumerate(path[: len(holder)], 1) if tag_of(s) in ("article", "main")]
+    holder = nodes[: named[-1]] if named else holder
+
+    def belongs(block: Block) -> bool:
+        path, nodes, text, linked = block
+        if scores[path] >= THRESHOLD * scores[best]:
+            return True
+        if nodes[: len(holder)] == holder and linked < len(text) / 2:
+            return True
+        for depth in range(len(path), -1, -1):
+            if nodes[:depth] in holders:
+                return True
+            if depth and tag_of(path[depth - 1]) not in PARTS:
+                break
+        # A title may stand before the element that holds the article.
+        title = path and holder and tag_of(path[-1]) in ("h1", "h2") and linked < len(text) / 2
+        return bool(title) and nodes[:-1] == holder[: len(nodes) - 1] and nodes[-1] < holder[-1]
+
+    return "\n".join(b[2] for b in found if belongs(b))
 
 
 def with_main_text(df: DataFrame, page: str = "html", out: str = "text") -> DataFrame:

@@ -52,6 +52,17 @@ def test_pages_give_their_article(spark):
     assert got == {1: main_text(PAGE), 2: "", 3: "plain <text", 4: ""}
 
 
+def test_articles_in_several_elements_are_whole():
+    # Made-up prose.
+    say = "It was late, and the road was long; nobody spoke until the lights of the town came up. "
+    menu = "<div class=links><a href=/>Home</a> <a href=/b>More of this site</a></div>"
+    cut = f"<body>{menu}<div class=page><section class=a id=intro><h2>Intro</h2><p>{say * 3}</section><section class=b id=history><h2>History</h2><p>{say}</section></div></body>"
+    assert main_text(cut) == "\n".join(["Intro", (say * 3).strip(), "History", say.strip()])
+    titled = f"<body>{menu}<article><h1>Title</h1><div class=entry-content><p>{say * 9}<div class=callout>Mind the gap</div><div class=code><pre>x = 1</pre></div><p>{say * 9}</div></article></body>"
+    assert main_text(titled) == "\n".join(["Title", (say * 9).strip(), "Mind the gap", "x = 1", (say * 9).strip()])
+    assert main_text(titled.replace("article>", "div>")) == main_text(titled)
+
+
 def test_fingerprints_add_up_over_paragraphs(spark):
     a, b = "one two three four\nfive six", "seven eight nine\nten"
     rows = [("a", a), ("b", b), ("ab", f"{a}\n{b}"), ("ba", f"{b}\n{a}"), ("none", None), ("long", "x y z " * 50_000)]
