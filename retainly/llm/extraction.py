@@ -23,8 +23,7 @@ from pyspark.sql import functions as F
 
 THRESHOLD = 0.1  # of the best path's score
 TOKEN = regex.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([A-Za-z][^\s/>]*)((?>"[^"<]*"|'[^'<]*'|[^'"<>])*)(?:>|\Z)|<(/?)([A-Za-z][^\s/>]*)([^>]*)(?:>|\Z)""", regex.S)
-CLASSES = regex.compile(r"""\bclass\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", regex.I)
-NAMES = regex.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", regex.I)
+NAMES = regex.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", regex.I)
 # Elements whose content is never shown as text.
 RAW = {"script", "style", "title", "textarea", "template", "noscript", "iframe", "svg", "math", "object", "video", "audio", "canvas", "select", "button"}
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q ruby rp rt s samp small span strike strong sub sup time tt u var wbr".split())
@@ -34,11 +33,13 @@ SIBLINGS = {"li": {"ul", "ol", "menu"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"tabl
 TEXT_BLOCKS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "blockquote", "pre", "td", "th", "figcaption", "caption"}
 LISTS = {"ul", "ol", "dl", "tr", "thead", "tbody", "table"}
 PARTS = TEXT_BLOCKS | LISTS | {"section", "header", "figure"}
-ASIDE = {"nav", "footer", "aside", "form", "dialog", "menu", "head"}
-ASIDE_NAMES = regex.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|masthead|menu|modal|nav\w*|newsletter|notices?|popup|promo\w*|related|replies|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
-    regex.I,
-)
+ASIDE = {"nav", "footer", "aside", "form", "dialog", "menu"}
+# A name says so only as a whole: "related-posts" does, "related-work" does not.
+ASIDE_WORDS = r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|masthead|menu|modal|nav|navbar|navigation|newsletter|popup|promo|promotions?|related|replies|respond|share|sharing|sidebar|social|sponsor(?:s|ed)?|subscribe|toolbar|widget)"
+BESIDE_WORDS = r"(?:area|articles?|bar|block|bottom|box|buttons?|container|content|form|global|header|icons?|info|inner|items?|left|links?|list|main|media|notices?|outer|page|policy|posts?|primary|right|secondary|section|signup|site|slot|top|unit|wrap|wrapper|\d+)"
+ASIDE_NAMES = regex.compile(rf"(?<!\S)(?:{BESIDE_WORDS}[_-]+)*+{ASIDE_WORDS}(?:[_-]+(?:{ASIDE_WORDS}|{BESIDE_WORDS}))*+(?!\S)", regex.I)
+# Their ids are mostly made from the words of a heading.
+TITLED = {"section", "h1", "h2", "h3", "h4", "h5", "h6"}
 MARKS = regex.compile(r"[.,;:!?。，、！？；：]")
 
 Path = tuple[str, ...]  # tags from the root on, each with its classes
@@ -74,6 +75,8 @@ def blocks(page: str) -> list[Block]:
         if not tag:
             continue
         tag = tag.lower()
+        if tag == "head":  # may end unsaid, and all that belongs in it is skipped anyway
+            continue
         if tag in INLINE:
             if tag == "a":
                 links = max(0, links - 1) if closes else 1
@@ -99,12 +102,14 @@ def blocks(page: str) -> list[Block]:
                         del stack[depth:]
                         break
             if tag not in VOID and not rest.endswith("/"):
-                names = " ".join(filter(None, sum(NAMES.findall(rest), ()))) if rest else ""
+                names = {k.lower(): "".join(v) for k, *v in NAMES.findall(rest)} if rest else {}
                 # The heading of an article may stand in a header of its own.
                 aside = tag in ASIDE or tag == "header" and not any(s[0] in ("article", "main") for s in stack)
-                aside = aside or tag not in ("html", "body", "article", "main") and bool(names and ASIDE_NAMES.search(names))
-                classes = " ".join(sum(CLASSES.findall(rest), ())) if names else ""
-                stack.append((tag, f"{tag} {classes}".strip(), aside or bool(stack and stack[-1][2]), at))
+                # A form right in the body may hold the whole page.
+                aside = aside and not (tag == "form" and all(s[0] in ("html", "body") for s in stack))
+                told = " ".join(v for k, v in names.items() if k != "id" or tag not in TITLED)
+                aside = aside or tag not in ("html", "body", "article", "main") and bool(told and ASIDE_NAMES.search(told))
+                stack.append((tag, f"{tag} {names.get('class', '')}".strip(), aside or bool(stack and stack[-1][2]), at))
     say(page[at:])
     flush()
     return out

@@ -63,6 +63,17 @@ def test_articles_in_several_elements_are_whole():
     assert main_text(titled.replace("article>", "div>")) == main_text(titled)
 
 
+def test_open_heads_and_telling_ids_cost_no_text():
+    say = "It was late, and the road was long; nobody spoke until the lights of the town came up."  # made-up prose
+    assert main_text(f"<html><head><meta charset=utf-8><title>t</title><body><p>{say}</body></html>") == say
+    assert main_text(f"<head><title>t</title><p>{say}") == say
+    parts = "".join(f'<section id="{i}"><h2 id="{i}">{i}</h2><p>{say}</section>' for i in ("navier-stokes-equations", "related-work", "social-impact", "comments"))
+    page = f'<body><article>{parts}<div id="related-work-2"><p>{say}</div><div class="related-posts"><p>{say}</div><div id="comments"><p>{say}</div></article></body>'
+    got = main_text(page).split("\n")
+    assert got == ["navier-stokes-equations", say, "related-work", say, "social-impact", say, "comments", say, say]
+    assert main_text(f"<body><form id=page><div><p>{say}</div></form></body>") == say
+
+
 def test_fingerprints_add_up_over_paragraphs(spark):
     a, b = "one two three four\nfive six", "seven eight nine\nten"
     rows = [("a", a), ("b", b), ("ab", f"{a}\n{b}"), ("ba", f"{b}\n{a}"), ("none", None), ("long", "x y z " * 50_000)]
