@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from retainly.llm.storage import written
 
 BUCKETS = 1 << 14
-TRAIN_ROWS = 20_000  # bound on the declared texts that trigram likelihoods are learned from
-MAX_LANGUAGES = 200  # declared codes beyond the most frequent ones are no languages of their own
+TEXTS_PER_LANGUAGE = 5000  # about as many declared texts of each language are learned from, or all there are
+SHARED = 0.05  # share of all languages' common trigrams in each one's, so that strange text tells nothing
 TRIGRAMS_WORTH = 0.05  # neighbouring trigrams overlap, so each counts as this much independent evidence
 PRIOR_WEIGHT = 20.0  # rows that a host's or suffix's prior is worth before it has any
 CHARS_AT_ONCE = 1 << 22
@@ -40,27 +40,47 @@ def trigram_counts(text: str) -> np.ndarray:
     return counts
 
 
-def fit_trigrams(df: DataFrame, languages: list[str], rows: int) -> np.ndarray:
-    """Log-probability of each trigram bucket per language, from at most
-    ``TRAIN_ROWS`` declared texts; ``df`` has ``text``, ``declared`` and its
-    number of ``rows``."""
-    part = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(1_000_000 * min(1.0, 0.8 * TRAIN_ROWS / max(rows, 1)))
-    chosen = df.where(part & F.col("declared").isin(languages)).limit(TRAIN_ROWS)
+def fit_trigrams(df: DataFrame, languages: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
+    """Log-probability of each trigram bucket per language, and which languages
+    have any text to learn from. ``languages`` has the number of rows that
+    declare each; whatever that is, about ``TEXTS_PER_LANGUAGE`` are drawn."""
+    parts = 1 << 30
+    large = {lang: int(parts * TEXTS_PER_LANGUAGE / n) for lang, n in languages.items() if n > TEXTS_PER_LANGUAGE}
+    share = F.lit(parts)
+    if large:
+        share = F.coalesce(F.element_at(F.create_map(*[F.lit(x) for pair in large.items() for x in pair]), F.col("declared")), share)
+    chosen = df.where(F.col("declared").isNotNull()).where(F.pmod(F.xxhash64(*df.columns), F.lit(parts)) < share)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = {}
+    def row(lang: str, counts: np.ndarray) -> pa.RecordBatch:
+        at = np.flatnonzero(counts).astype(np.int32)
+        return pa.RecordBatch.from_arrays([pa.array([lang]), pa.array([at.tobytes()]), pa.array([counts[at].tobytes()])], names=["lang", "at", "counts"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[str, np.ndarray] = {}
         for batch in batches:
             for text, lang in zip(batch.column("text").to_pylist(), batch.column("declared").to_pylist()):
-                counts = trigram_counts(text or "")
+                counts = trigram_counts(text)
                 sums[lang] = sums.get(lang, 0) + counts / max(1.0, counts.sum() ** 0.5)
-        if sums:
-            yield pa.RecordBatch.from_arrays([pa.array(list(sums)), pa.array([s.tobytes() for s in sums.values()], pa.binary())], names=["lang", "counts"])
+        yield from (row(*s) for s in sums.items())
 
-    table = np.full((len(languages), BUCKETS), 0.01)
-    # A row per task and language: at most TRAIN_ROWS of them.
-    for lang, counts in chosen.select("text", "declared").mapInArrow(run, "lang string, counts binary").toLocalIterator():
-        table[languages.index(lang)] += np.frombuffer(bytes(counts))
-    return np.log(table / table.sum(1, keepdims=True))
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[str, np.ndarray] = {}
+        for batch in batches:
+            for lang, at, counts in zip(*(c.to_pylist() for c in batch.columns)):
+                sums.setdefault(lang, np.zeros(BUCKETS))[np.frombuffer(at, np.int32)] += np.frombuffer(counts)
+        yield from (row(*s) for s in sums.items())
+
+    kind, numbers = "lang string, at binary, counts binary", {lang: i for i, lang in enumerate(languages)}
+    table = np.zeros((len(languages), BUCKETS), np.float32)
+    # One row per language.
+    for lang, at, counts in chosen.select("text", "declared").mapInArrow(count, kind).repartition("lang").mapInArrow(add, kind).collect():
+        table[numbers[lang], np.frombuffer(bytes(at), np.int32)] = np.frombuffer(bytes(counts))
+    sizes = table.sum(1, keepdims=True)
+    table /= np.maximum(sizes, 1e-9)
+    common = table.sum(0) + 1e-6
+    table *= 1 - SHARED
+    table += SHARED * common / common.sum()
+    return np.log(table, out=table), sizes[:, 0] > 0
 
 
 def identify(
@@ -72,67 +92,97 @@ def identify(
     any of them may be null, which is no evidence. Returns the columns ``keep``,
     then ``language``, ``confidence`` (its posterior probability),
     ``text_language`` (what the text alone says) and ``declared``. The languages
-    are those declared in ``df``; where there are none, or where neither text,
-    declaration, suffix nor host says anything, ``language`` is the most frequent
-    one, or null with confidence 0.
+    are all those declared in ``df``. Where neither text, declaration, suffix nor
+    host says anything, ``language`` is the most frequent one; where no row
+    declares any, it is null with confidence 0.
     """
     rows = df.select(*[F.col(c).alias(f"_keep{i}") for i, c in enumerate(keep)], F.coalesce(text, F.lit("")).alias("text"),
                      F.lower(F.regexp_extract(declared, r"^\s*([A-Za-z]+)", 1)).alias("declared"), suffix.alias("suffix"), host.alias("host"))
     rows = rows.withColumn("declared", F.nullif("declared", F.lit("")))
-    seen = rows.groupBy("declared").count().orderBy(F.desc("count"), "declared").limit(MAX_LANGUAGES).collect()
-    languages = sorted(r["declared"] for r in seen if r["declared"])
+    seen = {r["declared"]: r["count"] for r in rows.where("declared is not null").groupBy("declared").count().collect()}
+    languages = sorted(seen)
     if not languages:
         kept = [F.col(f"_keep{i}").alias(c) for i, c in enumerate(keep)]
         return rows.select(*kept, F.lit(None).cast("string").alias("language"), F.lit(0.0).alias("confidence"), F.lit(None).cast("string").alias("text_language"), "declared")
-    table = fit_trigrams(rows, languages, sum(r["count"] for r in seen)).T.copy()
+    size = len(languages)
+    table, learned = fit_trigrams(rows, {lang: seen[lang] for lang in languages})
+    table = table.T.copy()
 
     def likelihoods(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [TRIGRAMS_WORTH * (trigram_counts(t) @ table) for t in batch.column("text").to_pylist()]
+            evidence, best = np.zeros((len(batch), size), np.float32), []
+            for i, text in enumerate(batch.column("text").to_pylist()):
+                counts = trigram_counts(text)
+                at = np.flatnonzero(counts)
+                told = TRIGRAMS_WORTH * (counts[at] @ table[at])
+                heard = told[learned]
+                if not len(at) or not len(heard) or size > 1 and np.ptp(told) < 1e-3:
+                    best.append(None)
+                    continue
+                # A language without text to learn from is neither likely nor unlikely.
+                told[~learned] = heard.mean()
+                best.append(int(np.flatnonzero(learned)[heard.argmax()]))
+                evidence[i] = told - told.max()
             names = [n for n in batch.schema.names if n != "text"]
-            yield pa.RecordBatch.from_arrays([*[batch.column(n) for n in names], pa.array([f.tolist() for f in found], pa.list_(pa.float64()))], names=[*names, "evidence"])
+            lists = pa.ListArray.from_arrays(pa.array(np.arange(len(batch) + 1, dtype=np.int32) * size), pa.array(evidence.ravel()))
+            yield pa.RecordBatch.from_arrays([*[batch.column(n) for n in names], lists, pa.array(best, pa.int32())], names=[*names, "evidence", "best"])
 
-    scored = rows.mapInArrow(likelihoods, rows.drop("text").withColumn("evidence", F.array(F.lit(0.0))).schema)
-    best = F.when(F.array_max("evidence") > F.array_min("evidence"), F.array_position("evidence", F.array_max("evidence")).cast("int") - 1)
-    if len(languages) == 1:
-        best = F.lit(0)
-    scored = written(scored.withColumn("best", best), "language-evidence")
+    kind = rows.drop("text").withColumns({"evidence": F.array(F.lit(0.0).cast("float")), "best": F.lit(None).cast("int")}).schema
+    scored = written(rows.mapInArrow(likelihoods, kind), "language-evidence")
 
-    # How declarations and texts agree: a small table, languages by languages.
-    size = len(languages)
-    agree = np.full((size, size), 0.5) + 2 * np.eye(size)
-    for told, heard, n in scored.where(F.col("declared").isin(languages)).groupBy("declared", "best").count().collect():
-        if heard is not None:
-            agree[heard, languages.index(told)] += n
-    agree = np.log(agree / agree.sum(1, keepdims=True))
+    # How declarations and texts agree: only pairs that occur are held.
+    numbers = {lang: i for i, lang in enumerate(languages)}
+    agree: dict[str, list[tuple[int, int]]] = {}
+    heard_rows = np.full(size, 0.5 * size + 2)
+    for told, heard, n in scored.where("declared is not null and best is not null").groupBy("declared", "best").count().collect():
+        agree.setdefault(told, []).append((heard, n))
+        heard_rows[heard] += n
 
     votes = scored.where("best is not null").groupBy("suffix", "host", "best").count()
-    vector = lambda n: F.array(*[F.coalesce(F.sum(F.when(F.col("best") == i, F.col(n))), F.lit(0)).cast("double") for i in range(size)])
-    total = lambda v: F.aggregate(v, F.lit(0.0), lambda a, x: a + x)
-    smooth = lambda v, prior: F.transform(F.zip_with(v, prior, lambda a, p: a + PRIOR_WEIGHT * p), lambda x: x / (total(v) + PRIOR_WEIGHT))
-    world = votes.agg(vector("count")).first()[0]
-    world = [(w + 1) / (sum(world) + size) for w in world]
-    overall = F.array(*map(F.lit, world))
-    suffixes = votes.groupBy("suffix").agg(vector("count").alias("v")).select("suffix", smooth(F.col("v"), overall).alias("of_suffix"))
-    hosts = votes.groupBy("suffix", "host").agg(vector("count").alias("v"))
-    priors = hosts.join(suffixes, hosts.suffix.eqNullSafe(suffixes.suffix)).select(hosts.suffix, "host", smooth(F.col("v"), F.col("of_suffix")).alias("prior"))
+    lists = lambda of: [F.collect_list("best").alias(f"{of}_best"), F.collect_list("count").alias(f"{of}_count")]
+    suffixes = votes.groupBy("suffix", "best").agg(F.sum("count").alias("count")).groupBy("suffix").agg(*lists("suffix"))
+    hosts = votes.groupBy("suffix", "host").agg(*lists("host"))
+    priors = hosts.join(suffixes, hosts.suffix.eqNullSafe(suffixes.suffix)).drop(suffixes.suffix)
     priors = written(priors, "host-priors").withColumnsRenamed({"suffix": "_suffix", "host": "_host"})
-
-    told = F.create_map(*[x for i, lang in enumerate(languages) for x in (F.lit(lang), F.array(*[F.lit(float(agree[j, i])) for j in range(size)]))])
-    nothing = F.array(*[F.lit(0.0)] * size)
-    joined = scored.join(priors, scored.suffix.eqNullSafe(priors._suffix) & scored.host.eqNullSafe(priors._host), "left")
-    add = lambda a, b: F.zip_with(a, b, lambda x, y: x + y)
-    prior = F.transform(F.coalesce("prior", overall), lambda x: F.log(x))
-    joined = joined.withColumn("odds", add(add(F.col("evidence"), F.coalesce(F.element_at(told, F.coalesce("declared", F.lit(""))), nothing)), prior))
-    top = F.array_max("odds")
-    names = F.array(*map(F.lit, languages))
-    return joined.select(
-        *[F.col(f"_keep{i}").alias(c) for i, c in enumerate(keep)],
-        F.element_at(names, F.array_position("odds", top).cast("int")).alias("language"),
-        (1 / F.aggregate("odds", F.lit(0.0), lambda a, x: a + F.exp(x - top))).alias("confidence"),
-        F.get(names, F.col("best")).alias("text_language"),
-        "declared",
-    )
+    world = np.ones(size)
+    for heard, n in votes.groupBy("best").agg(F.sum("count")).collect():
+        world[heard] += n
+    world /= world.sum()
+
+    def smoothed(heard: list[int] | None, counts: list[int] | None, prior: np.ndarray) -> np.ndarray:
+        if not heard:
+            return prior
+        out = PRIOR_WEIGHT * prior
+        out[heard] += counts
+        return out / (sum(counts) + PRIOR_WEIGHT)
+
+    def declaring(told: str) -> np.ndarray:
+        """Log-probability that a row of each language declares ``told``."""
+        out = np.full(size, 0.5)
+        out[numbers[told]] += 2
+        for heard, n in agree.get(told, ()):
+            out[heard] += n
+        return np.log(out / heard_rows)
+
+    kept = [f"_keep{i}" for i in range(len(keep))]
+    names = [*kept, "language", "confidence", "text_language", "declared"]
+
+    def fuse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            odds = batch.column("evidence").flatten().to_numpy().reshape(-1, size).astype(float)
+            declared = batch.column("declared").to_pylist()
+            says = {told: declaring(told) for told in set(declared) if told is not None}
+            counted = (batch.column(c).to_pylist() for c in ("host_best", "host_count", "suffix_best", "suffix_count"))
+            for i, (told, host, host_n, suffix, suffix_n) in enumerate(zip(declared, *counted)):
+                odds[i] += np.log(smoothed(host, host_n, smoothed(suffix, suffix_n, world))) + says.get(told, 0)
+            sure = 1 / np.exp(odds - odds.max(1, keepdims=True)).sum(1) if len(odds) else np.zeros(0)
+            top = pa.array([languages[i] for i in odds.argmax(1)], pa.string())
+            heard = pa.array([None if i is None else languages[i] for i in batch.column("best").to_pylist()], pa.string())
+            yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in kept], top, pa.array(sure), heard, batch.column("declared")], names=names)
+
+    joined = scored.join(priors, scored.suffix.eqNullSafe(priors._suffix) & scored.host.eqNullSafe(priors._host), "left").drop("suffix", "host", "_suffix", "_host")
+    kind = joined.select(*kept, F.lit("").alias("language"), F.lit(0.0).alias("confidence"), F.lit(None).cast("string").alias("text_language"), "declared").schema
+    return joined.mapInArrow(fuse, kind).withColumnsRenamed(dict(zip(kept, keep)))
 
 
 def identify_pages(pages: DataFrame, keep: list[str]) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import math
 import os
+import random
 import re
 from collections import Counter
 
@@ -131,3 +132,16 @@ def test_language_follows_text_over_a_wrong_declaration(spark):
     got = {r.doc_id: r for r in identify(df, F.col("text"), F.col("lang"), F.lit(None).cast("string"), F.col("host"), ["doc_id"]).collect()}
     assert got[900].language == "de" and got[902].language == "de" and got[901].text_language is None
     assert all(got[i].language == ("en", "de")[i % 2] for i in range(200))
+
+
+def test_rare_languages_are_told_among_many_rows(spark):
+    # Made-up languages, each with words of its own and a single declared text.
+    draw = random.Random(3)
+    speak = lambda: " ".join(draw.choices(["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=5)) for _ in range(12)], k=120))
+    rare = [(i, speak(), f"q{chr(97 + i // 26)}{chr(97 + i % 26)}") for i in range(230)]
+    common = spark.range(1000, 61000).select("id", F.lit("the weather is nice and the house is on the hill").alias("text"), F.lit("en").alias("lang"))
+    df = common.union(spark.createDataFrame(rare + [(999, rare[7][1], None)], "id long, text string, lang string"))
+    nothing = F.lit(None).cast("string")
+    got = {r.id: r for r in identify(df, F.col("text"), F.col("lang"), nothing, nothing, ["id"]).where("id < 1010").collect()}
+    assert [got[i].language for i, _, _ in rare] == [lang for _, _, lang in rare]
+    assert got[999].text_language == rare[7][2] and got[1005].language == "en"
