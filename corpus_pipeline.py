@@ -35,10 +35,12 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents in which no language can be told: those without letters,
     and those where text, declared language and source leave the most probable
-    one under ``MIN_LANGUAGE_CONFIDENCE``."""
+    one under ``MIN_LANGUAGE_CONFIDENCE``. Where no document declares a language
+    there is none to choose from, and all texts with letters stay."""
     row = F.xxhash64("doc_id", "text")
-    told = identify(docs.withColumn("_row", row), F.col("text"), F.col("lang"), F.lit(None).cast("string"), F.col("source"), ["_row"])
-    known = F.col("text_language").isNotNull() & (F.col("confidence") >= MIN_LANGUAGE_CONFIDENCE)
+    letters = F.coalesce(F.regexp_like("text", F.lit(r"\p{L}")), F.lit(False))
+    told = identify(docs.withColumns({"_row": row, "_letters": letters}), F.col("text"), F.col("lang"), F.lit(None).cast("string"), F.col("source"), ["_row", "_letters"])
+    known = F.col("_letters") & (F.col("language").isNull() | (F.col("confidence") >= MIN_LANGUAGE_CONFIDENCE))
     rejected = written(told.where(~known).select("_row").distinct(), "unknown-language")
     return docs.join(rejected, row == F.col("_row"), "left_anti")
 

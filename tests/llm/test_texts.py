@@ -14,6 +14,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from corpus_pipeline import keep_known_languages
 from retainly.llm.bpe import decode_ids, encode_texts
 from retainly.llm.language import identify
 from retainly.llm.packing import pack_sequences
@@ -145,3 +146,9 @@ def test_rare_languages_are_told_among_many_rows(spark):
     got = {r.id: r for r in identify(df, F.col("text"), F.col("lang"), nothing, nothing, ["id"]).where("id < 1010").collect()}
     assert [got[i].language for i, _, _ in rare] == [lang for _, _, lang in rare]
     assert got[999].text_language == rare[7][2] and got[1005].language == "en"
+
+
+def test_documents_without_declared_languages_stay(spark):
+    rows = [(1, "the house is on the hill", None, "a"), (2, "12 + 34", None, "a"), (3, None, None, None), (4, "東京は夜の七時", "", "b")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    assert {r.doc_id for r in keep_known_languages(spark, docs, "").collect()} == {1, 4}
