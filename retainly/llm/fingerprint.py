@@ -11,7 +11,8 @@ A vector has two parts:
   multisets of paragraphs differ there but for a chance of about 2**-248;
 * 63 small counters sum the hash bits of the paragraph's word pairs. Their
   signs are random projections, so the cosine of two fingerprints estimates how
-  much of the texts' wording is shared.
+  much of the texts' wording is shared. Scripts without spaces, and whatever
+  else goes on for long without one, count by short runs of characters.
 
 Everything is an expression over columns: no Python runs on the data.
 """
@@ -34,6 +35,10 @@ RUN = 127  # hashes whose bits fit fields of eight bits, sign included
 LANES = EXACT_LANES + PACKED + 1  # the last one counts word pairs
 MASKS = [EXACT_MASK] * EXACT_LANES + [COUNTER_MASK] * PACKED + [EXACT_MASK]
 
+# A character with no space to wait for: of a script without them (Thai to
+# Burmese, Khmer, Japanese, Chinese), or far into a stretch without any. The next three complete its run.
+UNSPACED = r"(?:[\x{E00}-\x{109F}\x{1780}-\x{17FF}\x{3005}-\x{3007}\x{3040}-\x{30FF}\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}]|(?<=\S{32})\S)(?=(\S{0,3}))"
+
 
 def paragraph_lane(paragraphs: Column, lane: int) -> Column:
     """The sum of the paragraphs' hashes, seeded by the number of the lane."""
@@ -49,7 +54,7 @@ def with_fingerprint(df: DataFrame, text: str = "text", out: str = "lanes") -> D
     whose only paragraph is empty. Other columns are kept; an existing column
     named ``out`` is replaced.
     """
-    line = F.concat(F.lit("\n"), F.coalesce(text, F.lit("")))
+    line = F.concat(F.lit("\n"), F.regexp_replace(F.coalesce(text, F.lit("")), UNSPACED, "$0$1 "))
     # Each word that opens a paragraph carries the line break, so that pairs
     # never reach across paragraphs.
     words = F.split(F.replace(line, F.lit("\n"), F.lit(" \n")), " ")

@@ -88,6 +88,16 @@ def test_fingerprints_add_up_over_paragraphs(spark):
     assert all(got), got
 
 
+def test_texts_without_spaces_are_alike_after_an_edit(spark):
+    draw = random.Random(2)
+    for letters in ("".join(map(chr, range(0x4E00, 0x4F00))), "".join(map(chr, range(0x0E01, 0x0E2F))), "abcdefghijklmnopqrstuvwxyz"):
+        one, other = ("".join(draw.choices(letters, k=2000)) for _ in range(2))  # made-up text
+        rows = [("one", one), ("edited", one[:1500] + other[:500]), ("other", other)]
+        prints = with_fingerprint(spark.createDataFrame(rows, "k string, text string")).groupBy().pivot("k", [r[0] for r in rows]).agg(F.first("lanes"))
+        near, far = prints.select(*[likeness(signs(F.col("one")), signs(F.col(k))) for k in ("edited", "other")]).first()
+        assert near > 0.5 and far < 0.4, (near, far)
+
+
 def test_next_rows_wrap_around(spark):
     ids = [None, *range(0, 500, 7), 21]
     df = spark.createDataFrame([(i, str(i)) for i in ids], "doc_id long, text string").repartition(5)
