@@ -5,7 +5,8 @@ the one with the smallest hash is kept (winnowing), and an inverted index maps i
 to its places. Texts are winnowed the same way, so that any passage of four words
 they share with a template leads to a common entry. Entries on nearly the same
 diagonal make a candidate, and an alignment within a band around that diagonal
-tells how much of the template is there, and where.
+tells how much of the template is there, and where. Words that a template has in
+double brackets, such as name and version, must be there without a gap.
 
 The index is as large as the templates, a few thousand entries, and goes to all
 tasks; texts are read once and never shuffled.
@@ -29,6 +30,7 @@ RUN = 3
 WINDOW = 2
 BAND = 8  # at most; a quarter of a short template, so that its neighbouring copies stay apart
 MIN_COVERAGE = 0.8
+KEY = re.compile(r"\[\[(.*?)\]\]", re.S)
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 Match = tuple[str, float, int, int]  # template, share of its words, first and last word in the text
 
@@ -40,9 +42,10 @@ def default_templates() -> dict[str, str]:
 
 def word_hashes(words: pa.Array) -> np.ndarray:
     """A hash of the letters and digits of each word, in lower case; zero for a
-    word without any."""
+    word without any. Version 3.0 is the same as version 3."""
     coded = words.dictionary_encode()
-    plain = pc.replace_substring_regex(pc.utf8_lower(coded.dictionary), r"[^\pL\pN]+", "").to_pylist()
+    plain = pc.replace_substring_regex(pc.utf8_lower(coded.dictionary), r"^([^0-9]*[0-9]+)\.0([^0-9]*)$", r"\1\2")
+    plain = pc.replace_substring_regex(plain, r"[^\pL\pN]+", "").to_pylist()
     hashes = np.array([xxhash.xxh64_intdigest(w) | 1 if w else 0 for w in plain], np.uint64)
     return hashes[coded.indices.to_numpy()] if len(words) else hashes
 
@@ -92,7 +95,9 @@ class Scanner:
 
     def __init__(self, templates: dict[str, str]):
         self.names = sorted(templates)
-        self.words = [[h for h in word_hashes(pa.array(WORD.findall(templates[n]), pa.string())).tolist() if h] for n in self.names]
+        hashed = lambda text: [h for h in word_hashes(pa.array(WORD.findall(text), pa.string())).tolist() if h]
+        self.words = [hashed(templates[n]) for n in self.names]
+        self.keys = [[hashed(k) for k in KEY.findall(templates[n])] for n in self.names]
         places = defaultdict(list)
         for number, words in enumerate(self.words):
             for place, run in zip(*(x.tolist() for x in winnowed(np.array(words, np.uint64), np.zeros(len(words))))):
@@ -102,7 +107,7 @@ class Scanner:
 
     def matches(self, words: list[int], hits: list[tuple[int, int]], least: float) -> list[Match]:
         """Matches in one text from its index ``hits`` (place, run); of matches
-        that overlap, the one that covers most of its template is kept."""
+        that overlap, the one with the most words is kept."""
         diagonals = defaultdict(list)
         for place, run in hits:
             for number, at in self.places[run]:
@@ -117,9 +122,11 @@ class Scanner:
                 done = start
                 low = max(0, start - band)
                 matched, first, last = align(template, words[low : start + len(template) + band + 1], start - low, band)
-                if matched >= least * len(template):
+                passage = words[low + first : low + last + 1]
+                named = all(any(passage[i : i + len(k)] == k for i in range(len(passage))) for k in self.keys[number])
+                if named and matched >= least * len(template):
                     found.append((matched / len(template), matched, self.names[number], low + first, low + last))
-        found.sort(key=lambda m: (-m[0], -m[1], m[2], m[3]))
+        found.sort(key=lambda m: (-m[1], -m[0], m[2], m[3]))
         return self._apart(found)
 
     @staticmethod

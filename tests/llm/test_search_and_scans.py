@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from retainly.llm.extraction import main_text, with_main_text
 from retainly.llm.fingerprint import as_text, likeness, minus, plus, signs, with_fingerprint, with_next
-from retainly.llm.licenses import license_matches
+from retainly.llm.licenses import default_templates, license_matches
 from retainly.llm.search import top_products
 
 
@@ -38,6 +38,14 @@ def test_licenses_are_found_with_their_place(spark):
     assert got[0].passage == notice and texts[0][1][got[0].start : got[0].end] == notice and got[0].coverage == 1
 
 
+def test_other_licenses_are_not_taken_for_known_ones(spark):
+    three = default_templates()["bsd-3-clause.text"].replace("the copyright holder nor", "Example Works nor")
+    texts = ["Licensed under the BSD License", "Licensed under CC BY 3.0", "Licensed under the Apache License, Version 1.1", "licensed under the GNU Affero General Public License, version 3", "licensed under the GNU General Public License, version 3.0", three]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = sorted((r.doc_id, r.license) for r in license_matches(df).collect())
+    assert got == [(3, "agpl-3.0"), (4, "gpl-3.0"), (5, "bsd-3-clause.text")]
+
+
 PAGE = """<html><head><title>t</title><script>var a = "</p>";</script></head><body>
 <header>Site</header><nav><ul><li><a href=/>Home</a></ul></nav><div class="cookie-notice">We use cookies, sorry.</div>
 <article><h1>A &amp; B</h1><p><b>First</b> part,
