@@ -10,12 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retainly.llm.bpe import decode_ids, encode_texts
+from retainly.llm.byte_pairs import decode_by_ranks, encode_by_ranks
 from retainly.llm.extraction import with_main_text
 from retainly.llm.fingerprint import as_text, likeness, signs, with_fingerprint, with_next
 from retainly.llm.language import identify_pages
 from retainly.llm.licenses import license_matches
+from retainly.llm.negatives import hard_negatives
 from retainly.llm.packing import pack_sequences
 from retainly.llm.quality import fit_quality, with_quality
+from retainly.llm.ranked import best_documents
 from retainly.llm.scoring import score_texts
 from retainly.llm.search import top_products
 from retainly.llm.simhash import near_duplicates
@@ -123,3 +126,30 @@ def main_texts(spark: SparkSession, base_dir: str) -> DataFrame:
 def license_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every passage of a known licence in the documents, with its place."""
     return license_matches(read_corpus(spark, base_dir, "documents"))
+
+
+def rank_encoding_round_trip(spark: SparkSession, base_dir: str, ranks: str | None = None) -> DataFrame:
+    """Encodes every document by the ranks of a vocabulary and decodes the ids;
+    returns their number and digests of ids and decoded bytes."""
+    path = ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    docs = read_corpus(spark, base_dir, "documents").select("doc_id", "text")
+    return decode_by_ranks(encode_by_ranks(docs, path).drop("text"), path).select(
+        "doc_id",
+        F.expr("octet_length(ids) div 4").cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def benchmark_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 50 documents that score highest for each benchmark item, to see
+    whether its text or its subject is in the corpus."""
+    return best_documents(read_corpus(spark, base_dir, "documents"), read_corpus(spark, base_dir, "benchmark"))
+
+
+def embedding_negatives(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth embedding, to train an encoder on.
+    Every seventh row counts under the next label, which stands for the noise
+    in labels that mining has to cope with."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives(read_corpus(spark, base_dir, "embeddings"), F.col("vec_id") % 100 == 0, label)
