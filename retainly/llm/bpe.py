@@ -33,6 +33,7 @@ PATTERN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\
 # Below this character PATTERN splits exactly as the tokenizers library does.
 # Above it their Unicode versions may differ, and the library's splitter is asked.
 AGREED_BELOW = "԰"
+DISPUTED = regex.compile(f"[{AGREED_BELOW}-\U0010FFFF]")
 # A space inside or at the end of a longer run of white space. Every other
 # space starts a new word, whatever surrounds it.
 SPACE_IN_RUN = regex.compile(r"\s (?!\S)")
@@ -148,11 +149,16 @@ class RankEncoder:
 
     def __init__(self, vocab: dict[bytes, int]):
         self.text = {i: b for b, i in vocab.items()}
-        self.piece = tiktoken.Encoding("ranks", pat_str=PATTERN.pattern, mergeable_ranks=vocab, special_tokens={})._core_bpe.encode_single_piece
+        self.ranks = tiktoken.Encoding("ranks", pat_str=PATTERN.pattern, mergeable_ranks=vocab, special_tokens={})
+        self.piece = self.ranks._core_bpe.encode_single_piece
 
     def encode(self, words: Iterable[bytes]) -> dict[bytes, list[int]]:
         return {w: self.piece(w) for w in words}
 
+    def encode_text(self, text: str) -> bytes:
+        """Ids of a whole text that both libraries split alike."""
+        return array("I", self.ranks.encode_ordinary(text)).tobytes()
+
 
 class TextCodec:
     """Whole texts to token ids and back, as the tokenizers library does with
@@ -198,6 +204,12 @@ class TextCodec:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
+        if isinstance(self.trie, RankEncoder):
+            plain = lambda t: not DISPUTED.search(t) and not any(s in t for s in self.special)
+            return [self.trie.encode_text(t) if plain(t) else self._encode_words([t])[0] for t in texts]
+        return self._encode_words(texts)
+
+    def _encode_words(self, texts: list[str]) -> list[bytes]:
         if len(self.words) > REMEMBERED_WORDS:
             self.words.clear()
         gc.disable()  # many small objects, no cycles

@@ -53,6 +53,9 @@ def test_ids_are_those_of_the_tokenizers_library(spark):
         assert row.decoded == tool.decode(want, skip_special_tokens=False)
     assert len(out) == len(TEXTS)
     assert encode_texts(frame(spark, []), VOCABULARY).count() == 0
+    # Packing's encoder gives the same ids without the trie.
+    direct = {r.doc_id: r.ids for r in encode_texts(frame(spark), VOCABULARY, trie=False).collect()}
+    assert direct == {r.doc_id: r.ids for r in out}
 
 
 def test_packing_places_every_token_once_with_little_padding(spark):
