@@ -58,8 +58,8 @@ def fit_trigrams(df: DataFrame, languages: dict[str, int]) -> tuple[np.ndarray,
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
         for batch in batches:
-            for text, lang in zip(batch.column("text").to_pylist(), batch.column("declared").to_pylist()):
-                counts = trigram_counts(text)
+            for text, lang in zip(batch.column("text"), batch.column("declared").to_pylist()):
+                counts = trigram_counts(text.as_py())
                 sums[lang] = sums.get(lang, 0) + counts / max(1.0, counts.sum() ** 0.5)
         yield from (row(*s) for s in sums.items())
 
@@ -111,8 +111,8 @@ def identify(
     def likelihoods(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             evidence, best = np.zeros((len(batch), size), np.float32), []
-            for i, text in enumerate(batch.column("text").to_pylist()):
-                counts = trigram_counts(text)
+            for i, text in enumerate(batch.column("text")):  # one Python string at a time
+                counts = trigram_counts(text.as_py())
                 at = np.flatnonzero(counts)
                 told = TRIGRAMS_WORTH * (counts[at] @ table[at])
                 heard = told[learned]
@@ -126,6 +126,8 @@ def identify(
             names = [n for n in batch.schema.names if n != "text"]
             lists = pa.ListArray.from_arrays(pa.array(np.arange(len(batch) + 1, dtype=np.int32) * size), pa.array(evidence.ravel()))
             yield pa.RecordBatch.from_arrays([*[batch.column(n) for n in names], lists, pa.array(best, pa.int32())], names=[*names, "evidence", "best"])
+            del batch, lists, evidence
+            pa.default_memory_pool().release_unused()
 
     kind = rows.drop("text").withColumns({"evidence": F.array(F.lit(0.0).cast("float")), "best": F.lit(None).cast("int")}).schema
     scored = written(rows.mapInArrow(likelihoods, kind), "language-evidence")

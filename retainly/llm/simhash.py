@@ -30,6 +30,7 @@ from retainly.llm.storage import link_components, written
 
 BLOCKS = ((0, 21), (21, 42), (42, 64))
 SHINGLES_AT_ONCE = 1 << 18
+TEXTS_AT_ONCE = 500
 XXH_SEED = 42
 
 
@@ -87,8 +88,13 @@ def with_fingerprints(df: DataFrame, text: str = "text", out: str = "fingerprint
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            prints = pa.array(fingerprints(batch.column(text), size).view(np.int64))
+            texts = batch.column(text)
+            # Copies, as Arrow misreads the offsets of a lower-cased slice.
+            some = (texts.take(pa.array(range(a, min(a + TEXTS_AT_ONCE, len(texts))))) for a in range(0, len(texts), TEXTS_AT_ONCE))
+            prints = pa.array(np.concatenate([np.zeros(0, np.uint64), *(fingerprints(t, size) for t in some)]).view(np.int64))
             yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in rest], prints], names=[*rest, out])
+            del batch, texts, some
+            pa.default_memory_pool().release_unused()
 
     return kept.mapInArrow(run, kept.select(*rest, F.lit(0).cast("long").alias(out)).schema)
 
