@@ -39,6 +39,11 @@ PAYMENT_AGE_BUCKETS = [(0, 30, "0-30 days"), (31, 60, "31-60 days"), (61, 90, "6
 FUTURE_DATED = "future-dated"
 UNDATED = "undated"
 
+# Standard spellings of the subscriber export's labels.
+YES_NO_LABELS = ["Yes", "No"]
+GENDERS = ["Female", "Male"]
+INTERNET_SERVICES = ["DSL", "Fiber optic", "No"]
+
 YES_NO = {"Yes": 1, "No": 0}
 SENIOR_LABEL = {"1": "Yes", "0": "No", "Yes": "Yes", "No": "No"}
 
@@ -72,6 +77,23 @@ def map_exact(col: Column, mapping: dict, default: Column | None = None) -> Colu
     return out if default is None else out.otherwise(default)
 
 
+def folded(col: Column) -> Column:
+    """Text without surrounding white space and in lower case, to compare by."""
+    return F.lower(F.regexp_replace(col, r"^\s+|\s+$", ""))
+
+
+def standard_label(col: Column, labels: list[str], aliases: dict[str, str] | None = None) -> Column:
+    """The label that equals ``col`` but for case and surrounding white space,
+    in its standard spelling; anything else is NULL. ``aliases`` maps further
+    spellings to labels."""
+    return map_exact(folded(col), {label.lower(): label for label in labels} | (aliases or {}))
+
+
+def months_apart(later: Column, earlier: Column) -> Column:
+    """Difference of two dates in calendar months, whatever their days."""
+    return ((F.year(later) - F.year(earlier)) * 12 + F.month(later) - F.month(earlier)).cast("int")
+
+
 def yes_no_flag(col: Column) -> Column:
     """Exactly 'Yes' -> 1, 'No' -> 0, anything else NULL."""
     return map_exact(col, YES_NO).cast("int")

@@ -113,6 +113,17 @@ def salted_join(
     return joined.drop(SALT, *[f"_r_{k}" for k in keys + [SALT]])
 
 
+def left_join_present(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``left.join(right, keys, "left")`` in which rows with a NULL key go
+    around the join. They match nothing, but would all be sent to one task."""
+    missing = F.lit(False)
+    for k in keys:
+        missing = missing | F.col(k).isNull()
+    joined = left.where(~missing).join(right, list(keys), "left")
+    alone = left.where(missing).select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in right.schema if f.name not in keys])
+    return joined.unionByName(alone)
+
+
 def spread_by_key(df: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
     """Hash-spreads a small per-key relation over a fixed number of partitions
     before it is expanded (for example into one row per day), so the

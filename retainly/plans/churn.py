@@ -7,7 +7,7 @@ with no shuffle; each report is then a single partial/final aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retainly.functions import columns as C
@@ -211,3 +211,38 @@ def approx_charge_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
 def churn_rate_by_internet_service(spark: SparkSession, base_dir: str) -> DataFrame:
     """Subscribers, churned and churn rate per raw internet service value."""
     return stats.rate_by(clean(spark, base_dir), ["InternetService"])
+
+
+def subscriber_master(spark: SparkSession, base_dir: str, table_name: str = "subscriber_accounts") -> DataFrame:
+    """One record per account with a clean row, written as a table: the row with
+    the highest tenure, on ties the greatest values from left to right. Labels
+    get their standard spelling, so that variants of it change nothing."""
+    raw = tables.read_subscribers(spark, base_dir).where(C.is_plain_number(F.col("TotalCharges")))
+    yes_no = ("Partner", "Dependents", "PaperlessBilling", "Churn")
+    standard = {
+        "gender": C.standard_label(F.col("gender"), C.GENDERS),
+        "SeniorCitizen": C.standard_label(F.col("SeniorCitizen"), C.YES_NO_LABELS, {"1": "Yes", "0": "No"}),
+        "InternetService": C.standard_label(F.col("InternetService"), C.INTERNET_SERVICES),
+        "Contract": C.standard_label(F.col("Contract"), list(C.CONTRACT_KIND)),
+        "PaymentMethod": C.standard_label(F.col("PaymentMethod"), list(C.PAYMENT_KIND)),
+        "MonthlyCharges": C.nan_to_null(F.col("MonthlyCharges")),
+        "TotalCharges": C.to_number(F.col("TotalCharges")),
+        **{c: C.standard_label(F.col(c), C.YES_NO_LABELS) for c in yes_no},
+    }
+    values = [c for c in RAW_COLUMNS if c != "customerID"]
+    best = raw.withColumns(standard).groupBy("customerID").agg(F.max(F.struct(F.col("tenure").alias("_rank"), *values)).alias("_row"))
+    return tables.save_table(best.select("customerID", *[f"_row.{c}" for c in values]), table_name)
+
+
+def subscriber_survival_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of subscribers expected to stay beyond each month of tenure, per
+    contract (Kaplan-Meier): current subscribers count as at risk up to their
+    tenure. Rows are counted per contract and tenure before anything is
+    accumulated."""
+    rows = clean(spark, base_dir).where(F.col("tenure").isNotNull() & F.col("ChurnNumeric").isNotNull())
+    counts = rows.groupBy("Contract", "tenure").agg(F.count(F.lit(1)).alias("_rows"), F.sum("ChurnNumeric").alias("churned"))
+    months = Window.partitionBy("Contract").orderBy("tenure")
+    at_risk = F.sum("_rows").over(months.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    stay = counts.withColumn("at_risk", at_risk).withColumn("_stay", 1 - F.col("churned") / F.col("at_risk"))
+    survival = F.product("_stay").over(months.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return stay.select("Contract", "tenure", "at_risk", "churned", survival.alias("survival"))

@@ -1,4 +1,4 @@
-"""Declared schemas of the three raw tables.
+"""Declared schemas of the four raw tables.
 
 Money is exact ``decimal(14,2)``; loan times carry no zone
 (``timestamp_ntz``); the payment value date is a ``date``.
@@ -35,6 +35,19 @@ SUBSCRIBERS = StructType(
     ]
 )
 
+SNAPSHOTS = StructType(
+    [
+        StructField("snapshot_date", DateType()),
+        StructField("customerID", StringType()),
+        StructField("tenure", IntegerType()),
+        StructField("InternetService", StringType()),
+        StructField("Contract", StringType()),
+        StructField("PaymentMethod", StringType()),
+        StructField("MonthlyCharges", DoubleType()),
+        StructField("Churn", StringType()),
+    ]
+)
+
 INSTALMENTS = StructType(
     [
         StructField("loan_id", StringType()),
@@ -63,6 +76,7 @@ COLLECTIONS = StructType(
 
 SCHEMAS = {
     "subscribers": SUBSCRIBERS,
+    "subscriber_snapshots": SNAPSHOTS,
     "customer_instalments": INSTALMENTS,
     "customer_collections": COLLECTIONS,
 }

@@ -29,6 +29,10 @@ def read_subscribers(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "subscribers")
 
 
+def read_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "subscriber_snapshots")
+
+
 def read_instalments(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "customer_instalments")
 

@@ -11,7 +11,7 @@ import duckdb
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-LOAN_TABLES = ("subscribers", "customer_instalments", "customer_collections")
+RAW_TABLES = ("subscribers", "subscriber_snapshots", "customer_instalments", "customer_collections")
 PINNED_AS_OF = "2025-02-01"
 
 
@@ -54,10 +54,10 @@ def spark(scratch) -> SparkSession:
 
 
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with the three raw tables as views."""
+    """A DuckDB connection with the raw tables as views."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in LOAN_TABLES:
+    for name in RAW_TABLES:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{base_dir}/{name}.parquet')")
     return con
 

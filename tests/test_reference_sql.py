@@ -8,11 +8,11 @@ import inspect
 
 import pytest
 
-from retainly.plans import catalog, churn, ledger, loans, payments, reference_sql, reference_sql_names
+from retainly.plans import catalog, churn, ledger, loans, payments, reference_sql, reference_sql_names, settlement, snapshots
 
 from .conftest import PINNED_AS_OF, diff_with_sql, pin_as_of, table_dir
 
-MODULES = (churn, loans, ledger, payments, catalog)
+MODULES = (churn, snapshots, loans, ledger, payments, settlement, catalog)
 
 
 def job(name: str):
