@@ -45,6 +45,8 @@ GENDERS = ["Female", "Male"]
 INTERNET_SERVICES = ["DSL", "Fiber optic", "No"]
 
 YES_NO = {"Yes": 1, "No": 0}
+# For exports that write the senior flag as 0/1 as well.
+SENIOR_FLAG = {"Yes": 1, "No": 0, "1": 1, "0": 0}
 SENIOR_LABEL = {"1": "Yes", "0": "No", "Yes": "Yes", "No": "No"}
 
 

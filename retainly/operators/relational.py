@@ -8,13 +8,31 @@ aggregation first, and only window or join the aggregated, bounded result.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 
+def daily_totals(df: DataFrame, key: str, day: str, sums: dict[str, str], **extremes: tuple[Callable[[str], Column], str]) -> DataFrame:
+    """One row per ``key`` and ``day`` of ``df`` with running totals: each column
+    in ``sums`` adds up the column it names over the key's rows up to that day. A
+    NULL day comes after every date.
+
+    ``extremes`` adds columns that hold for the whole key, each as ``F.min`` or
+    ``F.max`` and the column it is of. ``df`` is partially aggregated per key and
+    day -- a hot key shrinks to one row per day before any shuffle -- and the
+    windows run over those rows, whose count per key is bounded by the calendar.
+    """
+    daily = df.groupBy(key, day).agg(*[F.sum(c).alias(out) for out, c in sums.items()], *[f(c).alias(name) for name, (f, c) in extremes.items()])
+    whole = Window.partitionBy(key)
+    upto = whole.orderBy(F.col(day).asc_nulls_last()).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    return daily.select(key, day, *[F.sum(out).over(upto).alias(out) for out in sums], *[f(name).over(whole).alias(name) for name, (f, _) in extremes.items()])
+
+
 def running_total_by_day(
     df: DataFrame,
     key: str,
@@ -22,26 +40,17 @@ def running_total_by_day(
     value: str,
     out: str = "total_paid",
     hot_from: DataFrame | None = None,
+    spread: Column | None = None,
 ) -> DataFrame:
     """Adds ``out`` = sum of ``value`` over rows of the same ``key`` whose
     ``day`` is on or before this row's, like a RANGE frame ordered by ``day``.
 
     Rows sharing a day share one total; rows with a NULL day sort after every
-    date and get the key's full total.
-
-    Plan: (1) partial-aggregate ``value`` per (key, day) -- a hot key shrinks to
-    one row per day before any shuffle; (2) run the cumulative sum over those
-    per-day rows, whose count per key is bounded by the calendar, not by the
-    data; (3) join the totals back on (key, day), null-safe, with heavy
-    (key, day) pairs salted (:func:`salted_join`; heavy pairs are counted
-    in ``hot_from`` when given).
+    date and get the key's full total. The totals of :func:`daily_totals` are
+    joined back with heavy (key, day) pairs salted (:func:`salted_join`, which
+    explains ``hot_from`` and ``spread``).
     """
-    daily = df.groupBy(key, day).agg(F.sum(value).alias("_day_sum"))
-    w = Window.partitionBy(key).orderBy(F.col(day).asc_nulls_last()).rangeBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    totals = daily.select(key, day, F.sum("_day_sum").over(w).alias(out))
-    return salted_join(df, totals, [key, day], "left", null_safe=True, hot_from=hot_from)
+    return salted_join(df, daily_totals(df, key, day, {out: value}), [key, day], "left", null_safe=True, hot_from=hot_from, spread=spread)
 
 
 SALT = "_salt"
@@ -55,13 +64,15 @@ def _key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*[F.col(k) for k in keys])
 
 
-def hot_key_hashes(df: DataFrame, keys: Sequence[str], partitions: int | None = None) -> list[int]:
-    """Hashes of the heavy-hitter keys of ``df``: those that hold more than
-    one partition's even share of the rows. There are fewer of them than
-    partitions, whatever the data, so all can be returned."""
+def hot_key_hashes(df: DataFrame, keys: Sequence[str], partitions: int | None = None) -> dict[int, int]:
+    """Hashes of the heavy-hitter keys of ``df``, those that hold more than one
+    partition's even share of the rows, with the number of shares each holds,
+    rounded up to a power of two. There are fewer of them than partitions,
+    whatever the data, and their shares add up to less than twice as many."""
     counts = df.groupBy(_key_hash(keys).alias("_h")).agg(F.count(F.lit(1)).alias("_n"))
     share = df.count() / _partitions(df, partitions)
-    return [r["_h"] for r in counts.where(F.col("_n") > share).select("_h").collect()]
+    heavy = counts.where(F.col("_n") > share).collect()
+    return {r["_h"]: 1 << (ceil(r["_n"] / share) - 1).bit_length() for r in heavy}
 
 
 def salted_join(
@@ -70,37 +81,48 @@ def salted_join(
     keys: Sequence[str],
     how: str = "inner",
     null_safe: bool = False,
-    hot: list[int] | None = None,
+    hot: dict[int, int] | None = None,
     partitions: int | None = None,
     hot_from: DataFrame | None = None,
+    spread: Column | None = None,
 ) -> DataFrame:
     """Equi-joins ``big`` with ``small`` on same-named ``keys`` so that no
     key of ``big``, however many rows it holds, lands in a single task.
 
-    Rows of heavy-hitter keys (:func:`hot_key_hashes`) get a salt in
-    ``[0, partitions)``, a hash of the whole row, so that a task that runs
-    again deals them out as before, and the ``small`` rows of those keys are repeated once
-    per salt; every other key keeps salt 0 and joins as usual. ``small`` must
-    hold few rows per key (a per-key aggregate, a loan's instalments). Works
-    for inner, left, left_semi and left_anti joins, with ``big`` on the left.
-    This matters where adaptive skew handling cannot act, e.g. when ``small``
-    is an aggregate whose partitioning the join reuses.
+    Rows of heavy-hitter keys (:func:`hot_key_hashes`) get one of as many salts
+    as the key has shares, and the ``small`` rows of those keys are repeated once
+    per salt; every other key keeps salt 0 and joins as usual. Rows with a NULL
+    key, which match nothing, are salted as well where the join keeps them.
+    ``small`` must hold few rows per key (a per-key aggregate, a loan's
+    instalments). Works for inner, left, left_semi and left_anti joins, with
+    ``big`` on the left. This matters where adaptive skew handling cannot act,
+    e.g. when ``small`` is an aggregate whose partitioning the join reuses.
+
+    Salts come from a hash of the row, so that a task that runs again deals its
+    rows out as before. Equal rows then stay together; where ``big`` is a table
+    scan, pass ``spread=scan_position()`` to deal these out too.
 
     Heavy keys are counted in ``hot_from`` (default ``big``); pass the raw
     table the rows come from, so the count is a pruned scan of the key
-    columns instead of a second run of the plan that built ``big``.
+    columns instead of a second run of the plan that built ``big``. ``hot={}``
+    says that there are none.
     """
     keys = list(keys)
     if hot is None:
         hot = hot_key_hashes(hot_from if hot_from is not None else big, keys, partitions)
-    if not hot and not null_safe:
+    keeps_nulls = not null_safe and how in ("left", "left_anti")
+    if not hot and not null_safe and not keeps_nulls:
         return big.join(small, keys, how)
-    n = _partitions(big, partitions)
-    is_hot = _key_hash(keys).isin(hot) if hot else F.lit(False)
-    big_s = big.withColumn(SALT, F.when(is_hot, F.pmod(F.xxhash64(*big.columns), F.lit(n)).cast("int")).otherwise(F.lit(0)))
-    small_s = small.withColumn(
-        SALT, F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(n - 1))).otherwise(F.array(F.lit(0))))
-    )
+    salts = F.lit(1)
+    for shares in sorted(set(hot.values() if hot else ())):
+        salts = F.when(_key_hash(keys).isin([h for h, n in hot.items() if n == shares]), F.lit(shares)).otherwise(salts)
+    own = salts
+    if keeps_nulls:
+        missing = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
+        own = F.when(missing, F.lit(_partitions(big, partitions))).otherwise(salts)
+    dealt = F.xxhash64(*big.columns) if spread is None else spread
+    big_s = big.withColumn(SALT, F.pmod(dealt, own.cast("long")).cast("int"))
+    small_s = small.withColumn(SALT, F.explode(F.sequence(F.lit(0), salts - 1)) if hot else F.lit(0))
     if not null_safe:
         return big_s.join(small_s, keys + [SALT], how).drop(SALT)
     renamed = small_s.select(
@@ -113,15 +135,9 @@ def salted_join(
     return joined.drop(SALT, *[f"_r_{k}" for k in keys + [SALT]])
 
 
-def left_join_present(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``left.join(right, keys, "left")`` in which rows with a NULL key go
-    around the join. They match nothing, but would all be sent to one task."""
-    missing = F.lit(False)
-    for k in keys:
-        missing = missing | F.col(k).isNull()
-    joined = left.where(~missing).join(right, list(keys), "left")
-    alone = left.where(missing).select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in right.schema if f.name not in keys])
-    return joined.unionByName(alone)
+def scan_position() -> Column:
+    """A number per row that is the same whenever a table scan's task runs again."""
+    return F.monotonically_increasing_id()
 
 
 def spread_by_key(df: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
@@ -133,13 +149,6 @@ def spread_by_key(df: DataFrame, key: str, partitions: int | None = None) -> Dat
     return df.repartition(n, key)
 
 
-def range_spread_by_key(df: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
-    """Like :func:`spread_by_key`, but range-partitions on ``key`` so that
-    sorting within partitions afterwards yields a total order."""
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(n, F.col(key).asc_nulls_first())
-
-
 def day_series(start: Column, end: Column) -> Column:
     """Every date from ``start`` through ``end`` inclusive, or NULL when the
     range is empty (``sequence`` would otherwise count backwards)."""

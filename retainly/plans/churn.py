@@ -20,12 +20,13 @@ RAW_COLUMNS = [f.name for f in SUBSCRIBERS.fields]
 
 # --- building blocks over DataFrames -------------------------------------
 
-def clean_subscribers(raw: DataFrame) -> DataFrame:
+def clean_subscribers(raw: DataFrame, senior_map: dict[str, int] = C.YES_NO) -> DataFrame:
     """Keeps rows whose TotalCharges parses, and derives the cleaned columns.
 
-    TotalCharges becomes a double; SeniorCitizen is recoded exactly
-    'Yes' -> 1 and 'No' -> 0 (anything else, including '0' and '1', becomes
-    NULL, as the original export did); MonthlyCharges NaN becomes NULL;
+    TotalCharges becomes a double; SeniorCitizen is recoded through
+    ``senior_map``, by default exactly 'Yes' -> 1 and 'No' -> 0 (anything else,
+    including '0' and '1', becomes NULL, as the original export did); pass
+    ``SENIOR_FLAG`` to keep 0/1 flags; MonthlyCharges NaN becomes NULL;
     ChurnNumeric and TenureGroup are appended. Other columns pass unchanged.
     """
     kept = raw.where(C.is_plain_number(F.col("TotalCharges")))
@@ -34,7 +35,7 @@ def clean_subscribers(raw: DataFrame) -> DataFrame:
         if name == "TotalCharges":
             out.append(C.to_number(F.col(name)).alias(name))
         elif name == "SeniorCitizen":
-            out.append(C.yes_no_flag(F.col(name)).alias(name))
+            out.append(C.map_exact(F.col(name), senior_map).cast("int").alias(name))
         elif name == "MonthlyCharges":
             out.append(C.nan_to_null(F.col(name)).alias(name))
         else:
@@ -63,10 +64,10 @@ def clean(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --- jobs ----------------------------------------------------------------
 
-def churn_clean(spark: SparkSession, base_dir: str, export_path: str | None = None) -> DataFrame:
+def churn_clean(spark: SparkSession, base_dir: str, export_path: str | None = None, senior_map: dict[str, int] = C.YES_NO) -> DataFrame:
     """The cleaned subscriber export, written as header-first CSV without an
     index, and returned as a DataFrame."""
-    result = clean(spark, base_dir)
+    result = clean_subscribers(tables.read_subscribers(spark, base_dir), senior_map)
     tables.csv_write(result, export_path or tables.work_dir(spark, "churn_clean"))
     return result
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from retainly.functions import columns as C
 from retainly.operators import relational as R
+from retainly.plans.loans import of_loan
 from retainly.sources import tables
 
 EVENT_COLUMNS = ["loan_id", "event_type", "created_at", "amount_change"]
@@ -98,37 +99,35 @@ def loan_events_with_balances(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def with_running_paid(coll: DataFrame, raw: DataFrame | None = None) -> DataFrame:
-    """Payments with ``total_paid``, the loan's cumulative amount through the
-    row's value date. ``raw`` is the payments table the rows derive from,
-    where heavy (loan, day) pairs are counted."""
-    return R.running_total_by_day(coll, "loan_id", "paid_at", "amount_paid", "total_paid", hot_from=raw)
+DAY_KEYS = ["loan_id", "paid_at"]
+TOTAL_PAID = {"total_paid": "amount_paid"}
 
 
-def running_paid(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per payment, the loan's cumulative amount paid through its value date."""
-    coll = tables.read_collections(spark, base_dir).select("loan_id", "paid_at", "amount_paid")
-    return with_running_paid(coll).select("loan_id", "paid_at", "amount_paid", C.money(F.col("total_paid")).alias("total_paid"))
+def running_paid(spark: SparkSession, base_dir: str, loan_id: str | None = None) -> DataFrame:
+    """Per payment, of all loans or of ``loan_id``, the loan's cumulative amount
+    paid through its value date."""
+    coll = of_loan(tables.read_collections(spark, base_dir), loan_id).select("loan_id", "paid_at", "amount_paid")
+    paid = R.running_total_by_day(coll, *DAY_KEYS, "amount_paid", spread=R.scan_position())
+    return paid.select("loan_id", "paid_at", "amount_paid", C.money(F.col("total_paid")).alias("total_paid"))
 
 
 def payment_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per payment: running total by value date and a label -- 'creation' for
     the loan's first recorded payment, 'completed' for its last when that
     left a zero balance, else 'payment'. A loan settled in one payment is
-    'creation'. The first and last recording times come from a per-loan
-    partial aggregation joined back to the rows.
+    'creation'. The first and last recording times come with the totals per
+    loan and day, which are joined back to the payments once.
     """
     coll = tables.read_collections(spark, base_dir).select(
         "loan_id", "paid_at", "amount_paid", "created_at", "balance_after"
     )
-    bounds = coll.groupBy("loan_id").agg(F.min("created_at").alias("_first"), F.max("created_at").alias("_last"))
+    totals = R.daily_totals(coll, *DAY_KEYS, TOTAL_PAID, _first=(F.min, "created_at"), _last=(F.max, "created_at"))
     label = (
         F.when(F.col("created_at") == F.col("_first"), F.lit("creation"))
         .when((F.col("created_at") == F.col("_last")) & (F.col("balance_after") == 0), F.lit("completed"))
         .otherwise(F.lit("payment"))
     )
-    labelled = R.salted_join(coll, bounds, ["loan_id"], "left", hot_from=coll.select("loan_id"))
-    return with_running_paid(labelled, coll).select(
+    return R.salted_join(coll, totals, DAY_KEYS, "left", null_safe=True, hot_from=coll.select(*DAY_KEYS), spread=R.scan_position()).select(
         "loan_id", "amount_paid", label.alias("event_type"), C.money(F.col("total_paid")).alias("total_paid")
     )
 
@@ -163,16 +162,15 @@ def payment_milestones(spark: SparkSession, base_dir: str) -> DataFrame:
         .when(day == F.col("_deleted"), F.lit("deleted"))
         .otherwise(F.lit("payment"))
     )
-    last_paid = coll.groupBy("loan_id").agg(F.max("paid_at").alias("_last_paid"))
-    per_loan = last_paid.join(instalment_milestones(inst), "loan_id", "full")
-    labelled = R.salted_join(rows, per_loan, ["loan_id"], "left", hot_from=rows).withColumn("event_type", label)
-    return with_running_paid(labelled, rows).select(
-        "loan_id", "amount_paid", "event_type", C.money(F.col("total_paid")).alias("total_paid")
+    # Milestones join the totals per loan and day, and the payments only once.
+    totals = R.daily_totals(rows, *DAY_KEYS, TOTAL_PAID, _last_paid=(F.max, "paid_at")).join(instalment_milestones(inst), "loan_id", "left")
+    return R.salted_join(rows, totals, DAY_KEYS, "left", null_safe=True, hot_from=rows.select(*DAY_KEYS), spread=R.scan_position()).select(
+        "loan_id", "amount_paid", label.alias("event_type"), C.money(F.col("total_paid")).alias("total_paid")
     )
 
 
 def _pair_instalments_with_payments(
-    inst: DataFrame, pay: DataFrame, keys: list[str], hot_from: DataFrame | None = None, hot: list[int] | None = None
+    inst: DataFrame, pay: DataFrame, keys: list[str], hot_from: DataFrame | None = None
 ) -> DataFrame:
     """Left join of instalment rows to payment rows on ``keys``, written as
     an inner join (payments on the left, heavy keys salted) plus the
@@ -181,14 +179,14 @@ def _pair_instalments_with_payments(
     are NULL."""
     inst_cols = [c for c in inst.columns if c not in keys]
     pay_cols = [c for c in pay.columns if c not in keys]
-    matched = R.salted_join(pay, inst, keys, "inner", hot=hot, hot_from=hot_from).select(
+    matched = R.salted_join(pay, inst, keys, "inner", hot_from=hot_from).select(
         *[F.col(k) for k in keys],
         *[F.col(c) for c in inst_cols],
         *[F.col(c) for c in pay_cols],
         F.lit(True).alias("_matched"),
     )
     pay_keys = pay.select(*keys).distinct()
-    unmatched = inst.join(pay_keys, keys, "left_anti").select(
+    unmatched = R.salted_join(inst, pay_keys, keys, "left_anti", hot={}).select(
         *[F.col(k) for k in keys],
         *[F.col(c) for c in inst_cols],
         *[F.lit(None).cast(pay.schema[c].dataType).alias(c) for c in pay_cols],
@@ -206,7 +204,9 @@ def loan_running_balance(spark: SparkSession, base_dir: str) -> DataFrame:
     instalment's amount, discount and three times. ``total_paid`` adds each
     group's single payment amount over the loan's groups up to its value
     date (so equal same-day payments count once); groups without a payment
-    get a NULL loan_id and NULL total, and skip the running total entirely.
+    get a NULL loan_id and NULL total, and skip the running total entirely. The
+    groups are paired once and written out, as both parts and the totals read
+    them.
     """
     inst, coll = _loans(spark, base_dir)
     pay = coll.groupBy("partner_id", "loan_id", "amount_paid", "paid_at").agg(F.count(F.lit(1)).alias("_k"))
@@ -224,6 +224,7 @@ def loan_running_balance(spark: SparkSession, base_dir: str) -> DataFrame:
         "created_at",
         "deleted_at",
     ).agg(F.sum(F.col("amount_paid") * F.col("_k")).alias("_paid"))
+    grouped = tables.materialize(grouped, "paired_payments")
     with_pay = R.running_total_by_day(
         grouped.where(F.col("pay_loan").isNotNull()),
         "pay_loan",
@@ -258,56 +259,62 @@ def loan_running_balance(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def loan_status_ledger(spark: SparkSession, base_dir: str, as_of: str | dt.date | None = None) -> DataFrame:
-    """Per instalment row and payment of its loan: running balance, flags,
-    lifespan and a lifecycle label.
-
-    Payments are accumulated per loan by value date *before* they meet the
-    instalments, and each instalment row is paired with every payment of its
-    loan_id (instalments without payments keep one row). For each pair:
-
-    * ``running_balance`` = the row's net due less the loan's total paid
-      through that payment's value date;
-    * ``active`` = the row is not deleted; ``has_balance`` = running balance
-      above 0;
-    * ``start_date`` = earlier of booking and entry; ``end_date`` = the
-      reporting date while active with a balance, else the later of the
-      deletion and the loan's last value date;
-    * ``event_type``: 'deleted' for a deleted row, 'creation' for the loan's
-      earliest booking, 'paid off' when the running balance is 0 on the
-      loan's last value date, else 'payment'.
+    """One row per instalment and one per payment of its loan: the balance it
+    left, flags, lifespan and a lifecycle label.
+
+    * ``entry_date`` is the day of booking, or a payment's value day;
+    * ``total_paid`` and ``running_balance`` (net due booked less payments) are
+      the loan's at the end of that day; undated payments come last;
+    * ``active``: no instalment of the loan is deleted; ``has_balance``: the
+      running balance is above 0;
+    * ``start_date`` is the earlier of first booking and first entry;
+      ``end_date`` the reporting date while active with a balance, else the later
+      of the last deletion and the last value day;
+    * ``event_type``: 'deleted' on loans that are not active, 'creation' for the
+      earliest booking, 'paid off' for payments that left a balance of 0 on the
+      last value day, else 'instalment' or 'payment'.
+
+    Payments of loans without instalments are left out. An instalment without a
+    loan id stands for itself. Dues, payments and dates are summed up per loan and
+    day, and these sums are joined back to the rows once.
     """
     inst, coll = _loans(spark, base_dir)
-    rows = coll.select("loan_id", "paid_at", "amount_paid")
-    hot_loans = R.hot_key_hashes(rows, ["loan_id"])
-    pay = with_running_paid(rows, rows)
-    last_paid = coll.groupBy("loan_id").agg(F.max("paid_at").alias("_loan_last_paid"))
-    first_created = inst.groupBy("loan_id").agg(F.min("created_at").alias("_loan_first_created"))
-    pay = R.salted_join(pay, last_paid, ["loan_id"], "left", hot=hot_loans)
-    pairs = _pair_instalments_with_payments(
-        inst.join(first_created, "loan_id", "left"), pay, ["loan_id"], hot=hot_loans
-    )
-    running = C.net_due() - F.coalesce(F.col("total_paid"), F.lit(0))
-    active = F.col("deleted_at").isNull()
-    has_balance = F.coalesce(running > 0, F.lit(False))
-    end = F.when(has_balance & active, C.as_of_date(as_of).cast("timestamp_ntz")).otherwise(
-        F.greatest(F.col("deleted_at"), F.col("_loan_last_paid").cast("timestamp_ntz"))
-    )
+    last_day = F.lit(dt.date(9999, 12, 31))  # where undated payments sort
+    booked = inst.select("loan_id", F.to_date("created_at").alias("_day"), "amount_to_pay", "discount", C.net_due().alias("_due"), "created_at", "entered_at", "deleted_at")
+    paid = coll.select("loan_id", F.coalesce(C.value_day(), last_day).alias("_day"), C.value_day().alias("_paid_on"), "amount_paid")
+    entries = booked.unionByName(paid, allowMissingColumns=True)
+    ends = {"_created": (F.min, "created_at"), "_entered": (F.min, "entered_at"), "_deleted": (F.max, "deleted_at"), "_last_paid": (F.max, "_paid_on")}
+    known = entries.where(F.col("loan_id").isNotNull())
+    change = F.coalesce("_due", F.lit(0)) - F.coalesce("amount_paid", F.lit(0))
+    days = R.daily_totals(known.withColumn("_change", change), "loan_id", "_day", {"_balance": "_change", "_total_paid": "amount_paid"}, **ends)
+    days = days.where(F.col("_created").isNotNull())
+    rows = R.salted_join(entries, days, ["loan_id", "_day"], "left", hot_from=entries.select("loan_id", "_day"), spread=R.scan_position())
+    is_instalment = F.col("created_at").isNotNull()
+    rows = rows.where(is_instalment | F.col("_created").isNotNull())
+
+    balance = C.money(F.coalesce("_balance", "_due"))
+    deleted = F.coalesce("_deleted", "deleted_at")
+    active, has_balance = deleted.isNull(), F.coalesce(balance > 0, F.lit(False))
+    end = F.when(has_balance & active, C.as_of_date(as_of).cast("timestamp_ntz")).otherwise(F.greatest(deleted, F.col("_last_paid").cast("timestamp_ntz")))
+    created = F.coalesce("_created", "created_at")
     label = (
-        F.when(F.col("deleted_at").isNotNull(), F.lit("deleted"))
-        .when(F.col("created_at") == F.col("_loan_first_created"), F.lit("creation"))
-        .when((running == 0) & (F.col("paid_at") == F.col("_loan_last_paid")), F.lit("paid off"))
-        .otherwise(F.lit("payment"))
+        F.when(~active, "deleted")
+        .when(F.col("created_at") == created, "creation")
+        .when(is_instalment, "instalment")
+        .when((balance == 0) & (F.col("_paid_on") == F.col("_last_paid")), "paid off")
+        .otherwise("payment")
     )
-    return pairs.select(
+    return rows.select(
         "loan_id",
+        F.when(F.col("_day") != last_day, F.col("_day")).alias("entry_date"),
         "amount_to_pay",
         "discount",
-        "paid_at",
-        C.money(F.col("total_paid")).alias("total_paid"),
-        C.money(running).alias("running_balance"),
+        "amount_paid",
+        C.money(F.coalesce("_total_paid", F.lit(0))).alias("total_paid"),
+        balance.alias("running_balance"),
         active.alias("active"),
         has_balance.alias("has_balance"),
-        F.least("created_at", "entered_at").alias("start_date"),
+        F.least(created, F.coalesce("_entered", "entered_at")).alias("start_date"),
         end.alias("end_date"),
         label.alias("event_type"),
     )

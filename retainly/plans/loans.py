@@ -126,15 +126,19 @@ def calendar_partitions(summary: DataFrame, as_of: str | dt.date | None = None)
 def daily_calendar(summary: DataFrame, as_of: str | dt.date | None = None, partitions: int | None = None) -> DataFrame:
     """Repeats each loan's summary for every date from its start through the
     reporting date while it is active and has an id; every other loan (and an
-    empty range) keeps one row with a NULL ``event_date``.
+    empty range) keeps one row whose ``event_date`` and ``loan_id`` are NULL.
 
-    The summary is range-partitioned and sorted on ``loan_id`` before the
-    expansion, so the loans x days growth runs in parallel and keeps the total
-    order by loan and day without a sort of the large output.
+    The summary is range-partitioned and sorted on the reported ``loan_id``
+    before the expansion, so the loans x days growth runs in parallel and keeps
+    the total order by loan and day without a sort of the large output. Rows
+    without an id are dealt to several partitions by a hash.
     """
     last = C.as_of_date(as_of)
     days = F.when(_expands(), R.day_series(F.to_date("start_date"), last))
-    spread = R.range_spread_by_key(summary, "loan_id", partitions).sortWithinPartitions(F.col("loan_id").asc_nulls_first())
+    shown = F.when(_expands() & (F.to_date("start_date") <= last), F.col("loan_id"))
+    n = partitions or int(summary.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = summary.withColumns({"_days": days, "_spread": F.xxhash64("loan_id"), "loan_id": shown})
+    spread = rows.repartitionByRange(n, F.col("loan_id").asc_nulls_first(), "_spread").sortWithinPartitions(F.col("loan_id").asc_nulls_first())
     return spread.select(
         "loan_id",
         "balance",
@@ -146,7 +150,7 @@ def daily_calendar(summary: DataFrame, as_of: str | dt.date | None = None, parti
         "is_active",
         "start_date",
         "end_date",
-        F.explode_outer(days).alias("event_date"),
+        F.explode_outer("_days").alias("event_date"),
     )
 
 
@@ -396,7 +400,8 @@ def loan_balance_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 def overpaid_loans(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Loans whose payments, under any partner, exceed their net due."""
+    """Loans whose payments, under any partner, exceed their net due. Without
+    payments, these are loans with a negative net due."""
     inst, coll = _loans(spark, base_dir)
     net = (
         inst.where(F.col("loan_id").isNotNull())
@@ -404,12 +409,13 @@ def overpaid_loans(spark: SparkSession, base_dir: str) -> DataFrame:
         .agg(F.sum(C.net_due()).alias("_net"))
         .where(F.col("_net").isNotNull())
     )
-    paid = coll.groupBy("loan_id").agg(F.sum("amount_paid").alias("_paid"))
-    balance = F.col("_net") - F.col("_paid")
-    return net.join(paid, "loan_id").where(balance < 0).select(
+    totals = coll.groupBy("loan_id").agg(F.sum("amount_paid").alias("_paid"))
+    paid = F.coalesce("_paid", F.lit(0))
+    balance = F.col("_net") - paid
+    return net.join(totals, "loan_id", "left").where(balance < 0).select(
         "loan_id",
         C.money(F.col("_net")).alias("net_due"),
-        C.money(F.col("_paid")).alias("paid"),
+        C.money(paid).alias("paid"),
         C.money(balance).alias("balance"),
     )
 
@@ -430,7 +436,7 @@ def partner_portfolio_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     pairs = inst.where(F.col("loan_id").isNotNull()).select("partner_id", "loan_id").distinct()
     collected = (
-        R.salted_join(coll, pairs, ["partner_id", "loan_id"], "left_semi", hot_from=coll.select("partner_id", "loan_id"))
+        R.salted_join(coll, pairs, ["partner_id", "loan_id"], "left_semi", hot_from=coll.select("partner_id", "loan_id"), spread=R.scan_position())
         .groupBy("partner_id")
         .agg(F.sum("amount_paid").alias("_collected"))
     )
@@ -475,15 +481,23 @@ def discounted_instalments(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --- balances per instalment row ------------------------------------------
 
-def paid_by_partner_loan(coll: DataFrame) -> DataFrame:
-    return coll.groupBy("partner_id", "loan_id").agg(F.sum("amount_paid").alias("_paid"))
+def with_partner_payments(inst: DataFrame, coll: DataFrame) -> DataFrame:
+    """``inst`` with ``_paid``, all payments under the same partner and loan.
+    Rows without a loan id are spread over the tasks instead of sharing one."""
+    paid = coll.groupBy("partner_id", "loan_id").agg(F.sum("amount_paid").alias("_paid"))
+    return R.salted_join(inst, paid, ["partner_id", "loan_id"], "left", hot={})
 
 
-def instalment_balance(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per instalment row: net due less every payment under the same partner
-    and loan (the whole total is subtracted from each of the loan's rows)."""
-    inst, coll = _loans(spark, base_dir)
-    j = inst.join(paid_by_partner_loan(coll), ["partner_id", "loan_id"], "left")
+def of_loan(df: DataFrame, loan_id: str | None) -> DataFrame:
+    """Rows of one loan, or all of them; the filter reaches the scan."""
+    return df if loan_id is None else df.where(F.col("loan_id") == loan_id)
+
+
+def instalment_balance(spark: SparkSession, base_dir: str, loan_id: str | None = None) -> DataFrame:
+    """Per instalment row, of all loans or of ``loan_id``: net due less every
+    payment under the same partner and loan (the whole total is subtracted from
+    each of the loan's rows)."""
+    j = with_partner_payments(*(of_loan(t, loan_id) for t in _loans(spark, base_dir)))
     return j.select(
         "partner_id",
         "loan_id",
@@ -495,23 +509,21 @@ def instalment_balance(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def loan_total_paid(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each instalment row with the total paid on its loan under its partner."""
-    inst, coll = _loans(spark, base_dir)
-    j = inst.join(paid_by_partner_loan(coll), ["partner_id", "loan_id"], "left")
+    j = with_partner_payments(*_loans(spark, base_dir))
     return j.select("loan_id", "amount_to_pay", "discount", C.money(F.coalesce("_paid", F.lit(0))).alias("total_paid"))
 
 
-def loan_balance_grouped(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Balance per distinct (partner, loan, amount, discount) after pairing
-    every instalment row with every matching payment.
+def loan_balance_grouped(spark: SparkSession, base_dir: str, loan_id: str | None = None) -> DataFrame:
+    """Balance per distinct (partner, loan, amount, discount), of all loans or of
+    ``loan_id``, after pairing every instalment row with every matching payment.
 
     Pairing ``g`` identical rows with the loan's payments and summing is
     ``g * P``; the rows are counted per group and multiplied instead of
     materialising the pairs.
     """
-    inst, coll = _loans(spark, base_dir)
+    inst, coll = (of_loan(t, loan_id) for t in _loans(spark, base_dir))
     keys = ["partner_id", "loan_id", "amount_to_pay", "discount"]
-    groups = inst.groupBy(*keys).agg(F.count(F.lit(1)).alias("_g"))
-    j = groups.join(paid_by_partner_loan(coll), ["partner_id", "loan_id"], "left")
+    j = with_partner_payments(inst.groupBy(*keys).agg(F.count(F.lit(1)).alias("_g")), coll)
     total = C.money(F.coalesce(F.col("_paid") * F.col("_g").cast("decimal(20,0)"), F.lit(0)))
     return j.select(*keys, total.alias("total_paid"), C.money(C.net_due() - total).alias("balance"))
 

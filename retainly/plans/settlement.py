@@ -54,7 +54,7 @@ def payment_curves(coll: DataFrame) -> DataFrame:
 
 def allocate_payments(inst: DataFrame, coll: DataFrame) -> DataFrame:
     """Settles every loan's payments against its instalments, oldest first."""
-    known = R.left_join_present(dues_in_order(inst.where(F.col("loan_id").isNotNull())), payment_curves(coll), ["loan_id"])
+    known = dues_in_order(inst.where(F.col("loan_id").isNotNull())).join(payment_curves(coll), "loan_id", "left")
     left = F.coalesce("_paid", F.lit(0)) - (F.col("_due") - F.col("net_due"))  # by earlier instalments
     covering = F.filter("_curve", lambda x: x["_total"] >= F.col("_due"))
     settled = F.array_min(F.transform(covering, lambda x: x["_day"]))
@@ -148,7 +148,7 @@ def repair_payments(coll: DataFrame, inst: DataFrame) -> DataFrame:
     candidates = F.coalesce("_exact", "_loose", F.lit(0))
     match = F.when(F.col("_own"), "as_posted").when(candidates == 1, "repaired").when(candidates > 1, "ambiguous").otherwise("unmatched")
     outcome = searched.select(*BOOK_KEYS, match.alias("match"), F.when(match == "repaired", F.coalesce("_exact_pair", "_loose_pair")).alias("_pair"))
-    rows = R.salted_join(coll, outcome, BOOK_KEYS, "left", null_safe=True, hot_from=coll.select(*BOOK_KEYS))
+    rows = R.salted_join(coll, outcome, BOOK_KEYS, "left", null_safe=True, hot_from=coll.select(*BOOK_KEYS), spread=R.scan_position())
     return rows.select(
         *[F.coalesce(F.col(f"_pair.{c}"), F.col(c)).alias(c) for c in BOOK_KEYS],
         *[c for c in coll.columns if c not in BOOK_KEYS],

@@ -1,30 +1,24 @@
-WITH pays AS (
-    SELECT loan_id, paid_at,
-           SUM(amount_paid) OVER (PARTITION BY loan_id ORDER BY paid_at ASC NULLS LAST
-                                  RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS total_paid,
-           MAX(paid_at) OVER (PARTITION BY loan_id) AS loan_last_paid
-    FROM customer_collections
-),
-inst AS (
-    SELECT *, CASE WHEN loan_id IS NOT NULL THEN MIN(created_at) OVER (PARTITION BY loan_id) END AS loan_first_created
+WITH entries AS (
+    SELECT loan_id, created_at::DATE AS entry_date, amount_to_pay, discount, NULL::DECIMAL(14,2) AS amount_paid, created_at, entered_at, deleted_at, NULL::DATE AS paid_on
     FROM customer_instalments
-),
-pairs AS (
-    SELECT i.loan_id, i.amount_to_pay, i.discount, i.created_at, i.entered_at, i.deleted_at, i.loan_first_created,
-           p.paid_at, p.total_paid, p.loan_last_paid,
-           i.amount_to_pay - i.discount - COALESCE(p.total_paid, 0) AS running
-    FROM inst i LEFT JOIN pays p ON p.loan_id = i.loan_id
+    UNION ALL
+    SELECT loan_id, coalesce(paid_at, created_at::DATE), NULL, NULL, amount_paid, NULL, NULL, NULL, coalesce(paid_at, created_at::DATE)
+    FROM customer_collections WHERE loan_id IN (SELECT loan_id FROM customer_instalments)
+), numbered AS (
+    -- an instalment without a loan id stands for itself
+    SELECT *, CASE WHEN loan_id IS NULL THEN row_number() OVER () ELSE 0 END AS n FROM entries
+), told AS (
+    SELECT *, coalesce(sum(amount_paid) OVER w, 0)::DECIMAL(38,2) AS total_paid,
+        (sum(coalesce(amount_to_pay - discount, 0) - coalesce(amount_paid, 0)) OVER w)::DECIMAL(38,2) AS balance,
+        min(created_at) OVER l AS first_created, min(entered_at) OVER l AS first_entered, max(deleted_at) OVER l AS last_deleted, max(paid_on) OVER l AS last_paid
+    FROM numbered
+    WINDOW w AS (PARTITION BY loan_id, n ORDER BY entry_date ASC NULLS LAST RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), l AS (PARTITION BY loan_id, n)
+), rows AS (
+    SELECT * REPLACE (CASE WHEN loan_id IS NULL THEN amount_to_pay - discount ELSE balance END AS balance) FROM told
 )
-SELECT loan_id, amount_to_pay, discount, paid_at,
-       CAST(total_paid AS DECIMAL(38,2)) AS total_paid,
-       CAST(running AS DECIMAL(38,2)) AS running_balance,
-       deleted_at IS NULL AS active,
-       COALESCE(running > 0, FALSE) AS has_balance,
-       LEAST(created_at, entered_at) AS start_date,
-       CASE WHEN COALESCE(running > 0, FALSE) AND deleted_at IS NULL THEN CAST(current_date AS TIMESTAMP)
-            ELSE GREATEST(deleted_at, CAST(loan_last_paid AS TIMESTAMP)) END AS end_date,
-       CASE WHEN deleted_at IS NOT NULL THEN 'deleted'
-            WHEN created_at = loan_first_created THEN 'creation'
-            WHEN running = 0 AND paid_at = loan_last_paid THEN 'paid off'
-            ELSE 'payment' END AS event_type
-FROM pairs
+SELECT loan_id, entry_date, amount_to_pay, discount, amount_paid, total_paid, balance AS running_balance,
+    last_deleted IS NULL AS active, coalesce(balance > 0, false) AS has_balance, least(first_created, first_entered) AS start_date,
+    CASE WHEN last_deleted IS NULL AND balance > 0 THEN current_date::TIMESTAMP ELSE greatest(last_deleted, last_paid::TIMESTAMP) END AS end_date,
+    CASE WHEN last_deleted IS NOT NULL THEN 'deleted' WHEN created_at = first_created THEN 'creation' WHEN created_at IS NOT NULL THEN 'instalment'
+        WHEN balance = 0 AND paid_on = last_paid THEN 'paid off' ELSE 'payment' END AS event_type
+FROM rows

@@ -62,9 +62,10 @@ def test_calendar_rows(spark, scratch):
     live = sorted(r["event_date"] for r in rows if r["loan_id"] == "live")
     assert live == [Day(2025, 1, 30), Day(2025, 1, 31), Day(2025, 2, 1)]
     for loan in ("gone", "future", None):
-        mine = [r for r in rows if r["loan_id"] == loan]
-        assert len(mine) == 1 and mine[0]["event_date"] is None
-    gone = [r for r in rows if r["loan_id"] == "gone"][0]
+        assert loan not in [r["loan_id"] for r in rows if r["loan_id"] is not None]
+    rest = [r for r in rows if r["event_date"] is None]
+    assert len(rest) == 3 and {r["loan_id"] for r in rest} == {None}
+    gone = [r for r in rest if r["deleted_at"] is not None][0]
     assert gone["end_date"] == T(2024, 7, 1) and gone["is_active"] is False
 
 
@@ -316,3 +317,65 @@ def test_loan_payment_gaps(spark, scratch):
     assert one["days_since_last_payment"] == 29
     pinned = by_loan(payments.loan_payment_gaps(spark, base, report_date="2024-07-01"))
     assert pinned["a"]["days_since_last_payment"] == 122
+
+
+def test_loans_without_payments_are_overpaid_when_they_owe_less_than_nothing(spark, scratch):
+    base = write_tables(
+        spark,
+        scratch,
+        instalments=[inst("credit", "5.00", discount=D("8.00")), inst("even", "5.00"), inst("over", "5.00"), inst("unknown", "5.00", discount=None)],
+        collections=[pay("even", "5.00"), pay("over", "4.00"), pay("over", "2.00", partner=P2), pay("unknown", "9.00")],
+    )
+    got = {tuple(r) for r in loans.overpaid_loans(spark, base).collect()}
+    assert got == {("credit", D("-3.00"), D("0.00"), D("-3.00")), ("over", D("5.00"), D("6.00"), D("-1.00"))}
+
+
+def test_balances_of_a_single_loan(spark, scratch):
+    base = write_tables(
+        spark,
+        scratch,
+        instalments=[inst("a", "10.00"), inst("a", "10.00"), inst("b", "7.00"), inst(None, "3.00")],
+        collections=[pay("a", "4.00", paid_at=Day(2024, 3, 1)), pay("a", "1.00", paid_at=Day(2024, 3, 2)), pay("b", "2.00")],
+    )
+    for job, alone in ((loans.instalment_balance, [D("5.00")] * 2), (loans.loan_balance_grouped, [D("0.00")])):
+        everything = job(spark, base)
+        assert [r.balance for r in job(spark, base, loan_id="a").collect()] == alone
+        assert everything.where("loan_id = 'a'").exceptAll(job(spark, base, loan_id="a")).isEmpty()
+        assert [r.balance for r in everything.where("loan_id is null").collect()] == [D("3.00")]
+    assert sorted(r.total_paid for r in ledger.running_paid(spark, base, loan_id="a").collect()) == [D("4.00"), D("5.00")]
+
+
+def test_payments_counted_once_can_close_a_loan_or_keep_it_open(spark, scratch):
+    # Owing 10 + 10 and paying 10: counted per row nothing is left, counted once 10 is.
+    base = write_tables(
+        spark,
+        scratch,
+        instalments=[inst("a", "10.00", created=T(2025, 1, 29)), inst("a", "10.00", created=T(2025, 1, 30))],
+        collections=[pay("a", "10.00", paid_at=Day(2025, 1, 30))],
+    )
+    rollup = lambda once: loans.loan_rollup(spark, base, count_payments_once=once).first()
+    assert (rollup(False).balance, rollup(False).active, rollup(True).balance, rollup(True).active) == (D("0.00"), False, D("10.00"), True)
+    days = lambda once: loans.loan_activity_days(spark, base, as_of=AS_OF, count_payments_once=once).count()
+    assert (days(False), days(True)) == (2, 4)  # until the last payment, or until the reporting date
+    calendar = lambda once: loans.loan_daily_calendar(spark, base, as_of=AS_OF, table_name=f"calendar_{once}", count_payments_once=once)
+    for once, balance in ((False, D("0.00")), (True, D("10.00"))):
+        assert [(r.balance, r.has_bal) for r in calendar(once).collect()] == [(balance, once)] * 4
+
+
+def test_ledger_has_a_row_per_instalment_and_payment(spark, scratch):
+    base = write_tables(
+        spark,
+        scratch,
+        instalments=[inst("a", "10.00", created=T(2024, 1, 1, 5)), inst("a", "5.00", created=T(2024, 3, 1)), inst("d", "5.00", deleted=T(2024, 6, 1)), inst(None, "3.00"), inst(None, "4.00")],
+        collections=[pay("a", "10.00", paid_at=Day(2024, 2, 1)), pay("a", "2.00", paid_at=Day(2024, 4, 1)), pay("a", "3.00", paid_at=Day(2024, 4, 1)), pay("d", "1.00"), pay("x", "1.00")],
+    )
+    rows = ledger.loan_status_ledger(spark, base, as_of=AS_OF).collect()
+    got = sorted((r.loan_id or "", r.entry_date or Day(9999, 1, 1), r.running_balance, r.event_type) for r in rows)
+    assert got == [
+        ("", Day(2024, 1, 10), D("3.00"), "creation"), ("", Day(2024, 1, 10), D("4.00"), "creation"),
+        ("a", Day(2024, 1, 1), D("10.00"), "creation"), ("a", Day(2024, 2, 1), D("0.00"), "payment"), ("a", Day(2024, 3, 1), D("5.00"), "instalment"),
+        ("a", Day(2024, 4, 1), D("0.00"), "paid off"), ("a", Day(2024, 4, 1), D("0.00"), "paid off"),
+        ("d", Day(2024, 1, 10), D("5.00"), "deleted"), ("d", Day(9999, 1, 1), D("4.00"), "deleted"),
+    ]
+    ends = {(r.loan_id, r.has_balance): r.end_date for r in rows}
+    assert ends["a", True] == T(2025, 2, 1) and ends["a", False] == T(2024, 4, 1) and ends["d", True] == T(2024, 6, 1)

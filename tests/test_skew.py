@@ -13,7 +13,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
-from retainly.plans import ledger, loans, payments
+from retainly.plans import ledger, loans, payments, settlement
 from retainly.sources import tables
 from retainly.sources.schemas import COLLECTIONS, INSTALMENTS
 
@@ -61,6 +61,7 @@ def skewed_dir(spark, scratch):
     )
     # Subscribers are not part of the skewed set, but the SQL views expect them.
     tables.read_subscribers(spark, odd).write.parquet(f"{base}/subscribers.parquet")
+    tables.read_snapshots(spark, odd).write.parquet(f"{base}/subscriber_snapshots.parquet")
     return base
 
 
@@ -108,6 +109,9 @@ JOBS = {
     "duplicate_collections": payments.duplicate_collections,
     "unallocated_payment_aging": payments.unallocated_payment_aging,
     "loan_payment_gaps": payments.loan_payment_gaps,
+    "instalment_payment_allocation": settlement.instalment_payment_allocation,
+    "misposted_payment_repair": settlement.misposted_payment_repair,
+    "lender_month_end_close": settlement.lender_month_end_close,
 }
 
 
@@ -158,7 +162,18 @@ def test_salted_results_match_plain_joins(spark, skewed_dir, at_scale_settings,
 def test_every_heavy_key_is_found(spark):
     # 300 keys that each hold more than a 400th of the rows.
     rows = spark.range(30_000).selectExpr("cast(id % 300 as string) as loan_id")
-    assert len(relational.hot_key_hashes(rows, ["loan_id"], partitions=400)) == 300
+    assert list(relational.hot_key_hashes(rows, ["loan_id"], partitions=400).values()) == [2] * 300
+
+
+def test_equal_rows_and_missing_keys_are_spread(spark, scratch, at_scale_settings):
+    # Made-up rows: half of them equal, and nearly half without a key.
+    spark.range(20_000).selectExpr("if(id < 10000, 'hot', if(id < 19000, null, cast(id as string))) as k").write.parquet(f"{scratch}/equal")
+    big = spark.read.parquet(f"{scratch}/equal")
+    small = big.where("k is not null").distinct().selectExpr("k", "length(k) as n")
+    joined = relational.salted_join(big, small, ["k"], "left", spread=relational.scan_position())
+    assert joined.count() == 20_000 and joined.where("n is null").count() == 9_000
+    sizes = [r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < 5_000
 
 
 @pytest.mark.parametrize("name", sorted(set(JOBS) & set(reference_sql_names())))
