@@ -53,6 +53,22 @@ def running_total_by_day(
     return salted_join(df, daily_totals(df, key, day, {out: value}), [key, day], "left", null_safe=True, hot_from=hot_from, spread=spread)
 
 
+def in_order(df: DataFrame, key: str, day: str, value: str, order: Sequence[Column], place: str = "_place", total: str = "_total") -> DataFrame:
+    """Numbers the rows of each ``key`` by ``day`` and then ``order`` (``place``,
+    from 1) and adds up ``value`` in that order (``total``).
+
+    Both are accumulated per day and then within a day, so a key with very many
+    rows is spread over its days. No ``key`` or ``day`` may be NULL.
+    """
+    days = df.groupBy(key, day).agg(F.count(F.lit(1)).alias("_rows"), F.sum(value).alias("_sum"))
+    before = Window.partitionBy(key).orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select(key, day, *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"{c}_before") for c in ("_rows", "_sum")])
+    within = Window.partitionBy(key, day).orderBy(*order)
+    upto = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = df.withColumns({place: F.row_number().over(within), total: F.sum(value).over(upto)}).join(days, [key, day])
+    return rows.withColumns({place: F.col(place) + F.col("_rows_before"), total: F.col(total) + F.col("_sum_before")}).drop("_rows_before", "_sum_before")
+
+
 SALT = "_salt"
 
 

@@ -8,6 +8,8 @@ they are checked here as one table-wide pass before rows are written.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -112,3 +114,45 @@ def loan_column_types(spark: SparkSession, base_dir: str) -> DataFrame:
         for i, f in enumerate(schema.fields, start=1):
             rows.append((name, f.name, i, f.dataType.simpleString()))
     return spark.createDataFrame(rows, "table_name string, column_name string, ordinal int, data_type string")
+
+
+def table_digest(df: DataFrame) -> tuple:
+    """Number of rows and two sums of row hashes: equal for tables with the same
+    rows, repeated ones as often, in any order. One scan without a shuffle."""
+    missing = F.concat(*[F.col(c).isNull().cast("string") for c in df.columns])  # hashes skip NULLs
+    sums = [F.sum(F.xxhash64(F.lit(seed), missing, *df.columns).cast("decimal(38,0)")) for seed in (1, 2)]
+    return tuple(df.agg(F.count(F.lit(1)), *sums).first())
+
+
+def payments_table_release(
+    spark: SparkSession, base_dir: str, live: str = "customer_collections", staging: str = "staging_customer_collections"
+) -> DataFrame:
+    """Puts a new delivery of all payments live in place of the earlier table.
+
+    The delivery is loaded into a typed staging table and compared with what was
+    delivered. Only an exact copy goes live, by renaming; the earlier table is
+    kept as ``<live>_until_<time>``, to go back to. On any failure the earlier
+    table stays live and the staging table is dropped. Returns rows, loans and
+    amount per lender, read from the live table.
+    """
+    delivery = tables.read_collections(spark, base_dir)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {staging} ({COLLECTIONS_DDL}) USING parquet")
+    aside = None
+    try:
+        delivery.write.insertInto(staging, overwrite=True)
+        staged, delivered = table_digest(spark.table(staging)), table_digest(delivery)
+        if staged != delivered:
+            raise ValueError(f"{staging} differs from the delivery: {staged[0]} rows of {delivered[0]}, or changed values")
+        if spark.catalog.tableExists(live):
+            name = f"{live}_until_{dt.datetime.now(dt.timezone.utc):%Y%m%d_%H%M%S_%f}"
+            tables.rename_table(spark, live, name)
+            aside = name
+        released = tables.rename_table(spark, staging, live)
+    except Exception:
+        if aside and not spark.catalog.tableExists(live):
+            tables.rename_table(spark, aside, live)
+        spark.sql(f"DROP TABLE IF EXISTS {staging}")
+        raise
+    return released.groupBy("partner_id").agg(
+        F.count(F.lit(1)).alias("payments"), F.count_distinct("loan_id").alias("loans"), C.money(F.sum("amount_paid")).alias("amount_paid")
+    )

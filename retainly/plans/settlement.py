@@ -1,13 +1,17 @@
-"""Settling payments against instalments, repairing misposted payments and
-closing the books of each lender."""
+"""Settling payments against instalments, loan statements and arrears, repairing
+misposted payments and closing the books of each lender."""
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retainly.functions import columns as C
 from retainly.operators import relational as R
+from retainly.plans.loans import of_loan
 from retainly.sources import tables
 
 BOOK_KEYS = ["partner_id", "loan_id"]
@@ -26,19 +30,11 @@ def due() -> Column:
 
 def dues_in_order(inst: DataFrame) -> DataFrame:
     """Instalments of known loans with ``net_due`` and ``_due``, what the loan owes
-    up to and including the row in order of booking.
-
-    Dues are accumulated per day and then within a day, so a loan with very many
-    instalments is spread over its days.
-    """
+    up to and including the row in order of booking."""
     rows = inst.select("*", F.greatest(due(), F.lit(0)).cast("decimal(38,2)").alias("net_due"), F.to_date("created_at").alias("_day"))
-    days = rows.groupBy("loan_id", "_day").agg(F.sum("net_due").alias("_day_due"))
-    before = Window.partitionBy("loan_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    days = days.select("loan_id", "_day", F.coalesce(F.sum("_day_due").over(before), F.lit(0)).alias("_before"))
     ties = [c for c in inst.columns if c not in ("loan_id", "created_at")]
-    order = Window.partitionBy("loan_id", "_day").orderBy("created_at", *[F.col(c).asc_nulls_last() for c in ties])
-    within = F.sum("net_due").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return rows.withColumn("_within", within).join(days, ["loan_id", "_day"]).withColumn("_due", C.money(F.col("_before") + F.col("_within")))
+    order = [F.col("created_at"), *[F.col(c).asc_nulls_last() for c in ties]]
+    return R.in_order(rows, "loan_id", "_day", "net_due", order, total="_due").withColumn("_due", C.money(F.col("_due")))
 
 
 def payment_curves(coll: DataFrame) -> DataFrame:
@@ -78,6 +74,88 @@ def instalment_payment_allocation(spark: SparkSession, base_dir: str) -> DataFra
     return allocate_payments(*_loans(spark, base_dir))
 
 
+# --- statements ------------------------------------------------------------
+
+def loan_statements(
+    spark: SparkSession, base_dir: str, first_day: str | dt.date | None = None, last_day: str | dt.date | None = None, loan_id: str | None = None
+) -> DataFrame:
+    """Statements of all loans or of ``loan_id`` for a period, by default the last
+    full month: line 0 has the opening balance, further lines the instalments and
+    payments of the period with the balance after each.
+
+    Payments count under any partner, and undated ones not at all. The opening
+    balance is one more entry ahead of the others, so balances come from a single
+    running total.
+    """
+    first = F.trunc(F.add_months(F.current_date(), -1), "month") if first_day is None else C.as_of_date(first_day)
+    last = F.last_day(F.add_months(F.current_date(), -1)) if last_day is None else C.as_of_date(last_day)
+    inst, coll = (of_loan(t, loan_id) for t in _loans(spark, base_dir))
+    loans = inst.where(F.col("loan_id").isNotNull())
+    owed = loans.select("loan_id", F.to_date("created_at").alias("_day"), F.lit("instalment").alias("entry"), C.money(due()).alias("amount"))
+    known = R.salted_join(coll, loans.select("loan_id").distinct(), ["loan_id"], "left_semi", hot_from=coll.select("loan_id"), spread=R.scan_position())
+    paid = known.select("loan_id", C.value_day().alias("_day"), F.lit("payment").alias("entry"), C.money(-F.col("amount_paid")).alias("amount"))
+    entries = owed.unionByName(paid).where(F.col("_day") <= last)
+    before = F.coalesce(F.sum(F.when(F.col("_day") < first, F.col("amount"))), F.lit(0))
+    opening = entries.groupBy("loan_id").agg(C.money(before).alias("amount")).withColumns({"_day": F.date_sub(first, 1), "entry": F.lit("opening")})
+    lines = entries.where(F.col("_day") >= first).unionByName(opening)
+    told = R.in_order(lines, "loan_id", "_day", "amount", [F.col("entry"), F.col("amount")])
+    is_opening = F.col("entry") == "opening"
+    return told.select(
+        "loan_id",
+        (F.col("_place") - 1).cast("int").alias("line"),
+        F.greatest("_day", first).alias("entry_date"),
+        "entry",
+        F.when(is_opening, F.lit(0)).otherwise(F.col("amount")).cast("decimal(38,2)").alias("amount"),
+        C.money(F.col("_total")).alias("balance"),
+    )
+
+
+# --- arrears ---------------------------------------------------------------
+
+def loan_arrears_roll_rates(spark: SparkSession, base_dir: str, as_of: str | dt.date | None = None) -> DataFrame:
+    """Per lender and month end, how many loans moved from one arrears status to
+    another since the month end before.
+
+    A loan under one lender is 'new' before its first instalment, then 'deleted'
+    once a row is, 'repaid' with a balance below 1, else in a band of days since
+    its last payment or, without one, since its first booking. Instalments and
+    payments are summed per loan and month; only then is a loan repeated for the
+    month ends it lives through.
+    """
+    day = C.as_of_date(as_of)
+    inst, coll = _loans(spark, base_dir)
+    inst = inst.where(F.col("loan_id").isNotNull())
+    own = R.salted_join(coll, inst.select(*BOOK_KEYS).distinct(), BOOK_KEYS, "left_semi", hot_from=coll.select(*BOOK_KEYS), spread=R.scan_position())
+    events = [
+        inst.select(*BOOK_KEYS, F.to_date("created_at").alias("_day"), C.money(due()).alias("_change"), F.to_date("created_at").alias("_created")),
+        inst.select(*BOOK_KEYS, F.greatest(F.to_date("created_at"), F.to_date("deleted_at")).alias("_day"), F.to_date("deleted_at").alias("_deleted")).where("_deleted is not null"),
+        own.select(*BOOK_KEYS, C.value_day().alias("_day"), C.money(-F.col("amount_paid")).alias("_change"), C.value_day().alias("_paid")),
+    ]
+    dated = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), events).withColumn("month_end", F.last_day("_day"))
+    ends = {"_created": F.min, "_deleted": F.min, "_paid": F.max}
+    monthly = dated.where(F.col("month_end") <= day).groupBy(*BOOK_KEYS, "month_end").agg(F.sum("_change").alias("_change"), *[f(c).alias(c) for c, f in ends.items()])
+    account = Window.partitionBy(*BOOK_KEYS).orderBy("month_end")  # a row per month
+    upto = account.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    states = monthly.select(
+        *BOOK_KEYS,
+        "month_end",
+        F.coalesce(F.add_months(F.lead(F.trunc("month_end", "month")).over(account), -1), F.trunc(F.date_add(day, 1), "month") - F.expr("interval 1 month")).cast("date").alias("_until"),
+        C.money(F.coalesce(F.sum("_change").over(upto), F.lit(0))).alias("balance"),
+        *[f(c).over(upto).alias(c) for c, f in ends.items()],
+    )
+    months = F.expr("sequence(trunc(month_end, 'month'), _until, interval 1 month)")
+    lived = states.where(F.col("_created").isNotNull()).withColumn("_month", F.explode(months)).withColumn("month_end", F.last_day("_month"))
+    idle = F.datediff("month_end", F.coalesce("_paid", "_created"))
+    status = F.when(F.col("_deleted").isNotNull(), "deleted").when(F.col("balance") < 1, "repaid")
+    for most, band in ((30, "0-30"), (60, "31-60"), (90, "61-90")):
+        status = status.when(idle <= most, band)
+    told = lived.withColumn("status", status.otherwise("91+"))
+    told = told.withColumn("previous_status", F.coalesce(F.lag("status").over(account), F.lit("new")))
+    moves = ["partner_id", "month_end", "previous_status"]
+    counts = told.groupBy(*moves, "status").agg(F.count(F.lit(1)).alias("accounts"), C.money(F.sum("balance")).alias("balance"))
+    return counts.withColumn("roll_rate", F.col("accounts") / F.sum("accounts").over(Window.partitionBy(*moves)))
+
+
 # --- month-end close -------------------------------------------------------
 
 def lender_month_end_close(

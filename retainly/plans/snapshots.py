@@ -166,3 +166,58 @@ def subscriber_tenure_at_date(spark: SparkSession, base_dir: str, as_of: str | d
     return latest.where("_row.subscribed").select(
         "customerID", last.alias("last_snapshot"), tenure.alias("tenure_at_date"), C.tenure_group(tenure).alias("TenureGroup")
     )
+
+
+def segments(rows: DataFrame) -> DataFrame:
+    """Adds the standard contract type and the tenure group of each row."""
+    return rows.withColumns({"Contract": C.standard_label(F.col("Contract"), list(C.CONTRACT_KIND)), "TenureGroup": C.tenure_group(F.col("tenure"))})
+
+
+def price_rise_churn_effect(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per contract type and tenure group: how many subscribers left within two
+    exports of a price rise, and how many would have at the rate of those whose
+    price stayed the same.
+
+    Exports are numbered, so that "the export before" is a neighbouring row of the
+    account with the number before.
+    """
+    rows = tables.read_snapshots(spark, base_dir)
+    # A row per export.
+    exports = rows.select("snapshot_date").distinct().select("snapshot_date", F.row_number().over(Window.orderBy("snapshot_date")).alias("_n"), F.count(F.lit(1)).over(Window.partitionBy()).alias("_last"))
+    account = Window.partitionBy("customerID").orderBy("_n")
+    churned = F.coalesce(F.col("Churn") == "Yes", F.lit(False))
+    numbered = segments(counted_rows(rows)).join(exports, "snapshot_date").withColumn("_churned", churned)
+    before = lambda c: F.when(F.lag("_n").over(account) == F.col("_n") - 1, F.lag(c).over(account))
+    seen = numbered.select(
+        "Contract",
+        "TenureGroup",
+        "_n",
+        "_last",
+        (F.col("MonthlyCharges") - before("MonthlyCharges")).alias("_rise"),
+        before("_churned").alias("_left_before"),
+        F.bool_or("_churned").over(account.rangeBetween(0, 2)).alias("_lost"),
+    ).where((F.col("_rise") >= 0) & ~F.col("_left_before") & (F.col("_n") + 2 <= F.col("_last")))
+    raised, steady = F.col("_rise") > 0, F.col("_rise") == 0
+    counts = seen.groupBy("Contract", "TenureGroup").agg(
+        F.count_if(raised).alias("raised"),
+        F.count_if(raised & F.col("_lost")).alias("raised_lost"),
+        F.count_if(steady).alias("steady"),
+        F.count_if(steady & F.col("_lost")).alias("steady_lost"),
+    )
+    return counts.withColumn("expected_lost", F.try_divide((F.col("raised") * F.col("steady_lost")).cast("double"), F.col("steady").cast("double")))
+
+
+def subscriber_expected_revenue(spark: SparkSession, base_dir: str, months: int = 12) -> DataFrame:
+    """Revenue to expect from each current subscriber over the next ``months``,
+    if it leaves as often per month as its contract type and tenure group."""
+    rows = segments(counted_rows(tables.read_snapshots(spark, base_dir)))
+    segment = ["Contract", "TenureGroup"]
+    left = F.avg(F.when(F.col("Churn").isNotNull(), (F.col("Churn") == "Yes").cast("double")))
+    rates = rows.groupBy(*segment).agg(left.alias("loss_rate"))
+    latest = rows.groupBy("customerID").agg(F.max(F.struct("snapshot_date", "Churn", *segment, "MonthlyCharges")).alias("_row"))
+    current = latest.select("customerID", "_row.*").where(~F.coalesce(F.col("Churn") == "Yes", F.lit(False)))
+    # At most 20 segments.
+    same = [current[c].eqNullSafe(rates[c]) for c in segment]
+    told = current.join(F.broadcast(rates), same, "left").select("customerID", *[current[c] for c in segment], "MonthlyCharges", "loss_rate")
+    stays = sum(((1 - F.col("loss_rate")) ** k for k in range(1, months)), F.when(F.col("loss_rate").isNotNull(), 1.0))
+    return told.withColumn("expected_revenue", F.col("MonthlyCharges") * stays)

@@ -32,6 +32,9 @@ def test_job_matches_reference_sql(spark, scratch, name, tables):
     if "as_of" in inspect.signature(fn).parameters:
         df = fn(spark, base, as_of=PINNED_AS_OF)
         sql = pin_as_of(sql)
+    elif "last_day" in inspect.signature(fn).parameters:  # the month before the pinned date
+        df = fn(spark, base, "2025-01-01", "2025-01-31")
+        sql = pin_as_of(sql)
     else:
         df = fn(spark, base)
     result = diff_with_sql(df, sql, base, scratch)

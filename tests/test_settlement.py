@@ -57,6 +57,44 @@ def test_paid_sums_to_the_smaller_of_payments_and_dues(spark):
     assert settlement.allocate_payments(inst_rows, coll).count() == inst_rows.count()
 
 
+def test_statement_lists_the_period_after_an_opening_balance(spark, scratch):
+    base = write_tables(
+        spark,
+        scratch,
+        instalments=[inst("a", "100.00", created=T(2024, 8, 1)), inst("a", "50.00", discount=None, created=T(2024, 9, 10, 9)), inst("late", "9.00", created=T(2024, 10, 1)), inst("new", "7.00", created=T(2024, 9, 1)), inst(None, "1.00")],
+        collections=[
+            pay("a", "30.00", paid_at=Day(2024, 8, 31), partner=P2), pay("a", "5.00", paid_at=Day(2024, 9, 10)), pay("a", "6.00", created=T(2024, 9, 10, 1)),
+            pay("a", "1.00"), pay("a", "2.00", paid_at=Day(2024, 10, 1)), pay("x", "2.00", paid_at=Day(2024, 9, 1)),
+        ],
+    )
+    statements = lambda **k: sorted(tuple(r) for r in settlement.loan_statements(spark, base, "2024-09-01", "2024-09-30", **k).collect())
+    first, tenth = Day(2024, 9, 1), Day(2024, 9, 10)
+    a = [
+        ("a", 0, first, "opening", D("0.00"), D("70.00")),
+        ("a", 1, tenth, "instalment", D("50.00"), D("120.00")),
+        ("a", 2, tenth, "payment", D("-6.00"), D("114.00")),
+        ("a", 3, tenth, "payment", D("-5.00"), D("109.00")),
+    ]
+    assert statements() == [*a, ("new", 0, first, "opening", D("0.00"), D("0.00")), ("new", 1, first, "instalment", D("7.00"), D("7.00"))]
+    assert statements(loan_id="a") == a and statements(loan_id="nobody") == []
+
+
+def test_loans_roll_from_one_arrears_status_to_the_next(spark, scratch):
+    base = write_tables(
+        spark,
+        scratch,
+        instalments=[inst("a", "100.00", created=T(2024, 1, 10)), inst("b", "10.00", created=T(2024, 2, 1)), inst("c", "5.00", created=T(2024, 1, 31), deleted=T(2024, 3, 1))],
+        collections=[pay("a", "40.00", paid_at=Day(2024, 3, 31)), pay("a", "60.00", partner=P2, paid_at=Day(2024, 3, 31)), pay("b", "9.50", paid_at=Day(2024, 2, 2))],
+    )
+    got = sorted(tuple(r)[1:] for r in settlement.loan_arrears_roll_rates(spark, base, "2024-04-29").collect())
+    jan, feb, mar = Day(2024, 1, 31), Day(2024, 2, 29), Day(2024, 3, 31)
+    assert got == [
+        (jan, "new", "0-30", 2, D("105.00"), 1.0),
+        (feb, "0-30", "0-30", 1, D("5.00"), 0.5), (feb, "0-30", "31-60", 1, D("100.00"), 0.5), (feb, "new", "repaid", 1, D("0.50"), 1.0),
+        (mar, "0-30", "deleted", 1, D("5.00"), 1.0), (mar, "31-60", "0-30", 1, D("60.00"), 1.0), (mar, "repaid", "repaid", 1, D("0.50"), 1.0),
+    ]
+
+
 def close(spark, base):
     names = [f"close_{uuid.uuid4().hex}" for _ in range(2)]
     rows = settlement.lender_month_end_close(spark, base, *names).collect()

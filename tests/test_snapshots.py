@@ -80,6 +80,23 @@ def test_tenure_counts_full_months_since_the_last_export(spark, scratch):
     assert got == {"a": (JAN, 13, "13-24"), "b": (JAN, None, None), "e": (Day(2024, 1, 16), 1, "0-12"), "f": (FEB, 73, None)}
 
 
+def test_price_rises_are_compared_with_steady_prices(spark, scratch):
+    quiet = lambda cid, *charges, last="No": [snap(d, cid, charges=c, churn=last if i + 1 == len(charges) else "No") for i, (d, c) in enumerate(zip((JAN, FEB, MAR, APR), charges))]
+    rows = [
+        *quiet("raised", 10.0, 12.0, 12.0, 12.0, last="Yes"), *quiet("steady", 10.0, 10.0, 10.0, 10.0), *quiet("left", 10.0, 10.0, last="Yes"),
+        *quiet("cut", 10.0, 9.0, 9.0, 9.0), snap(JAN, "gap", charges=1.0), snap(MAR, "gap", charges=2.0),
+    ]
+    got = snapshots.price_rise_churn_effect(spark, write_tables(spark, scratch, snapshots=rows)).collect()
+    # Only February has an export before it and two after it.
+    assert [tuple(r) for r in got] == [("One year", "0-12", 1, 1, 2, 1, 0.5)]
+
+
+def test_expected_revenue_falls_with_the_loss_rate_of_the_segment(spark, scratch):
+    rows = [snap(JAN, "a", charges=10.0), snap(JAN, "b", contract=" ONE year"), snap(FEB, "b", charges=5.0, churn="Yes"), snap(FEB, "c", charges=float("nan")), snap(FEB, "d", 99, churn=None)]
+    got = {r.customerID: (r.Contract, r.TenureGroup, r.loss_rate, r.expected_revenue) for r in snapshots.subscriber_expected_revenue(spark, write_tables(spark, scratch, snapshots=rows)).collect()}
+    assert got == {"a": ("One year", "0-12", 0.25, pytest.approx(10 * sum(0.75**k for k in range(12)))), "c": ("One year", "0-12", 0.25, None), "d": ("One year", None, None, None)}
+
+
 def test_survival_keeps_current_subscribers_at_risk_until_their_tenure(spark, scratch):
     one = lambda i, tenure, churned, contract="One year", **k: sub(f"s{i}", tenure=tenure, churn=churned, contract=contract, **k)
     rows = [one(1, 1, "Yes"), one(2, 1, "No"), one(3, 2, "No"), one(4, 3, "Yes"), one(4, 3, "Yes"), one(5, 3, "yes"), one(6, None, "Yes"), one(7, 9, "Yes", total=" "), one(8, 4, "No", None)]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from retainly.plans import catalog, loans, payments
@@ -9,7 +10,7 @@ from retainly.sources import tables
 from retainly.sources.schemas import SUBSCRIBERS
 
 from .conftest import table_dir
-from .helpers import D, inst, pay, write_tables
+from .helpers import P1, P2, D, inst, pay, write_tables
 
 
 def _sub_multiset(sample, source) -> bool:
@@ -57,9 +58,42 @@ def test_typed_load_is_idempotent_and_keeps_explicit_nulls(spark, scratch):
     assert row["self_payment"] == D("0.00") and row["auto_debit"] == D("0.00")
 
 
-def test_constraint_counts_include_zero_rules(spark):
-    got = catalog.loan_constraint_violations(spark, table_dir("sf0.001")).collect()
-    assert len(got) == 10 and all(r["violations"] >= 0 for r in got)
+def test_constraint_counts_are_exact(spark, scratch):
+    base = write_tables(
+        spark,
+        scratch,
+        instalments=[inst("a" * 100, "1.00"), inst("b" * 101, "1.00"), inst("c", None, partner=None), inst("d", None, created=None), inst("e", "1.00", partner="X")],
+        collections=[pay("a", "1.00"), pay(None, None), pay("c" * 101, "1.00", partner="11111111-1111-1111-1111-11111111111G"), pay(None, "1.00", partner=None)],
+    )
+    got = {(r.table_name.removeprefix("customer_"), r.rule): r.violations for r in catalog.loan_constraint_violations(spark, base).collect()}
+    assert got == {
+        ("instalments", "partner_id_null"): 1, ("instalments", "partner_id_not_uuid"): 1, ("instalments", "amount_to_pay_null"): 2,
+        ("instalments", "created_at_null"): 1, ("instalments", "loan_id_too_long"): 1,
+        ("collections", "partner_id_null"): 1, ("collections", "partner_id_not_uuid"): 1, ("collections", "loan_id_null"): 2,
+        ("collections", "loan_id_too_long"): 1, ("collections", "amount_paid_null"): 1,
+    }
+
+
+def test_only_an_exact_copy_is_released(spark, scratch, monkeypatch):
+    first = write_tables(spark, scratch, collections=[pay("a", "1.00"), pay("a", "1.00"), pay("b", "2.00", partner=P2)])
+    second = write_tables(spark, scratch, collections=[pay("c", "5.00")])
+    release = lambda base: sorted(tuple(r) for r in catalog.payments_table_release(spark, base, "live_payments", "staged_payments").collect())
+    want = [(P1, 2, 1, D("2.00")), (P2, 1, 1, D("2.00"))]
+    assert release(first) == want and release(first) == want
+    digest = catalog.table_digest
+    with monkeypatch.context() as patch:  # as if the staged copy had lost a row
+        patch.setattr(catalog, "table_digest", lambda df: digest(df.limit(0) if df.inputFiles() and "staged_payments" in df.inputFiles()[0] else df))
+        with pytest.raises(ValueError, match="0 rows of 1"):
+            release(second)
+    assert spark.table("live_payments").count() == 3 and not spark.catalog.tableExists("staged_payments")
+    assert release(second) == [(P1, 1, 1, D("5.00"))] and not spark.catalog.tableExists("staged_payments")
+
+
+def test_digest_tells_tables_apart(spark):
+    digest = lambda rows: catalog.table_digest(spark.createDataFrame(rows, "a string, b string"))
+    rows = [("x", None), ("y", "z"), ("y", "z")]
+    assert digest(rows) == digest(rows[::-1])
+    assert len({digest(r) for r in (rows, rows[:2], [(None, "x"), *rows[1:]], [("x", None), ("y", "z"), ("x", None)])}) == 4
 
 
 def test_column_types(spark):
