@@ -3,11 +3,12 @@
 Text belongs to the path of block elements from the root to it. Over all nodes
 of a path, the length and the punctuation of its text tell prose from menus and
 labels: both are averaged per node, smoothed over paths that are neighbours in
-the page, and multiplied. Every path over a share of the best one's score is
-article text, wherever it stands. So are the headings, lists and short remarks
+the page, and multiplied. A third factor is what markup declares: paths through
+elements that say they are something else, such as navigation or reader comments,
+keep a small share of their score. Every path over a share of the best one's score
+is article text, wherever it stands. So are the headings, lists and short remarks
 around such text: what shares its element, and what stands in the element that
-holds all of it, save for rows of links. Parts that markup itself declares to be
-something else, such as navigation or reader comments, are out from the start.
+holds all of it, save for rows of links and parts declared aside.
 """
 
 from __future__ import annotations
@@ -22,11 +23,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 THRESHOLD = 0.1  # of the best path's score
+DECLARED = 0.005  # share of its score that a path through a part declared aside keeps
+ASIDE_MARK = " <aside>"  # ends the step of such a part; no class can hold it
 TOKEN = regex.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([A-Za-z][^\s/>]*)((?>"[^"<]*"|'[^'<]*'|[^'"<>])*)(?:>|\Z)|<(/?)([A-Za-z][^\s/>]*)([^>]*)(?:>|\Z)""", regex.S)
 NAMES = regex.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", regex.I)
 # Elements whose content is never shown as text.
-RAW = {"script", "style", "title", "textarea", "template", "noscript", "iframe", "svg", "math", "object", "video", "audio", "canvas", "select", "button"}
+RAW = {"script", "style", "title", "textarea", "template", "noscript", "iframe", "svg", "annotation", "annotation-xml", "object", "video", "audio", "canvas", "select", "button"}
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q ruby rp rt s samp small span strike strong sub sup time tt u var wbr".split())
+# Formulas are part of the sentence around them.
+INLINE |= set("math menclose merror mfrac mi mmultiscripts mn mo mover mpadded mphantom mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover semantics".split())
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 # An opening tag closes an open element of its own kind, up to the nearest holder.
 SIBLINGS = {"li": {"ul", "ol", "menu"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td": {"tr", "table"}, "th": {"tr", "table"}}
@@ -47,9 +52,9 @@ Block = tuple[Path, tuple[int, ...], str, int]  # path, numbers of its elements,
 
 
 def blocks(page: str) -> list[Block]:
-    """The text blocks of a page in order, without parts declared aside."""
+    """The text blocks of a page in order."""
     out: list[Block] = []
-    stack: list[tuple[str, str, bool, int]] = []  # tag, tag with classes, whether aside, number
+    stack: list[tuple[str, str, int]] = []  # tag, tag with classes, number
     text: list[str] = []
     links = linked = at = 0
 
@@ -57,8 +62,8 @@ def blocks(page: str) -> list[Block]:
         nonlocal linked
         if text:
             found = " ".join("".join(text).split())
-            if found and not (stack and stack[-1][2]):
-                out.append((tuple(s[1] for s in stack), tuple(s[3] for s in stack), found, linked))
+            if found:
+                out.append((tuple(s[1] for s in stack), tuple(s[2] for s in stack), found, linked))
             text.clear()
         linked = 0
 
@@ -109,12 +114,16 @@ def blocks(page: str) -> list[Block]:
                 aside = aside and not (tag == "form" and all(s[0] in ("html", "body") for s in stack))
                 told = " ".join(v for k, v in names.items() if k != "id" or tag not in TITLED)
                 aside = aside or tag not in ("html", "body", "article", "main") and bool(told and ASIDE_NAMES.search(told))
-                stack.append((tag, f"{tag} {names.get('class', '')}".strip(), aside or bool(stack and stack[-1][2]), at))
+                stack.append((tag, f"{tag} {names.get('class', '')}".strip() + ASIDE_MARK * aside, at))
     say(page[at:])
     flush()
     return out
 
 
+def declared_aside(path: Path) -> bool:
+    return any(step.endswith(ASIDE_MARK) for step in path)
+
+
 def path_scores(found: list[Block]) -> tuple[dict[Path, float], Path]:
     """The score per node of each path, and the path that leads when the amount
     of its text counts too."""
@@ -127,7 +136,7 @@ def path_scores(found: list[Block]) -> tuple[dict[Path, float], Path]:
     smooth = lambda v: [(v[max(i - 1, 0)] + 6 * v[i] + v[min(i + 1, len(v) - 1)]) / 8 for i in range(len(v))]
     lengths = smooth([chars / n for n, chars, _ in sums.values()])
     marks = smooth([m / n for n, _, m in sums.values()])
-    scores = {p: length * (0.1 + m) for p, length, m in zip(sums, lengths, marks)}
+    scores = {p: length * (0.1 + m) * (DECLARED if declared_aside(p) else 1) for p, length, m in zip(sums, lengths, marks)}
     return scores, max(scores, key=lambda p: scores[p] * sums[p][1] ** 0.5)
 
 
@@ -167,6 +176,8 @@ def main_text(page: str) -> str:
         path, nodes, text, linked = block
         if scores[path] >= THRESHOLD * scores[best]:
             return True
+        if declared_aside(path):
+            return False
         if nodes[: len(holder)] == holder and linked < len(text) / 2:
             return True
         for depth in range(len(path), -1, -1):
