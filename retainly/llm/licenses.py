@@ -5,8 +5,10 @@ the one with the smallest hash is kept (winnowing), and an inverted index maps i
 to its places. Texts are winnowed the same way, so that any passage of four words
 they share with a template leads to a common entry. Entries on nearly the same
 diagonal make a candidate, and an alignment within a band around that diagonal
-tells how much of the template is there, and where. Words that a template has in
-double brackets, such as name and version, must be there without a gap.
+tells how much of the template is there, and where. Where text was inserted or left
+out, the rest of a template lies on another diagonal: parts that follow each other
+in both text and template count together. Words that a template has in double
+brackets, such as name and version, must be there without a gap.
 
 The index is as large as the templates, a few thousand entries, and goes to all
 tasks; texts are read once and never shuffled.
@@ -32,6 +34,7 @@ BAND = 8  # at most; a quarter of a short template, so that its neighbouring cop
 MIN_COVERAGE = 0.8
 KEY = re.compile(r"\[\[(.*?)\]\]", re.S)
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
+Part = tuple[int, int, int, int, int]  # matched words, first and last word in the text, then in the template
 Match = tuple[str, float, int, int]  # template, share of its words, first and last word in the text
 
 
@@ -68,20 +71,21 @@ def winnowed(words: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return kept, runs[kept]
 
 
-def align(template: list[int], words: list[int], diagonal: int, band: int) -> tuple[int, int, int]:
+def align(template: list[int], words: list[int], diagonal: int, band: int) -> Part:
     """Local alignment within ``band`` words of ``diagonal`` (place in the text
-    less place in the template): matched words, first and last word in the text.
-    A match is worth 2, a word changed, missing or added costs 1."""
-    none = (0, 0, -1, -1)  # score, matches, first and last matched word
+    less place in the template). A match is worth 2, a word changed, missing or
+    added costs 1."""
+    none = (0, 0, -1, -1, -1, -1)  # score, then the part matched
     best, row = none, {}
     for i, word in enumerate(template):
         now = {}
         for j in range(max(0, i + diagonal - band), min(len(words), i + diagonal + band + 1)):
-            score, hits, first, last = row.get(j - 1, none)
+            diagonally = row.get(j - 1, none)
             if word == words[j]:
-                cell = (score + 2, hits + 1, j if first < 0 else first, j)
+                score, hits, first, _, start, _ = diagonally
+                cell = (score + 2, hits + 1, j if first < 0 else first, j, i if start < 0 else start, i)
             else:
-                cell = max((score, hits, first, last), row.get(j, none), now.get(j - 1, none))
+                cell = max(diagonally, row.get(j, none), now.get(j - 1, none))
                 cell = (cell[0] - 1, *cell[1:]) if cell[0] > 1 else none
             if cell[0]:
                 now[j] = cell
@@ -90,6 +94,25 @@ def align(template: list[int], words: list[int], diagonal: int, band: int) -> tu
     return best[1:]
 
 
+def chained(parts: list[Part], size: int) -> list[tuple[int, int, int]]:
+    """The best chains of parts of one template with ``size`` words, each as matched
+    words and the first and last word in the text. A part follows another if it
+    comes later in both text and template, after no more words than the template
+    has; words that both claim count once."""
+    ends: list[tuple[int, int, Part]] = []  # matched words and first word of the best chain up to each part
+    for part in sorted(parts, key=lambda p: p[1:]):
+        matched, first, last, start, stop = part
+        best = matched, first
+        for before, opens, (_, _, text_end, _, template_end) in reversed(ends):
+            if first - text_end > size:
+                break
+            shared = max(0, text_end + 1 - first, template_end + 1 - start)
+            if text_end < last and template_end < stop and shared < matched:
+                best = max(best, (before + matched - shared, opens))
+        ends.append((*best, part))
+    return [(matched, first, part[2]) for matched, first, part in ends]
+
+
 class Scanner:
     """The inverted index of the templates."""
 
@@ -114,18 +137,21 @@ class Scanner:
                 diagonals[number].append(place - at)
         found = []
         for number, starts in diagonals.items():
-            template, done = self.words[number], None
+            template, done, parts = self.words[number], None, []
             band = min(BAND, len(template) // 4)
             for start in sorted(starts):
                 if done is not None and start - done <= band // 2:
                     continue
                 done = start
                 low = max(0, start - band)
-                matched, first, last = align(template, words[low : start + len(template) + band + 1], start - low, band)
-                passage = words[low + first : low + last + 1]
-                named = all(any(passage[i : i + len(k)] == k for i in range(len(passage))) for k in self.keys[number])
-                if named and matched >= least * len(template):
-                    found.append((matched / len(template), matched, self.names[number], low + first, low + last))
+                matched, first, last, *places = align(template, words[low : start + len(template) + band + 1], start - low, band)
+                parts.append((matched, low + first, low + last, *places))
+            enough = least * len(template)
+            whole = [p[:3] for p in parts if p[0] >= enough]
+            for matched, first, last in whole + chained([p for p in parts if 0 < p[0] < enough], len(template)):
+                passage = words[first : last + 1]
+                if matched >= enough and all(any(passage[i : i + len(k)] == k for i in range(len(passage))) for k in self.keys[number]):
+                    found.append((matched / len(template), matched, self.names[number], first, last))
         found.sort(key=lambda m: (-m[1], -m[0], m[2], m[3]))
         return self._apart(found)
 
