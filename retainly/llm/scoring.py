@@ -238,7 +238,8 @@ def score_texts(df: DataFrame, fold: Column, group: Column, doc: str = "doc_id",
     ``bits_per_byte`` of the text. A null text is an empty one; a null fold is
     held out. Repeated rows are each scored; no other column is used.
     """
-    most = [r[0] for r in df.groupBy(group.cast("string").alias("g")).count().where("g is not null").orderBy(F.desc("count"), "g").limit(GROUPS).collect()]
+    learned = df.where(F.coalesce(fold.cast("int"), F.lit(0)) > 0)  # held-out rows don't choose the groups either
+    most = [r[0] for r in learned.groupBy(group.cast("string").alias("g")).count().where("g is not null").orderBy(F.desc("count"), "g").limit(GROUPS).collect()]
     numbers = F.coalesce(F.array_position(F.array(*map(F.lit, most)).cast("array<string>"), group.cast("string")), F.lit(0)).cast("int")
     docs = df.select(F.col(doc).alias("_doc"), F.col(text).alias("_text"), F.coalesce(fold.cast("int"), F.lit(0)).alias("_fold"), numbers.alias("_group"))
     groups = [f"c{g}" for g in range(len(most) + 1)]

@@ -7,6 +7,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from retainly.llm import extraction
 from retainly.llm.extraction import main_text, with_main_text
 from retainly.llm.fingerprint import as_text, likeness, minus, plus, signs, with_fingerprint, with_next
 from retainly.llm.licenses import default_templates, license_matches
@@ -53,6 +54,39 @@ PAGE = """<html><head><title>t</title><script>var a = "</p>";</script></head><bo
 <div id="comments"><p>Great post, I agree, truly!</p></div><footer>&copy; me</footer></body></html>"""
 
 
+def test_a_license_with_words_inserted_or_left_out_is_found_whole(spark):
+    text = default_templates()["mit.text"].replace("[[", "").replace("]]", "")
+    words = text.split()
+    half = len(words) // 2
+    inserted = " ".join([*words[:half], *(f"inserted{i}" for i in range(50)), *words[half:]])
+    shortened = " ".join(words[:half] + words[half + len(words) // 10 :])
+    df = spark.createDataFrame([(1, f"before {inserted} after"), (2, f"before {shortened} after"), (3, " ".join(words[:half]) + " and no more")], "doc_id long, text string")
+    got = {r.doc_id: r for r in license_matches(df, {"mit": default_templates()["mit.text"]}).collect()}
+    assert set(got) == {1, 2} and got[1].passage == inserted and got[2].passage == shortened
+    assert got[1].coverage == 1 and 0.85 < got[2].coverage < 0.95
+
+
+# A made-up page whose markup names nothing: plain elements with meaningless classes.
+UNNAMED = """<html><body><div class=q1><div class=x>Home</div><div class=x>Topics</div><div class=x>Archive</div><div class=x>Contact us</div></div>
+<div class=q2><div class=z><div class=y>When the river rose in spring, the town, as ever, moved its market uphill.</div>
+<div class=y>Nobody minded: the view was better, the fish were fresher, and the mayor, who lived there, was pleased.</div>
+<div class=y>By June it had dried up, and everyone came down again, complaining of the dust.</div></div></div>
+<div class=q3><div class=w>Top</div><div class=w>Terms</div><div class=w>Jobs</div></div></body></html>"""
+
+
+def test_path_scores_find_articles_in_unnamed_markup(monkeypatch):
+    lines = main_text(UNNAMED).split("\n")
+    assert len(lines) == 3 and lines[0].startswith("When the river") and lines[2].endswith("dust.")
+    real = extraction.path_scores
+    monkeypatch.setattr(extraction, "path_scores", lambda found: (dict.fromkeys((b[0] for b in found), 1.0), real(found)[1]))
+    assert "Home" in main_text(UNNAMED) and "Site" in main_text(PAGE)  # scores decide in both
+
+
+def test_formulas_stay_in_their_sentence():
+    page = "<article><p>It is <math><mi>E</mi><mo>=</mo><mi>m</mi><annotation>tex</annotation></math> in total, as he wrote.</p></article>"
+    assert main_text(page) == "It is E=m in total, as he wrote."
+
+
 def test_pages_give_their_article(spark):
     assert main_text(PAGE) == "A & B\nFirst part, with space.\nShort.\none\ntwo"
     df = spark.createDataFrame([(1, PAGE, "old"), (2, None, "old"), (3, "plain &lt;text", "old"), (4, "<p", "old")], "page_id int, html string, text string")
