@@ -583,3 +583,33 @@ def loan_vintage_curves(spark: SparkSession, base_dir: str) -> DataFrame:
         C.money(to_date).alias("collected"),
         F.try_divide(to_date.cast("double"), F.col("_net_due").cast("double")).alias("collected_share"),
     )
+
+
+def loan_collections_forecast(spark: SparkSession, base_dir: str, as_of: str | dt.date | None = None) -> DataFrame:
+    """What the loans of each start month will still have paid by each coming
+    month, from how older loans went on from the same age (chain ladder).
+
+    Payments are summed per loan and month before they meet the loans' start
+    months. From there on all tables have a row per start month and age, which
+    the calendar bounds. Months that had not ended before ``as_of`` are left out.
+    """
+    inst, coll = _loans(spark, base_dir)
+    end = F.trunc(C.as_of_date(as_of), "month")
+    starts = loan_starts(inst).select("loan_id", F.trunc("start_date", "month").alias("vintage")).where(F.col("vintage") < end)
+    paid = coll.groupBy("loan_id", F.trunc(C.value_day(), "month").alias("_month")).agg(F.sum("amount_paid").alias("_paid")).where(F.col("_month") < end)
+    age = F.greatest(C.months_apart(F.col("_month"), F.col("vintage")), F.lit(0))
+    monthly = paid.join(starts, "loan_id").groupBy("vintage", age.alias("age")).agg(F.sum("_paid").alias("_paid"))
+    vintages = starts.select("vintage").distinct().withColumn("_last", C.months_apart(end, F.col("vintage")) - 1)
+    observed = vintages.withColumn("age", F.explode(F.sequence(F.lit(0), F.col("_last"))))
+    by_age = Window.partitionBy("vintage").orderBy("age")
+    totals = observed.join(monthly, ["vintage", "age"], "left").withColumn(
+        "_total", F.coalesce(F.sum("_paid").over(by_age.rowsBetween(Window.unboundedPreceding, Window.currentRow)), F.lit(0))
+    )
+    totals = tables.materialize(totals.select("vintage", "_last", "age", "_total"), "vintage_totals")
+    steps = totals.withColumn("_next", F.lead("_total").over(by_age)).where(F.col("_next").isNotNull()).groupBy("age").agg(F.sum("_total").alias("_from"), F.sum("_next").alias("_to"))
+    growth = steps.select((F.col("age") + 1).alias("age"), F.when(F.col("_from") == 0, 1.0).otherwise(F.try_divide(F.col("_to").cast("double"), F.col("_from").cast("double"))).alias("_growth"))
+    latest = totals.where(F.col("age") == F.col("_last")).select("vintage", "_last", C.money(F.col("_total")).alias("collected"))
+    coming = latest.join(growth, F.col("age") > F.col("_last"))  # start months x ages
+    expected = F.col("collected").cast("double") * F.product("_growth").over(by_age.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    month = F.add_months("vintage", F.col("age"))
+    return coming.select("vintage", month.alias("month"), F.col("age").cast("int").alias("age"), "collected", expected.alias("expected_collected"))

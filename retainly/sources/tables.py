@@ -72,13 +72,15 @@ def read_with_position(spark: SparkSession, path: str, schema, position_col: str
 def work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the cluster's shared area.
 
-    The shared area is ``spark.checkpoint.dir`` when the session names one,
-    else the SQL warehouse. Each call gets its own sub-folder, so runs never
-    overwrite each other.
+    The shared area is ``spark.checkpoint.dir``. A local session without one uses
+    the SQL warehouse; a cluster has to name a folder that all machines share.
+    Each call gets its own sub-folder, so runs never overwrite each other.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
+    if not base and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
     if not base:
         base = spark.conf.get("spark.sql.warehouse.dir")
     return f"{base.rstrip('/')}/retainly/{job}/{uuid.uuid4().hex}"

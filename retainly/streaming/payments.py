@@ -11,7 +11,9 @@ Each micro-batch emits only the keys it changed (update mode). They are
 written to an upsert log -- a Parquet folder partitioned by batch id,
 overwriting that batch's partition -- so a batch replayed after a failure
 replaces its own output instead of appending it twice. The current table is
-the newest row per key in the log (:func:`read_upsert_log`).
+the newest row per key in the log (:func:`read_upsert_log`). Every run ends by
+writing that table out beside the log (:func:`fold_upsert_log`), so that a read
+takes the last such table and the batches after it, not the whole history.
 
 The event log and the incremental load are plain appends through the
 Parquet file sink, whose commit log makes every batch visible exactly once.
@@ -21,6 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,15 +56,45 @@ def upsert_writer(path: str):
     return write
 
 
+def folded_table(spark: SparkSession, path: str) -> tuple[DataFrame | None, int]:
+    """The last table that :func:`fold_upsert_log` wrote, and the batch it goes
+    up to; nothing and -1 before the first."""
+    try:
+        folded = spark.read.parquet(f"{path}_folded")
+    except AnalysisException:
+        return None, -1
+    upto = folded.agg(F.max(BATCH_COL)).first()[0]
+    return (None, -1) if upto is None else (folded.where(F.col(BATCH_COL) == upto), upto)
+
+
+def unfolded_batches(spark: SparkSession, path: str, keys: Sequence[str]) -> tuple[DataFrame, int]:
+    """The newest row of every key with its batch, and the batch up to which all
+    was folded. Older batches are pruned by their partition."""
+    log = spark.read.parquet(path)
+    folded, upto = folded_table(spark, path)
+    if folded is not None:
+        log = log.where(F.col(BATCH_COL) > upto).unionByName(folded)
+    values = [c for c in log.columns if c not in keys]
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("_v"))
+    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values]), upto
+
+
 def read_upsert_log(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
     """The newest row of every key in an upsert log.
 
     ``max_by`` over the batch id is a partial aggregate, so even a key
     changed in every batch is reduced map-side."""
-    log = spark.read.parquet(path)
-    values = [c for c in log.columns if c not in keys and c != BATCH_COL]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+    return unfolded_batches(spark, path, keys)[0].drop(BATCH_COL)
+
+
+def fold_upsert_log(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
+    """Writes the current table under the last batch it holds and returns it.
+    Folding again without new batches writes nothing."""
+    last = spark.read.parquet(path).agg(F.max(BATCH_COL)).first()[0]
+    current, upto = unfolded_batches(spark, path, keys)
+    if last > upto:
+        upsert_writer(f"{path}_folded")(current.drop(BATCH_COL), last)
+    return folded_table(spark, path)[0].drop(BATCH_COL)
 
 
 def _run(writer, checkpoint_dir: str) -> None:
@@ -95,7 +128,7 @@ def run_loan_balances(
     state, and returns the current per-loan table."""
     stream = file_stream(spark, source_dir, COLLECTIONS, max_files_per_trigger)
     _run(loan_balance_updates(stream).writeStream.outputMode("update").foreachBatch(upsert_writer(state_path)), checkpoint_dir)
-    return read_upsert_log(spark, state_path, ["loan_id"])
+    return fold_upsert_log(spark, state_path, ["loan_id"])
 
 
 def run_daily_collections(
@@ -109,7 +142,7 @@ def run_daily_collections(
         daily_collection_updates(stream).writeStream.outputMode("update").foreachBatch(upsert_writer(state_path)),
         checkpoint_dir,
     )
-    return read_upsert_log(spark, state_path, ["partner_id", "paid_at"])
+    return fold_upsert_log(spark, state_path, ["partner_id", "paid_at"])
 
 
 def run_loan_events(

@@ -379,3 +379,22 @@ def test_ledger_has_a_row_per_instalment_and_payment(spark, scratch):
     ]
     ends = {(r.loan_id, r.has_balance): r.end_date for r in rows}
     assert ends["a", True] == T(2025, 2, 1) and ends["a", False] == T(2024, 4, 1) and ends["d", True] == T(2024, 6, 1)
+
+
+def test_forecast_lets_young_loans_grow_like_older_ones(spark, scratch):
+    base = write_tables(
+        spark,
+        scratch,
+        instalments=[inst("old", "100.00", created=T(2024, 11, 5)), inst("mid", "100.00", created=T(2024, 12, 5)), inst("new", "100.00", created=T(2025, 1, 5)), inst("next", "1.00", created=T(2025, 2, 1))],
+        collections=[
+            pay("old", "10.00", paid_at=Day(2024, 10, 1)), pay("old", "10.00", paid_at=Day(2024, 12, 1)), pay("old", "5.00", paid_at=Day(2025, 1, 1)),
+            pay("mid", "10.00", paid_at=Day(2024, 12, 9)), pay("mid", "10.00", paid_at=Day(2025, 1, 9)), pay("new", "8.00", paid_at=Day(2025, 1, 9)), pay("new", "99.00", paid_at=Day(2025, 2, 1)),
+        ],
+    )
+    got = sorted(tuple(r) for r in loans.loan_collections_forecast(spark, base, AS_OF).collect())
+    # From age 0 to 1 payments doubled (20 to 40), from 1 to 2 they grew by a quarter (20 to 25).
+    assert got == [
+        (Day(2024, 12, 1), Day(2025, 2, 1), 2, D("20.00"), 25.0),
+        (Day(2025, 1, 1), Day(2025, 2, 1), 1, D("8.00"), 16.0),
+        (Day(2025, 1, 1), Day(2025, 3, 1), 2, D("8.00"), 20.0),
+    ]

@@ -9,7 +9,7 @@ import re
 
 import pytest
 
-from retainly.plans import catalog, churn, ledger, loans, payments
+from retainly.plans import catalog, churn, ledger, loans, payments, settlement, snapshots
 
 from .conftest import PINNED_AS_OF, table_dir
 
@@ -26,12 +26,13 @@ SKIP = {
     "subscriber_csv_roundtrip",
     "sample_loan_calendar",
 }
-# Unpartitioned windows over relations bounded by the calendar.
-BOUNDED_WINDOWS = {"daily_active_loans"}
+# Unpartitioned windows over relations bounded by the calendar or by the number
+# of monthly exports.
+BOUNDED_WINDOWS = {"daily_active_loans", "monthly_revenue_movements", "price_rise_churn_effect"}
 
 
 def jobs():
-    for module in (churn, loans, ledger, payments, catalog):
+    for module in (churn, snapshots, loans, ledger, payments, settlement, catalog):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name in SKIP or name.startswith("_"):
                 continue
@@ -71,4 +72,4 @@ def test_filters_reach_the_scan(spark):
 def test_running_total_windows_per_day_not_per_row(spark):
     plan = plan_of(ledger.running_paid(spark, table_dir("sf0.001")))
     # The window input is the per-(loan, day) aggregate.
-    assert re.search(r"Window \[sum\(_day_sum", plan)
+    assert re.search(r"Window \[sum\(total_paid", plan)
