@@ -1,6 +1,7 @@
-"""Churn propensity: a logistic-regression score per cleaned subscriber.
+"""Learned scores: churn propensity per cleaned subscriber, and how likely a
+loan is to be repaid.
 
-The model is a Spark ML pipeline, so both training (distributed gradient
+Both are logistic regressions. The churn model is a Spark ML pipeline, so both training (distributed gradient
 aggregation) and scoring run on the executors. Text categories are
 normalised (case and surrounding spaces) before indexing so that spelling
 variants of one category share a coefficient. The model inputs are
@@ -10,6 +11,8 @@ multiple of 5 are held out from training for evaluation.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -17,7 +20,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from retainly.functions import columns as C
 from retainly.plans.churn import clean_subscribers
+from retainly.plans.loans import loan_starts
 from retainly.sources import tables
 from retainly.sources.schemas import SUBSCRIBERS
 
@@ -89,3 +94,65 @@ def churn_propensity_model(spark: SparkSession, base_dir: str) -> DataFrame:
     return scored.select(
         "row_index", "customerID", vector_to_array("probability")[1].alias("churn_score")
     )
+
+
+SEEN_DAYS, REPAID_DAYS = 60, 180
+LOAN_FEATURES = ["open_share", "paid_share", "settled", "log_due", "payments", "idle_days", "instalments", "deleted"]
+
+
+def repayment_inputs(inst: DataFrame, coll: DataFrame, as_of: str | dt.date | None = None) -> DataFrame:
+    """Per loan that is ``SEEN_DAYS`` old: ``start_date``, ``repaid`` (whether less
+    than 1 is owed after ``REPAID_DAYS``, NULL if these are not over), and features
+    from what was recorded in its first ``SEEN_DAYS`` about those days.
+
+    Payments are summed per loan and pair of days before they meet the loans.
+    """
+    day = C.as_of_date(as_of)
+    starts = loan_starts(inst).select("loan_id", "start_date").where(F.date_add("start_date", SEEN_DAYS) <= day)
+    seen, judged = F.date_add("start_date", SEEN_DAYS), F.date_add("start_date", REPAID_DAYS)
+    booked = F.to_date("created_at")
+    due = F.col("amount_to_pay") - F.coalesce("discount", F.lit(0))
+    owed = inst.join(starts, "loan_id").groupBy("loan_id", "start_date").agg(
+        F.coalesce(F.sum(F.when(booked <= judged, due)), F.lit(0)).alias("_due_judged"),
+        F.coalesce(F.sum(F.when(booked <= seen, due)), F.lit(0)).cast("double").alias("_due"),
+        F.count_if(booked <= seen).cast("double").alias("instalments"),
+        F.coalesce(F.bool_or((booked <= seen) & (F.to_date("deleted_at") <= seen)), F.lit(False)).cast("double").alias("deleted"),
+    )
+    daily = coll.groupBy("loan_id", C.value_day().alias("_day"), booked.alias("_booked")).agg(F.sum("amount_paid").alias("_sum"), F.count(F.lit(1)).alias("_n"))
+    known = (F.col("_day") <= seen) & (F.col("_booked") <= seen)
+    paid = daily.join(starts, "loan_id").groupBy("loan_id").agg(
+        F.sum(F.when(F.col("_day") <= judged, F.col("_sum"))).alias("_paid_judged"),
+        F.sum(F.when(known, F.col("_sum"))).cast("double").alias("_paid"),
+        F.sum(F.when(known, F.col("_n"))).cast("double").alias("payments"),
+        F.max(F.when(known, F.col("_day"))).alias("_last"),
+    )
+    zero = lambda c: F.coalesce(c, F.lit(0))
+    share = F.least(F.greatest(zero(F.try_divide(zero("_paid"), F.col("_due"))), F.lit(0.0)), F.lit(2.0))
+    balance = F.col("_due") - zero("_paid")
+    return owed.join(paid, "loan_id", "left").select(
+        "loan_id",
+        "start_date",
+        F.when(judged <= day, F.col("_due_judged") - zero("_paid_judged") < 1).alias("repaid"),
+        F.greatest(1 - share, F.lit(0.0)).alias("open_share"),
+        share.alias("paid_share"),
+        (balance < 1).cast("double").alias("settled"),
+        F.log1p(F.greatest("_due", F.lit(0.0))).alias("log_due"),
+        F.log1p(zero("payments")).alias("payments"),
+        F.least(F.greatest(F.coalesce(F.datediff(seen, "_last"), F.lit(SEEN_DAYS)), F.lit(0)), F.lit(SEEN_DAYS)).cast("double").alias("idle_days"),
+        "instalments",
+        "deleted",
+    )
+
+
+def loan_repayment_model(spark: SparkSession, base_dir: str, as_of: str | dt.date | None = None) -> DataFrame:
+    """How likely each loan is to be repaid within 180 days, told from its first
+    60. A fifth of the loans, by a hash of the id, is held out of learning. Where
+    no loan is old enough to learn from, every score is 0.5."""
+    inputs = repayment_inputs(tables.read_instalments(spark, base_dir), tables.read_collections(spark, base_dir), as_of)
+    data = tables.materialize(inputs, "repayment_inputs")
+    train = data.where(F.col("repaid").isNotNull() & (F.crc32("loan_id") % HOLD_OUT_EVERY != 0)).withColumn("label", F.col("repaid").cast("double"))
+    if train.isEmpty():
+        return data.select("loan_id", "start_date", "repaid", F.lit(0.5).alias("repayment_score"))
+    assembler = VectorAssembler(inputCols=LOAN_FEATURES, outputCol="features")
+    model = Pipeline(stages=[assembler, LogisticRegression(maxIter=50, regParam=0.001)]).fit(train)
+    return model.transform(data).select("loan_id", "start_date", "repaid", vector_to_array("probability")[1].alias("repayment_score"))

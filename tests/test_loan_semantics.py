@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from retainly.plans import ledger, loans, payments
+from retainly.plans import ledger, loans, model, payments
 
+from .conftest import table_dir
 from .helpers import P2, D, Day, T, inst, pay, write_tables
 
 AS_OF = "2025-02-01"
@@ -398,3 +399,27 @@ def test_forecast_lets_young_loans_grow_like_older_ones(spark, scratch):
         (Day(2025, 1, 1), Day(2025, 2, 1), 1, D("8.00"), 16.0),
         (Day(2025, 1, 1), Day(2025, 3, 1), 2, D("8.00"), 20.0),
     ]
+
+
+def test_repayment_is_told_from_what_was_known_after_60_days(spark, scratch):
+    start = T(2024, 1, 1)  # day 60 is 1 March, day 180 is 29 June
+    base = write_tables(
+        spark,
+        scratch,
+        instalments=[inst("paid", "10.00", created=start), inst("owing", "10.00", created=start), inst("owing", "5.00", created=T(2024, 6, 29)), inst("young", "10.00", created=T(2024, 11, 1)), inst("new", "1.00", created=T(2025, 1, 30))],
+        collections=[
+            pay("paid", "4.00", paid_at=Day(2024, 3, 1), created=T(2024, 3, 1)), pay("paid", "5.50", paid_at=Day(2024, 6, 29), created=T(2024, 7, 20)),
+            pay("owing", "8.00", paid_at=Day(2024, 2, 1), created=T(2024, 3, 2)),  # recorded too late to be known
+            pay("owing", "9.00", paid_at=Day(2024, 6, 30), created=T(2024, 6, 30)),
+        ],
+    )
+    tables_read = [spark.read.parquet(f"{base}/{t}.parquet") for t in ("customer_instalments", "customer_collections")]
+    got = {r.loan_id: (r.repaid, round(r.paid_share, 2), r.idle_days) for r in model.repayment_inputs(*tables_read, AS_OF).collect()}
+    assert got == {"paid": (True, 0.4, 0.0), "owing": (False, 0.0, 60.0), "young": (None, 0.0, 60.0)}
+
+
+def test_repayment_scores_rank_held_out_loans(spark):
+    scores = model.loan_repayment_model(spark, table_dir("odd"), AS_OF).where("repaid is not null and crc32(loan_id) % 5 = 0").collect()
+    good, bad = ([r.repayment_score for r in scores if r.repaid is kind] for kind in (True, False))
+    above = sum((g > b) + (g == b) / 2 for g in good for b in bad)
+    assert len(scores) > 500 and above / (len(good) * len(bad)) >= 0.8
