@@ -109,7 +109,7 @@ def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Log10 probability of every document under a model learned from nine
     tenths of them, beside that of a unigram model."""
     docs = read_corpus(spark, base_dir, "documents")
-    return score_texts(docs, F.crc32(F.col("doc_id").cast("string")) % 10, F.col("lang"))
+    return score_texts(docs, F.crc32(F.col("doc_id").cast("string")) % 10)
 
 
 def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:

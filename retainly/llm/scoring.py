@@ -1,18 +1,20 @@
 """Language-model scores of whole texts by logistic context mixing.
 
-Words are spelled bit by bit, and several predictors, each looking at a hashed
-context of the last few bytes and the bits of the current one, guess the next
-bit. A mixer weighs their guesses on the logistic scale; which weights it uses
-is gated by how many of the contexts have been seen before. The weights are
-learned online, and an adaptive map then corrects the mixed probability by what
-followed such predictions. That model covers every word there is, seen or not.
-
-Its probability is blended with a word's frequency in each group of documents,
-such as a language. Within a text, trust in the groups adapts from word to word,
-as Bayes' rule weighs them by how well they did so far. The product over a text
-then does not depend on the order of its words, so all that is needed of a word
-is computed once per distinct word. Each block of documents becomes a dictionary
-of its words and counts over it; dictionaries are shuffled, texts never.
+A text is predicted word after word, in order, and each word bit by bit: frequent
+words have short binary codes. Several predictors, each looking at a hashed
+context of the words before and the bits of the current one, guess the next bit.
+A mixer weighs their guesses on the logistic scale; which weights it uses is
+gated by how many of the contexts have been seen before. The weights are learned
+online, and an adaptive map then corrects the mixed probability by what followed
+such predictions.
+
+All words without a code share one, the first. Which of them it is costs its
+frequency among them or, as every text must have a probability, its spelling: a
+second mixer of the same kind predicts the bits of its letters.
+
+Codes and frequencies reach the texts by a join. Each block of documents becomes
+a dictionary of its words and lists of numbers in it; dictionaries are joined with
+the vocabulary, so a word crosses the network once per block.
 """
 
 from __future__ import annotations
@@ -28,155 +30,219 @@ from pyspark.sql import functions as F
 
 from retainly.llm.storage import written
 
-ORDERS = (1, 2, 3, 4, 6)
-SLOT_BITS = 18
-CHUNK = 1 << 19  # bytes spelled at a time
-MIXER_WORDS = 20_000  # bound on the new words that mixing weights are learned from
-STEP = 1 << 12  # bits between two updates of the weights
+LETTERS_BACK = (1, 2, 3, 4, 6)  # contexts of a letter: so many letters before it
+WORDS_BACK = (0, 1, 2)  # contexts of a word: so many words before it
+COMMON_WORDS = 100  # another one is the last word before it that is among these; it tells the language
+CODED_WORDS = (1 << 16) - 1  # the most frequent ones have codes; the others are spelled or told by frequency
+CODED_FROM = 5  # occurrences that a word with a code has at least
+CODED_LENGTH = 64  # characters that it has at most
+SLOT_BITS = 20
+PARTS = 32  # that a table of counts is summed in
+PLACES = 16  # bits of a code with weights of their own; later ones share the last
+CHUNK = 1 << 19  # symbols whose contexts are hashed at a time
+STEP = 1 << 13  # symbols between two updates of the weights
 RATE = 0.02
 DOCS_AT_ONCE = 500  # texts split into words at a time
 ROWS_AT_ONCE = 1 << 15  # entries handed to Spark at a time
-GROUPS = 8  # the most frequent ones; the rest of the documents form another
-GROUP_PRIOR = 2000.0  # tokens that a word's overall frequency is worth in a group
 LEVELS = 33  # of the adaptive map, between -8 and 8 on the logistic scale
 
 squash = lambda x: 1 / (1 + np.exp(-x))
 
 
-def spelled(words: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, list[np.ndarray]]]:
-    """Blocks of words as (first word, start of each word, bytes, context
-    hashes). Every word ends in a space, the empty word included. Contexts never
-    reach beyond the start of their word."""
-    text = pc.binary_join_element_wise(words.cast(pa.large_binary()), pa.scalar(b"", pa.large_binary()), pa.scalar(b" ", pa.large_binary()))
-    ends = np.frombuffer(text.buffers()[1], np.int64)[text.offset : text.offset + len(text) + 1]
-    data, first = np.frombuffer(text.buffers()[2] or b"", np.uint8), 0
-    while first < len(words):
-        last = max(first + 1, int(np.searchsorted(ends, ends[first] + CHUNK, "right")) - 1)
-        codes = data[ends[first] : ends[last]]
-        starts = ends[first:last] - ends[first]
-        place = np.arange(len(codes)) - np.repeat(starts, np.diff(ends[first : last + 1]))
-        hashed, contexts = np.zeros(len(codes), np.uint32), []
-        for back in range(1, max(ORDERS) + 1):
-            seen = np.zeros(len(codes), np.uint32)
-            seen[back:] = codes[:-back]
-            seen[place < back] = 0
-            hashed = (hashed ^ seen) * np.uint32(0x9E3779B1) + np.uint32(back)
-            if back in ORDERS:
-                contexts.append(hashed)
-        yield first, starts, codes, contexts
-        first = last
-
-
-def bit_slots(codes: np.ndarray, contexts: list[np.ndarray]) -> Iterator[tuple[int, np.ndarray, list[np.ndarray]]]:
-    """For each of the eight bits of all ``codes``: its position, its value and
-    the slot of every context."""
-    node = np.ones(len(codes), np.uint32)
-    for at in range(8):
-        bit = (codes >> (7 - at)) & 1
-        mixed = [(c ^ node * np.uint32(0x85EBCA6B)) * np.uint32(0xC2B2AE35) for c in contexts]
-        yield at, bit, [((m ^ m >> 15) * np.uint32(0x27D4EB2F)) >> np.uint32(32 - SLOT_BITS) for m in mixed]
-        node = node * 2 + bit
-
-
-def count_bits(vocabulary: DataFrame) -> np.ndarray:
-    """How often each bit value followed each context slot, over all words of
-    column ``word``: an array (orders, slots, 2)."""
-    size = 2 << SLOT_BITS
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros((len(ORDERS), size), np.uint32)
-        for batch in batches:
-            for _, _, codes, contexts in spelled(batch.column("word")):
-                for _, bit, slots in bit_slots(codes, contexts):
-                    for k, s in enumerate(slots):
-                        table[k] += np.bincount(s * 2 + bit, minlength=size).astype(np.uint32)
-        if table.any():
-            parts = table.reshape(-1, size // 32)
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(parts), dtype=np.int32)), pa.array([p.tobytes() for p in parts], pa.binary())], names=["part", "counts"])
-
-    def add(batches: Iterator[pa.RecordBatch], kind: type = np.uint32) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for part, counts in zip(batch.column("part").to_pylist(), batch.column("counts")):
-                sums[part] = sums.get(part, 0) + np.frombuffer(counts.as_buffer(), kind).astype(np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array([s.tobytes() for s in sums.values()], pa.binary())], names=["part", "counts"])
-
-    kind = "part int, counts binary"
-    table = np.zeros((len(ORDERS) * 32, size // 32), np.int64)
-    # As many rows as there are parts of the table, whatever the corpus.
-    for part, counts in vocabulary.select("word").mapInArrow(count, kind).repartition("part").mapInArrow(add, kind).collect():
-        table[part] += np.frombuffer(bytes(counts), np.int64)
-    return table.reshape(len(ORDERS), -1, 2)
+def short_codes(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Binary codes of symbols and their lengths, about -log2 of their shares, of
+    which none opens another. Very rare symbols count a little more than they
+    occur, so that no code has over 25 bits."""
+    weights = counts + max(counts.sum(), 1) / (1 << 24)
+    order = np.argsort(-weights, kind="stable")
+    share = weights[order] / weights.sum()
+    length = np.ceil(-np.log2(share)).astype(np.int64)
+    before = np.concatenate([[0.0], np.cumsum(share)[:-1]])
+    codes, lengths = np.zeros(len(counts), np.uint32), np.zeros(len(counts), np.uint32)
+    codes[order], lengths[order] = np.floor(before * 2.0**length), length
+    return codes, lengths
 
 
 class Mixer:
-    """Predicts the bits of words from the counts of :func:`count_bits`."""
-
-    def __init__(self, counts: np.ndarray):
-        total = counts.sum(2)
-        self.guess = np.log((counts[:, :, 1] + 0.4) / (counts[:, :, 0] + 0.4)).astype(np.float32)
-        self.seen = (total > 1).astype(np.uint8)
-        # A set of weights per bit position and number of contexts seen.
-        self.weights = np.full((8 * (len(ORDERS) + 1), len(ORDERS)), 1.5 / len(ORDERS), np.float32)
-        self.map = np.tile(squash(np.linspace(-8, 8, LEVELS)), (8, 1)).astype(np.float32)
-
-    def _inputs(self, at: int, slots: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        gate = np.full(len(slots[0]), at * (len(ORDERS) + 1))
+    """Predicts sequences of symbols. A sequence is a binary value that holds the
+    symbols' numbers: single bytes for up to 256 symbols, otherwise two bytes each."""
+
+    def __init__(self, codes: np.ndarray, lengths: np.ndarray, back: tuple[int, ...], common: int = 0):
+        self.codes, self.lengths, self.back, self.common = codes, lengths, back, common
+        self.orders = len(back) + (common > 0)
+        self.kind = np.dtype(np.uint8 if len(codes) <= 256 else np.uint16)
+        self.guess = self.seen = None  # per predictor and slot; learned by fit
+        # A set of weights per place in a code and number of contexts seen.
+        self.weights = np.full((PLACES * (self.orders + 1), self.orders), 1.5 / self.orders)
+        self.map = np.tile(squash(np.linspace(-8, 8, LEVELS)), (PLACES, 1))
+
+    def blocks(self, sequences: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, list[np.ndarray]]]:
+        """Blocks of whole sequences as (first one, start of each, symbols,
+        hashes of their contexts). No context reaches back beyond the start."""
+        whole = sequences.cast(pa.large_binary())
+        ends = np.frombuffer(whole.buffers()[1], np.int64)[whole.offset : whole.offset + len(whole) + 1] // self.kind.itemsize
+        data, first = np.frombuffer(whole.buffers()[2] or b"", self.kind), 0
+        while first < len(whole):
+            last = max(first + 1, int(np.searchsorted(ends, ends[first] + CHUNK, "right")) - 1)
+            symbols, starts = data[ends[first] : ends[last]], ends[first:last] - ends[first]
+            place = np.arange(len(symbols)) - np.repeat(starts, np.diff(ends[first : last + 1]))
+            hashed, contexts = np.zeros(len(symbols), np.uint32), []
+            for back in range(max(self.back) + 1):
+                if back:
+                    before = np.zeros(len(symbols), np.uint32)
+                    before[back:] = symbols[:-back]
+                    before[place < back] = 1 << 16
+                    hashed = (hashed ^ before) * np.uint32(0x9E3779B1) + np.uint32(back)
+                if back in self.back:
+                    contexts.append(hashed)
+            if self.common:
+                at = np.arange(len(symbols))
+                last_common = np.maximum.accumulate(np.where((symbols > 0) & (symbols <= self.common), at, -1))
+                last_common = np.concatenate([[-1], last_common[:-1]])
+                contexts.append(np.where(last_common >= at - place, symbols[last_common], 0).astype(np.uint32) * np.uint32(0x9E3779B1))
+            yield first, starts, symbols, contexts
+            first = last
+
+    def bits(self, symbols: np.ndarray, contexts: list[np.ndarray]) -> Iterator[tuple[int, np.ndarray, np.ndarray, list[np.ndarray]]]:
+        """Bit after bit of the symbols' codes, some ``STEP`` symbols at a time:
+        place in the code, which symbols still have a bit there, its value, and
+        the slot of every context."""
+        for a in range(0, len(symbols), STEP):
+            codes, left = self.codes[symbols[a : a + STEP]], self.lengths[symbols[a : a + STEP]]
+            some, at = [c[a : a + STEP] for c in contexts], np.arange(a, a + len(codes))
+            node, place = np.ones(len(codes), np.uint32), 0
+            while len(at):
+                left = left - np.uint32(1)
+                bit = codes >> left & np.uint32(1)
+                mixed = [(c ^ node * np.uint32(0x85EBCA6B)) * np.uint32(0xC2B2AE35) for c in some]
+                yield min(place, PLACES - 1), at, bit, [((m ^ m >> 15) * np.uint32(0x27D4EB2F)) >> np.uint32(32 - SLOT_BITS) for m in mixed]
+                node, place = node * np.uint32(2) + bit, place + 1
+                on = left > 0
+                if not on.all():
+                    codes, left, node, at, some = codes[on], left[on], node[on], at[on], [c[on] for c in some]
+
+    def inputs(self, place: int, slots: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """The set of weights to use for each bit, and the predictors' guesses."""
+        gate = np.full(len(slots[0]), place * (self.orders + 1))
         for k, s in enumerate(slots):
             gate += self.seen[k][s]
-        return gate, np.stack([self.guess[k][s] for k, s in enumerate(slots)], 1)
-
-    def learn(self, words: pa.Array) -> None:
-        """Takes the words in turn, corrects the weights after every few, and
-        then fits the adaptive map to the mixed predictions."""
-        told = []
-        for _, _, codes, contexts in spelled(words):
-            for at, bit, slots in bit_slots(codes, contexts):
-                told.append((np.full(len(bit), at), bit, *self._inputs(at, slots), np.arange(len(bit))))
-        if not told:
-            return
-        place, bits, gates, guesses, order = map(np.concatenate, zip(*told))
-        turn = np.argsort(order, kind="stable")
-        for _ in range(2):
-            for a in range(0, len(turn), STEP):
-                now = turn[a : a + STEP]
-                gate, x = gates[now], guesses[now]
-                error = bits[now] - squash((self.weights[gate] * x).sum(1))
-                for k in range(len(ORDERS)):
-                    change = np.bincount(gate, error * x[:, k], len(self.weights))
-                    self.weights[:, k] += RATE * change / np.sqrt(1 + np.bincount(gate, minlength=len(self.weights)))
-        level = self._level((self.weights[gates] * guesses).sum(1))
-        cell = place * LEVELS + level
-        hits, tries = np.bincount(cell, bits, self.map.size), np.bincount(cell, minlength=self.map.size)
-        self.map = ((hits + 20 * self.map.ravel()) / (tries + 20)).reshape(8, -1).astype(np.float32)
+        return gate, np.stack([self.guess[k][s] for k, s in enumerate(slots)], 1).astype(np.float32)
 
     @staticmethod
-    def _level(x: np.ndarray) -> np.ndarray:
+    def level(x: np.ndarray) -> np.ndarray:
         return np.rint((np.clip(x, -8, 8) + 8) * ((LEVELS - 1) / 16)).astype(np.int64)
 
-    def log2(self, words: pa.Array) -> np.ndarray:
-        """Log-probability of every word, in bits."""
-        out = np.zeros(len(words))
-        for first, starts, codes, contexts in spelled(words):
-            bits_told = np.zeros(len(codes))
-            for at, bit, slots in bit_slots(codes, contexts):
-                gate, x = self._inputs(at, slots)
-                mixed = np.einsum("ij,ij->i", self.weights[gate], x)
-                one = (squash(mixed) + self.map[at][self._level(mixed)]) / 2
-                bits_told += np.log2(np.clip(np.where(bit, one, 1 - one), 1e-5, 1))
-            out[first : first + len(starts)] = np.add.reduceat(bits_told, starts)
+    def log2(self, sequences: pa.Array) -> np.ndarray:
+        """Log-probability of every sequence, in bits."""
+        out, weights = np.zeros(len(sequences)), self.weights.astype(np.float32)
+        for first, starts, symbols, contexts in self.blocks(sequences):
+            told = np.zeros(len(symbols))
+            for place, at, bit, slots in self.bits(symbols, contexts):
+                gate, x = self.inputs(place, slots)
+                mixed = np.einsum("ij,ij->i", weights[gate], x)
+                one = (squash(mixed) + self.map[place][self.level(mixed)]) / 2
+                told[at] += np.log2(np.clip(np.where(bit, one, 1 - one), 1e-6, 1))
+            out[first : first + len(starts)] = np.add.reduceat(told, starts)
         return out
 
-
-def block_dictionaries(docs: DataFrame, groups: int) -> DataFrame:
+    def fit(self, df: DataFrame) -> Mixer:
+        """Learns from column ``sequence`` of all rows. Weights are learned on the
+        rows marked ``tuning``, while the predictors know only the other ones;
+        then these rows join what the predictors know."""
+        counted = self._count(df)
+        self._set(counted, "known")
+        self._tune(df.where("tuning"))
+        self._set(counted, "all")
+        return self
+
+    def _set(self, counted: list, which: str) -> None:
+        shape, width = (self.orders, 1 << SLOT_BITS), (1 << SLOT_BITS) // PARTS
+        self.guess, self.seen = np.zeros(shape, np.float16), np.zeros(shape, np.uint8)
+        for row in counted:
+            k, part = divmod(row["part"], PARTS)
+            slots = slice(part * width, (part + 1) * width)
+            self.guess[k, slots] = np.frombuffer(row[f"{which}_guess"], np.float16)
+            self.seen[k, slots] = np.frombuffer(row[f"{which}_seen"], np.uint8)
+
+    def _count(self, df: DataFrame) -> list:
+        """How often each bit value followed each context slot, as guesses. Gives
+        as many rows as there are parts of the table, whatever the input."""
+        size, orders = 2 << SLOT_BITS, self.orders
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            table = np.zeros((orders, 2, size), np.uint32)
+            for batch in batches:
+                tuning = batch.column("tuning").to_numpy(zero_copy_only=False).astype(bool)
+                for t in (0, 1):
+                    for _, _, symbols, contexts in self.blocks(batch.column("sequence").filter(pa.array(tuning == t))):
+                        for _, _, bit, slots in self.bits(symbols, contexts):
+                            for k, s in enumerate(slots):
+                                np.add.at(table[k, t], s * np.uint32(2) + bit, np.uint32(1))
+            for k in range(orders):
+                for part in range(PARTS):
+                    held = np.ascontiguousarray(table[k, :, part * (size // PARTS) : (part + 1) * (size // PARTS)])
+                    if held.any():
+                        yield pa.RecordBatch.from_arrays([pa.array([k * PARTS + part], pa.int32()), pa.array([pa.compress(held, "zstd", asbytes=True)])], names=["part", "counts"])
+
+        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums: dict[int, np.ndarray] = {}
+            for batch in batches:
+                for part, counts in zip(batch.column("part").to_pylist(), batch.column("counts")):
+                    held = np.frombuffer(pa.decompress(counts.as_buffer(), size // PARTS * 8, "zstd"), np.uint32)
+                    sums[part] = sums.get(part, 0) + held.astype(np.int64)
+            for part, counts in sums.items():
+                known, tuning = counts.reshape(2, -1, 2)
+                told = []
+                for n in (known, known + tuning):
+                    told += [np.log((n[:, 1] + 0.4) / (n[:, 0] + 0.4)).astype(np.float16).tobytes(), (n.sum(1) > 1).astype(np.uint8).tobytes()]
+                yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), *[pa.array([x]) for x in told]], names=names)
+
+        names = ["part", "known_guess", "known_seen", "all_guess", "all_seen"]
+        parts = df.select("sequence", "tuning").mapInArrow(count, "part int, counts binary").repartition("part")
+        return parts.mapInArrow(add, "part int, " + ", ".join(f"{n} binary" for n in names[1:])).collect()
+
+    def _tune(self, df: DataFrame) -> None:
+        """Every task goes through its rows and corrects the weights after every
+        few symbols; the tasks' weights are averaged by the bits behind them. The
+        adaptive map is fitted to the mixed predictions on the way."""
+        shared = df.sparkSession.sparkContext.broadcast(self)
+
+        def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            model = shared.value
+            weights, gates = model.weights.copy(), len(model.weights)
+            behind, hits, tries = np.zeros(gates), np.zeros(model.map.size), np.zeros(model.map.size)
+            for batch in batches:
+                for _, _, symbols, contexts in model.blocks(batch.column("sequence")):
+                    for place, _, bit, slots in model.bits(symbols, contexts):
+                        gate, x = model.inputs(place, slots)
+                        mixed = (weights[gate] * x).sum(1)
+                        error, n = bit - squash(mixed), np.bincount(gate, minlength=gates)
+                        for k in range(x.shape[1]):
+                            weights[:, k] += RATE * np.bincount(gate, error * x[:, k], gates) / np.sqrt(1 + n)
+                        cell = place * LEVELS + model.level(mixed)
+                        behind += n
+                        hits += np.bincount(cell, bit, len(hits))
+                        tries += np.bincount(cell, minlength=len(tries))
+            values = np.concatenate([(weights * behind[:, None]).ravel(), behind, hits, tries])
+            at = np.flatnonzero(values)
+            yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(values[at])], names=["at", "value"])
+
+        gates, orders = self.weights.shape
+        sums = np.zeros(gates * (orders + 1) + 2 * self.map.size)
+        for at, value in df.select("sequence").mapInArrow(learn, "at long, value double").groupBy("at").agg(F.sum("value")).collect():
+            sums[at] = value
+        weights, behind, hits, tries = np.split(sums, np.cumsum([gates * orders, gates, self.map.size]))
+        self.weights = np.where(behind[:, None] > 0, weights.reshape(gates, orders) / np.maximum(behind, 1)[:, None], self.weights)
+        self.map = ((hits + 20 * self.map.ravel()) / (tries + 20)).reshape(self.map.shape)
+
+
+def block_dictionaries(docs: DataFrame) -> DataFrame:
     """Splits texts into words, block by block. Per distinct word of a block: its
-    number ``at`` and its counts in rows to learn from, by group (``c0`` and so
-    on), and in those that the mixer learns from (``tuned``). Per document, ``word`` null: the numbers of
-    its words (``ats``) and their counts (``times``). The empty word is the end
-    of a text."""
+    number ``at`` and how often rows to learn from (``c``) and those of fold 1
+    (``tuned``) have it. Per document, ``word`` null: the numbers of its words in
+    order (``ats``). The empty word, number 0, is the end of a text."""
     kind = docs.schema["_doc"].dataType.simpleString()
-    counts = [*[f"c{g}" for g in range(groups)], "tuned"]
-    schema = f"block long, at int, word string, {', '.join(f'{c} long' for c in counts)}, _doc {kind}, held_out boolean, n_bytes long, ats binary, times binary"
+    schema = f"block long, at int, word string, c long, tuned long, _doc {kind}, fold int, n_bytes long, ats binary"
     names = [x.split(" ")[0] for x in schema.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,7 +250,7 @@ def block_dictionaries(docs: DataFrame, groups: int) -> DataFrame:
         for batch in batches:
             if not len(batch):
                 continue
-            texts, fold, group = batch.column("_text").fill_null(""), *(batch.column(c).to_numpy() for c in ("_fold", "_group"))
+            texts, fold = batch.column("_text").fill_null(""), batch.column("_fold").to_numpy()
             lists, words = [], []
             for a in range(0, len(batch), DOCS_AT_ONCE):
                 # A copy, as Arrow misreads the offsets of a lower-cased slice.
@@ -193,93 +259,47 @@ def block_dictionaries(docs: DataFrame, groups: int) -> DataFrame:
                 lists.append(np.diff(found.offsets.to_numpy()))
                 words.append(found.flatten().dictionary_encode())
             end = pa.array([""], pa.large_string()).dictionary_encode()
-            words = pa.chunked_array([end, *words]).unify_dictionaries().chunks[1:]  # the end of a text is word 0
+            words = pa.chunked_array([end, *words]).unify_dictionaries().chunks[1:]
             dictionary = words[0].dictionary
             size = len(dictionary)
-            counted, ats, times = np.zeros((len(counts), size), np.int64), [], []
+            counted, ats = np.zeros((2, size), np.int64), []
             for a, lengths, part in zip(range(0, len(batch), DOCS_AT_ONCE), lists, words):
                 at, row = part.indices.to_numpy(), np.repeat(np.arange(len(lengths)), lengths)
-                pairs = np.concatenate([(row * size + at)[at > 0], np.arange(len(lengths)) * size])
-                pairs, n = np.unique(pairs, return_counts=True)
-                row, at = np.divmod(pairs, size)
-                row_fold, row_group = fold[a + row], group[a + row]
-                for c, f in enumerate([*[(row_fold > 0) & (row_group == g) for g in range(groups)], row_fold == 1]):
-                    counted[c] += np.bincount(at[f], n[f], size).astype(np.int64)
-                cuts = np.searchsorted(row, np.arange(1, len(lengths)))
-                for out, values in ((ats, at), (times, n)):
-                    out += [x.astype(np.int32).tobytes() for x in np.split(values, cuts)]
+                at, row = at[at > 0], row[at > 0]  # outer white space leaves empty words
+                ends = np.searchsorted(row, np.arange(len(lengths)), "right")
+                at, row = np.insert(at, ends, 0).astype(np.int32), np.insert(row, ends, np.arange(len(lengths)))
+                for c, least, most in ((0, 1, np.inf), (1, 1, 1)):
+                    of = fold[a + row]
+                    counted[c] += np.bincount(at[(of >= least) & (of <= most)], minlength=size)
+                ats += [x.tobytes() for x in np.split(at, ends[:-1] + np.arange(1, len(ends)))]
             nulls = lambda n, *columns: [pa.nulls(n, t) for t in columns]
             told = [pa.array(np.full(size, block)), pa.array(np.arange(size, dtype=np.int32)), dictionary.cast(pa.string()), *map(pa.array, counted)]
-            entries = pa.RecordBatch.from_arrays([*told, *nulls(size, batch.column("_doc").type, pa.bool_(), pa.int64(), pa.binary(), pa.binary())], names=names)
+            entries = pa.RecordBatch.from_arrays([*told, *nulls(size, batch.column("_doc").type, pa.int32(), pa.int64(), pa.binary())], names=names)
             del words, told, counted
             for a in range(0, size, ROWS_AT_ONCE):
                 yield entries.slice(a, ROWS_AT_ONCE)
             n = len(batch)
-            empty = nulls(n, pa.int32(), pa.string(), *[pa.int64()] * len(counts))
-            told = [batch.column("_doc"), pa.array(fold == 0), pc.binary_length(texts).cast(pa.int64()), pa.array(ats, pa.binary()), pa.array(times, pa.binary())]
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(n, block)), *empty, *told], names=names)
+            told = [batch.column("_doc"), batch.column("_fold"), pc.binary_length(texts).cast(pa.int64()), pa.array(ats, pa.binary())]
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(n, block)), *nulls(n, pa.int32(), pa.string(), pa.int64(), pa.int64()), *told], names=names)
             block += 1
-            del texts, dictionary, entries, ats, times, told
+            del texts, dictionary, entries, ats, told
             pa.default_memory_pool().release_unused()
 
     return docs.mapInArrow(run, schema)
 
 
-def score_texts(df: DataFrame, fold: Column, group: Column, doc: str = "doc_id", text: str = "text") -> DataFrame:
-    """Scores every text by a model learned from the rows of ``df`` whose
-    ``fold`` is not 0; mixing weights are learned from the words that only rows
-    of fold 1 have. ``group`` splits the rows to learn from; which group a text
-    is in plays no part in its own score.
-
-    A text is its words, lower-cased in A-Z and cut at ASCII white space, then an
-    end. Returns per row: ``doc``, ``held_out`` (fold 0), ``n_tokens``,
-    ``n_known`` (tokens seen in learning), ``train_tokens``, ``base_score`` (a
-    smoothed unigram model's log10 probability), ``score`` (this model's) and
-    ``bits_per_byte`` of the text. A null text is an empty one; a null fold is
-    held out. Repeated rows are each scored; no other column is used.
-    """
-    learned = df.where(F.coalesce(fold.cast("int"), F.lit(0)) > 0)  # held-out rows don't choose the groups either
-    most = [r[0] for r in learned.groupBy(group.cast("string").alias("g")).count().where("g is not null").orderBy(F.desc("count"), "g").limit(GROUPS).collect()]
-    numbers = F.coalesce(F.array_position(F.array(*map(F.lit, most)).cast("array<string>"), group.cast("string")), F.lit(0)).cast("int")
-    docs = df.select(F.col(doc).alias("_doc"), F.col(text).alias("_text"), F.coalesce(fold.cast("int"), F.lit(0)).alias("_fold"), numbers.alias("_group"))
-    groups = [f"c{g}" for g in range(len(most) + 1)]
-    blocks = written(block_dictionaries(docs, len(groups)), "word-blocks")
-    entries = blocks.where("word is not null")
-    vocabulary = written(entries.groupBy("word").agg(*[F.sum(c).alias(c) for c in [*groups, "tuned"]]).withColumn("c", sum(map(F.col, groups))), "vocabulary")
-    new = (F.col("c") == F.col("tuned")) & (F.col("tuned") > 0)
-    sums = [F.sum("c"), F.count_if(F.col("c") > 0), F.sum("tuned"), F.sum(F.when(new, F.col("c"))), *map(F.sum, groups)]
-    tokens, distinct, tuned, novel, *sizes = (x or 0 for x in vocabulary.agg(*sums).first())
-    unseen = (novel + 1) / (tuned + 2)  # share of tokens that no earlier text has
-
-    mixer = Mixer(count_bits(vocabulary.where((F.col("c") > 0) & ~new)))
-    sample = vocabulary.where(new).orderBy(F.xxhash64("word"), "word").limit(MIXER_WORDS).select("word")
-    mixer.learn(pa.array([r.word for r in sample.collect()], pa.string()))
-    shared = df.sparkSession.sparkContext.broadcast(mixer)
+def coded_texts(blocks: DataFrame, prices: DataFrame, tokens: int, distinct: int) -> DataFrame:
+    """Per document its ``sequence`` of word codes, and sums over its words: how
+    many there are and are known, the base score, and ``rest``, the log10
+    probability of words without a code, once it is known that they have none.
+    ``prices`` has every word's count ``c``, ``number`` and ``rest``."""
+    priced = blocks.where("word is not null").select("block", "at", "word").join(prices, "word").drop("word")
+    texts = blocks.where("word is null").select("block", "_doc", "fold", "n_bytes", "ats")
+    kind = blocks.schema["_doc"].dataType.simpleString()
+    schema = f"_doc {kind}, fold int, n_bytes long, n_tokens long, n_known long, base_score double, rest double, sequence binary"
+    names = [x.split(" ")[0] for x in schema.split(", ")]
 
-    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            bits = pa.array(shared.value.log2(batch.column("word")).astype(np.float32))
-            yield pa.RecordBatch.from_arrays([*batch.columns, bits], names=[*batch.schema.names, "spelling"])
-
-    values = [*groups, "spelling"]
-    prices = vocabulary.select("word", *groups)
-    prices = prices.mapInArrow(spell, prices.withColumn("spelling", F.lit(0.0).cast("float")).schema)
-    priced = entries.select("block", "at", "word").join(prices, "word").drop("word")
-    texts = blocks.where("word is null").select("block", "_doc", "held_out", "n_bytes", "ats", "times")
-    sizes = np.array(sizes, float)
-    prior = np.log10((sizes + 1) / (tokens + len(sizes)))
-
-    def prices_of(counts: np.ndarray, spelling: np.ndarray) -> np.ndarray:
-        """Per word: whether it is known, its base score and its log-probability
-        in each group."""
-        c = counts.sum(1)
-        base = np.log10((c + 0.1) / (tokens + 0.1 * (distinct + 1)))
-        overall = GROUP_PRIOR * c[:, None] / max(tokens, 1)
-        spelled_out = unseen * np.exp2(np.maximum(spelling, -1000.0))
-        found = np.log10(spelled_out[:, None] + (1 - unseen) * (counts + overall) / (sizes + GROUP_PRIOR))
-        return np.column_stack([c > 0, base, found])
-
-    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, held, table = None, [], None
         for batch in batches:
             blocks_here = batch.column("block").to_numpy()
@@ -290,33 +310,83 @@ def score_texts(df: DataFrame, fold: Column, group: Column, doc: str = "doc_id",
                 if blocks_here[a] != block:
                     block, held, table = blocks_here[a], [], None
                 part = batch.slice(a, b - a)
-                words = part.filter(pc.is_valid(part.column("at")))
+                words, rows = part.filter(pc.is_valid(part.column("at"))), part.filter(pc.is_null(part.column("at")))
                 if len(words):
-                    at, *counts, spelling = (words.column(n).to_numpy(zero_copy_only=False) for n in ("at", *values))
-                    held.append((at, prices_of(np.stack(counts, 1).astype(float), spelling.astype(float))))
-                rows = part.filter(pc.is_null(part.column("at")))
+                    held.append([words.column(n).to_numpy(zero_copy_only=False) for n in ("at", "c", "number", "rest")])
                 if not len(rows):
                     continue
                 if table is None:
-                    table = np.empty((sum(len(at) for at, _ in held), 2 + len(groups)))
-                    for at, told in held:
-                        table[at] = told
-                    held = []
-                out = np.empty((len(rows), 4))
-                for i, (ats, times) in enumerate(zip(rows.column("ats"), rows.column("times"))):
-                    n = np.frombuffer(times.as_buffer(), np.int32)
-                    known, base, *found = n @ table[np.frombuffer(ats.as_buffer(), np.int32)]
-                    found = prior + found
-                    out[i] = n.sum(), known, base, found.max() + np.log10((10 ** (found - found.max())).sum())
-                whole = [pa.array(out[:, i].astype(np.int64)) for i in (0, 1)]
-                bits = -out[:, 3] * np.log2(10) / np.maximum(rows.column("n_bytes").to_numpy(), 1)
-                yield pa.RecordBatch.from_arrays(
-                    [rows.column("_doc"), rows.column("held_out"), *whole, pa.array(np.full(len(rows), tokens)), *map(pa.array, (out[:, 2], out[:, 3], bits))],
-                    names=["doc", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"],
-                )
+                    at, c, number, rest = map(np.concatenate, zip(*held))
+                    table, numbers, held = np.empty((len(at), 3)), np.empty(len(at), np.uint16), []
+                    table[at] = np.column_stack([c > 0, np.log10((c + 0.1) / (tokens + 0.1 * (distinct + 1))), rest])
+                    numbers[at] = number
+                sums, sequences = np.empty((len(rows), 4)), []
+                for i, ats in enumerate(rows.column("ats")):
+                    at = np.frombuffer(ats.as_buffer(), np.int32)
+                    sums[i] = len(at), *table[at].sum(0)
+                    sequences.append(numbers[at].tobytes())
+                whole = [pa.array(sums[:, i].astype(np.int64)) for i in (0, 1)]
+                yield pa.RecordBatch.from_arrays([*[rows.column(n) for n in names[:3]], *whole, *map(pa.array, (sums[:, 2], sums[:, 3])), pa.array(sequences, pa.binary())], names=names)
 
     together = priced.unionByName(texts, allowMissingColumns=True)
     # A block's words come before its documents.
-    dealt = together.repartition("block").sortWithinPartitions("block", F.col("at").isNull())
-    schema = f"doc {docs.schema['_doc'].dataType.simpleString()}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double, bits_per_byte double"
-    return dealt.mapInArrow(total, schema).withColumnRenamed("doc", doc)
+    return together.repartition("block").sortWithinPartitions("block", F.col("at").isNull()).mapInArrow(run, schema)
+
+
+def score_texts(df: DataFrame, fold: Column, doc: str = "doc_id", text: str = "text") -> DataFrame:
+    """Scores every text by a model learned from the rows of ``df`` whose
+    ``fold`` is not 0; those of fold 1 also serve to learn the mixing weights.
+
+    A text is its words, lower-cased in A-Z and cut at ASCII white space, then an
+    end. Returns per row: ``doc``, ``held_out`` (fold 0), ``n_tokens``,
+    ``n_known`` (tokens seen in learning), ``train_tokens``, ``base_score`` (a
+    smoothed unigram model's log10 probability), ``score`` (this model's) and
+    ``bits_per_byte`` of the text. A null text is an empty one; a null fold is
+    held out. Repeated rows are each scored; no other column is used.
+    """
+    docs = df.select(F.col(doc).alias("_doc"), F.col(text).alias("_text"), F.coalesce(fold.cast("int"), F.lit(0)).alias("_fold"))
+    blocks = written(block_dictionaries(docs), "word-blocks")
+    vocabulary = written(blocks.where("word is not null").groupBy("word").agg(F.sum("c").alias("c"), F.sum("tuned").alias("tuned")), "vocabulary")
+    frequent = vocabulary.where((F.col("c") >= CODED_FROM) & (F.length("word") <= CODED_LENGTH)).orderBy(F.desc("c"), "word").limit(CODED_WORDS).select("word", "c").collect()
+    coded = df.sparkSession.createDataFrame([(r.word, i + 1) for i, r in enumerate(frequent)], "word string, number int")
+    vocabulary = vocabulary.join(F.broadcast(coded), "word", "left").withColumn("number", F.coalesce("number", F.lit(0)))
+
+    other, new = F.col("number") == 0, (F.col("c") == F.col("tuned")) & (F.col("tuned") > 0)
+    sums = [F.sum("c"), F.count_if(F.col("c") > 0), F.sum(F.when(other, F.col("c"))), F.sum(F.when(other, F.col("tuned"))), F.sum(F.when(other & new, F.col("c")))]
+    tokens, distinct, others, tuned, novel = (x or 0 for x in vocabulary.agg(*sums).first())
+    unseen = (novel + 1) / (tuned + 2)  # share of words without a code that no earlier text has
+
+    spelling = F.encode(F.concat("word", F.lit(" ")), "UTF-8").alias("sequence")
+    letters = Mixer(np.arange(256, dtype=np.uint32), np.full(256, 8, np.uint32), LETTERS_BACK)
+    letters.fit(vocabulary.where("c > 0").select(spelling, new.alias("tuning")))
+    frequency = F.col("c") * ((1 - unseen) / max(others, 1))
+    spelled = with_log2(vocabulary.select("word", "c", "number", spelling), letters, "bits")
+    rest = F.when(other, F.log10(frequency + unseen * F.pow(F.lit(2.0), F.greatest("bits", F.lit(-1000.0))))).otherwise(0.0)
+    texts = written(coded_texts(blocks, spelled.select("word", "c", "number", rest.alias("rest")), tokens, distinct), "coded-texts")
+
+    words = Mixer(*short_codes(np.array([others + 1, *[r.c for r in frequent], *[0] * (CODED_WORDS - len(frequent))], float)), WORDS_BACK, COMMON_WORDS)
+    words.fit(texts.where("fold > 0").select("sequence", (F.col("fold") == 1).alias("tuning")))
+    score = F.col("bits") * float(np.log10(2)) + F.col("rest")
+    return with_log2(texts, words, "bits").select(
+        F.col("_doc").alias(doc),
+        (F.col("fold") == 0).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        score.alias("score"),
+        (-score * float(np.log2(10)) / F.greatest("n_bytes", F.lit(1))).alias("bits_per_byte"),
+    )
+
+
+def with_log2(df: DataFrame, mixer: Mixer, out: str) -> DataFrame:
+    """Replaces column ``sequence`` by its log-probability in bits."""
+    shared = df.sparkSession.sparkContext.broadcast(mixer)
+    kept = [c for c in df.columns if c != "sequence"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bits = pa.array(shared.value.log2(batch.column("sequence")))
+            yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in kept], bits], names=[*kept, out])
+
+    return df.mapInArrow(run, df.select(*kept, F.lit(0.0).alias(out)).schema)

@@ -100,7 +100,7 @@ def test_scores_match_a_plain_unigram_base_and_beat_it_on_new_texts(spark):
     texts = [" ".join((w := common[("en", "de")[i % 2]].split())[(i * k) % 10] for k in range(40)) for i in range(300)] + TEXTS
     rows = [(i, t, ("en", "de")[i % 2]) for i, t in enumerate(texts)]
     df = spark.createDataFrame(rows, "doc_id long, text string, lang string")
-    got = {r.doc_id: r for r in score_texts(df, F.col("doc_id") % 10, F.col("lang")).collect()}
+    got = {r.doc_id: r for r in score_texts(df, F.col("doc_id") % 10).collect()}
     tokens = lambda t: [*WORDS.findall("".join(c.lower() if "A" <= c <= "Z" else c for c in t or "")), ""]
     counts = Counter(w for i, t, _ in rows if i % 10 for w in tokens(t))
     total = sum(counts.values())
