@@ -39,11 +39,12 @@ CODED_LENGTH = 64  # characters that it has at most
 SLOT_BITS = 20
 PARTS = 32  # that a table of counts is summed in
 PLACES = 16  # bits of a code with weights of their own; later ones share the last
-CHUNK = 1 << 19  # symbols whose contexts are hashed at a time
+CHUNK = 1 << 17  # symbols whose contexts are hashed at a time
 STEP = 1 << 13  # symbols between two updates of the weights
 RATE = 0.02
 DOCS_AT_ONCE = 500  # texts split into words at a time
 ROWS_AT_ONCE = 1 << 15  # entries handed to Spark at a time
+FINE = 128  # steps that mixed predictions are priced in, per unit of the logistic scale
 LEVELS = 33  # of the adaptive map, between -8 and 8 on the logistic scale
 
 squash = lambda x: 1 / (1 + np.exp(-x))
@@ -71,7 +72,9 @@ class Mixer:
         self.codes, self.lengths, self.back, self.common = codes, lengths, back, common
         self.orders = len(back) + (common > 0)
         self.kind = np.dtype(np.uint8 if len(codes) <= 256 else np.uint16)
-        self.guess = self.seen = None  # per predictor and slot; learned by fit
+        # Per predictor and slot its guess in steps of 1/1024; the lowest bit tells
+        # whether the context has been seen before. Learned by fit.
+        self.table = np.zeros((self.orders, 1), np.int16)
         # A set of weights per place in a code and number of contexts seen.
         self.weights = np.full((PLACES * (self.orders + 1), self.orders), 1.5 / self.orders)
         self.map = np.tile(squash(np.linspace(-8, 8, LEVELS)), (PLACES, 1))
@@ -123,25 +126,30 @@ class Mixer:
 
     def inputs(self, place: int, slots: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         """The set of weights to use for each bit, and the predictors' guesses."""
-        gate = np.full(len(slots[0]), place * (self.orders + 1))
-        for k, s in enumerate(slots):
-            gate += self.seen[k][s]
-        return gate, np.stack([self.guess[k][s] for k, s in enumerate(slots)], 1).astype(np.float32)
+        found = np.empty((len(slots), len(slots[0])), np.int16)
+        for held, s, out in zip(self.table, slots, found):
+            held.take(s, out=out, mode="wrap")
+        gate = (found & 1).sum(0, dtype=np.intp) + place * (self.orders + 1)
+        return gate, found * np.float32(1 / 1024)
 
     @staticmethod
     def level(x: np.ndarray) -> np.ndarray:
-        return np.rint((np.clip(x, -8, 8) + 8) * ((LEVELS - 1) / 16)).astype(np.int64)
+        return ((np.clip(x, -8, 8) + 8) * ((LEVELS - 1) / 16) + 0.5).astype(np.intp)
 
     def log2(self, sequences: pa.Array) -> np.ndarray:
         """Log-probability of every sequence, in bits."""
-        out, weights = np.zeros(len(sequences)), self.weights.astype(np.float32)
+        out, weights = np.zeros(len(sequences)), self.weights.T.astype(np.float32)
+        # What either bit value costs, per place and mixed prediction from -12 to 12.
+        mixes = np.arange(-12 * FINE, 12 * FINE + 1) / FINE
+        one = (squash(mixes) + self.map[:, self.level(mixes)]) / 2
+        prices = np.log2(np.maximum(np.stack([1 - one, one], 2), 1e-6)).reshape(PLACES, -1)
         for first, starts, symbols, contexts in self.blocks(sequences):
             told = np.zeros(len(symbols))
             for place, at, bit, slots in self.bits(symbols, contexts):
                 gate, x = self.inputs(place, slots)
-                mixed = np.einsum("ij,ij->i", weights[gate], x)
-                one = (squash(mixed) + self.map[place][self.level(mixed)]) / 2
-                told[at] += np.log2(np.clip(np.where(bit, one, 1 - one), 1e-6, 1))
+                mixed = (weights.take(gate, axis=1) * x).sum(0)
+                cell = ((np.clip(mixed, -12, 12) + 12) * FINE + 0.5).astype(np.intp)
+                told[at] += prices[place].take(2 * cell + bit)
             out[first : first + len(starts)] = np.add.reduceat(told, starts)
         return out
 
@@ -156,13 +164,10 @@ class Mixer:
         return self
 
     def _set(self, counted: list, which: str) -> None:
-        shape, width = (self.orders, 1 << SLOT_BITS), (1 << SLOT_BITS) // PARTS
-        self.guess, self.seen = np.zeros(shape, np.float16), np.zeros(shape, np.uint8)
+        self.table = np.zeros((self.orders, PARTS, (1 << SLOT_BITS) // PARTS), np.int16)
         for row in counted:
-            k, part = divmod(row["part"], PARTS)
-            slots = slice(part * width, (part + 1) * width)
-            self.guess[k, slots] = np.frombuffer(row[f"{which}_guess"], np.float16)
-            self.seen[k, slots] = np.frombuffer(row[f"{which}_seen"], np.uint8)
+            self.table[divmod(row["part"], PARTS)] = np.frombuffer(row[which], np.int16)
+        self.table = self.table.reshape(self.orders, -1)
 
     def _count(self, df: DataFrame) -> list:
         """How often each bit value followed each context slot, as guesses. Gives
@@ -177,7 +182,9 @@ class Mixer:
                     for _, _, symbols, contexts in self.blocks(batch.column("sequence").filter(pa.array(tuning == t))):
                         for _, _, bit, slots in self.bits(symbols, contexts):
                             for k, s in enumerate(slots):
-                                np.add.at(table[k, t], s * np.uint32(2) + bit, np.uint32(1))
+                                np.add.at(table[k, t], (s * np.uint32(2) + bit).astype(np.intp), np.uint32(1))
+                del batch
+                pa.default_memory_pool().release_unused()
             for k in range(orders):
                 for part in range(PARTS):
                     held = np.ascontiguousarray(table[k, :, part * (size // PARTS) : (part + 1) * (size // PARTS)])
@@ -194,12 +201,12 @@ class Mixer:
                 known, tuning = counts.reshape(2, -1, 2)
                 told = []
                 for n in (known, known + tuning):
-                    told += [np.log((n[:, 1] + 0.4) / (n[:, 0] + 0.4)).astype(np.float16).tobytes(), (n.sum(1) > 1).astype(np.uint8).tobytes()]
-                yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), *[pa.array([x]) for x in told]], names=names)
+                    guess = np.clip(np.log((n[:, 1] + 0.4) / (n[:, 0] + 0.4)), -15, 15)
+                    told.append((np.rint(guess * 512).astype(np.int16) * 2 + (n.sum(1) > 1)).astype(np.int16).tobytes())
+                yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), *[pa.array([x]) for x in told]], names=["part", "known", "all"])
 
-        names = ["part", "known_guess", "known_seen", "all_guess", "all_seen"]
         parts = df.select("sequence", "tuning").mapInArrow(count, "part int, counts binary").repartition("part")
-        return parts.mapInArrow(add, "part int, " + ", ".join(f"{n} binary" for n in names[1:])).collect()
+        return parts.mapInArrow(add, "part int, known binary, all binary").collect()
 
     def _tune(self, df: DataFrame) -> None:
         """Every task goes through its rows and corrects the weights after every
@@ -215,10 +222,10 @@ class Mixer:
                 for _, _, symbols, contexts in model.blocks(batch.column("sequence")):
                     for place, _, bit, slots in model.bits(symbols, contexts):
                         gate, x = model.inputs(place, slots)
-                        mixed = (weights[gate] * x).sum(1)
+                        mixed = (weights[gate].T * x).sum(0)
                         error, n = bit - squash(mixed), np.bincount(gate, minlength=gates)
-                        for k in range(x.shape[1]):
-                            weights[:, k] += RATE * np.bincount(gate, error * x[:, k], gates) / np.sqrt(1 + n)
+                        for k in range(len(x)):
+                            weights[:, k] += RATE * np.bincount(gate, error * x[k], gates) / np.sqrt(1 + n)
                         cell = place * LEVELS + model.level(mixed)
                         behind += n
                         hits += np.bincount(cell, bit, len(hits))
@@ -327,6 +334,8 @@ def coded_texts(blocks: DataFrame, prices: DataFrame, tokens: int, distinct: int
                     sequences.append(numbers[at].tobytes())
                 whole = [pa.array(sums[:, i].astype(np.int64)) for i in (0, 1)]
                 yield pa.RecordBatch.from_arrays([*[rows.column(n) for n in names[:3]], *whole, *map(pa.array, (sums[:, 2], sums[:, 3])), pa.array(sequences, pa.binary())], names=names)
+                del part, words, rows, sequences
+                pa.default_memory_pool().release_unused()
 
     together = priced.unionByName(texts, allowMissingColumns=True)
     # A block's words come before its documents.
@@ -388,5 +397,7 @@ def with_log2(df: DataFrame, mixer: Mixer, out: str) -> DataFrame:
         for batch in batches:
             bits = pa.array(shared.value.log2(batch.column("sequence")))
             yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in kept], bits], names=[*kept, out])
+            del batch, bits
+            pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, df.select(*kept, F.lit(0.0).alias(out)).schema)
