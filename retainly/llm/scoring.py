@@ -40,7 +40,7 @@ SLOT_BITS = 20
 PARTS = 32  # that a table of counts is summed in
 PLACES = 16  # bits of a code with weights of their own; later ones share the last
 CHUNK = 1 << 17  # symbols whose contexts are hashed at a time
-STEP = 1 << 13  # symbols between two updates of the weights
+STEP = 1 << 13  # symbols whose bits are looked up at a time, between two updates of the weights
 RATE = 0.02
 DOCS_AT_ONCE = 500  # texts split into words at a time
 ROWS_AT_ONCE = 1 << 15  # entries handed to Spark at a time
@@ -64,24 +64,40 @@ def short_codes(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return codes, lengths
 
 
+def scattered(values: np.ndarray) -> np.ndarray:
+    """Hashes of which all bits depend on all bits of ``values``."""
+    values = (values ^ values >> np.uint32(15)) * np.uint32(0x2C1B3C6D)
+    values = (values ^ values >> np.uint32(12)) * np.uint32(0x297A2D39)
+    return values ^ values >> np.uint32(15)
+
+
 class Mixer:
     """Predicts sequences of symbols. A sequence is a binary value that holds the
     symbols' numbers: single bytes for up to 256 symbols, otherwise two bytes each."""
 
     def __init__(self, codes: np.ndarray, lengths: np.ndarray, back: tuple[int, ...], common: int = 0):
-        self.codes, self.lengths, self.back, self.common = codes, lengths, back, common
+        self.back, self.common = back, common
         self.orders = len(back) + (common > 0)
         self.kind = np.dtype(np.uint8 if len(codes) <= 256 else np.uint16)
+        # The codes bit by bit, one after another: place, value and a hash of the bits before.
+        self.lengths = lengths.astype(np.int64)
+        self.first = np.cumsum(self.lengths) - self.lengths
+        code, place = np.repeat(codes.astype(np.int64), self.lengths), np.arange(self.lengths.sum()) - np.repeat(self.first, self.lengths)
+        left = np.repeat(self.lengths, self.lengths) - place
+        self.nodes = scattered((1 << place | code >> left).astype(np.uint32))
+        self.values = (code >> (left - 1) & 1).astype(np.uint8)
+        self.places = np.minimum(place, PLACES - 1).astype(np.uint8)
         # Per predictor and slot its guess in steps of 1/1024; the lowest bit tells
         # whether the context has been seen before. Learned by fit.
-        self.table = np.zeros((self.orders, 1), np.int16)
+        self.table = np.zeros((self.orders, 1 << SLOT_BITS), np.int16)
         # A set of weights per place in a code and number of contexts seen.
         self.weights = np.full((PLACES * (self.orders + 1), self.orders), 1.5 / self.orders)
         self.map = np.tile(squash(np.linspace(-8, 8, LEVELS)), (PLACES, 1))
 
-    def blocks(self, sequences: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, list[np.ndarray]]]:
-        """Blocks of whole sequences as (first one, start of each, symbols,
-        hashes of their contexts). No context reaches back beyond the start."""
+    def blocks(self, sequences: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]]:
+        """Blocks of whole sequences as (first one, start of each, symbols, the
+        last common symbol before each or 0, hashes of the other contexts). No
+        context reaches back beyond the start."""
         whole = sequences.cast(pa.large_binary())
         ends = np.frombuffer(whole.buffers()[1], np.int64)[whole.offset : whole.offset + len(whole) + 1] // self.kind.itemsize
         data, first = np.frombuffer(whole.buffers()[2] or b"", self.kind), 0
@@ -90,47 +106,53 @@ class Mixer:
             symbols, starts = data[ends[first] : ends[last]], ends[first:last] - ends[first]
             place = np.arange(len(symbols)) - np.repeat(starts, np.diff(ends[first : last + 1]))
             hashed, contexts = np.zeros(len(symbols), np.uint32), []
-            for back in range(max(self.back) + 1):
-                if back:
-                    before = np.zeros(len(symbols), np.uint32)
-                    before[back:] = symbols[:-back]
-                    before[place < back] = 1 << 16
-                    hashed = (hashed ^ before) * np.uint32(0x9E3779B1) + np.uint32(back)
+            for back in range(1, max(self.back) + 1):
+                before = np.zeros(len(symbols), np.uint32)
+                before[back:] = symbols[:-back]
+                before[place < back] = 1 << 16
+                hashed = (hashed ^ before) * np.uint32(0x9E3779B1) + np.uint32(back)
                 if back in self.back:
-                    contexts.append(hashed)
+                    contexts.append(scattered(hashed))
+            group = np.zeros(len(symbols), np.uint32)
             if self.common:
                 at = np.arange(len(symbols))
                 last_common = np.maximum.accumulate(np.where((symbols > 0) & (symbols <= self.common), at, -1))
                 last_common = np.concatenate([[-1], last_common[:-1]])
-                contexts.append(np.where(last_common >= at - place, symbols[last_common], 0).astype(np.uint32) * np.uint32(0x9E3779B1))
-            yield first, starts, symbols, contexts
+                group = np.where(last_common >= at - place, symbols[last_common], 0).astype(np.uint32)
+            yield first, starts, symbols, group, contexts
             first = last
 
-    def bits(self, symbols: np.ndarray, contexts: list[np.ndarray]) -> Iterator[tuple[int, np.ndarray, np.ndarray, list[np.ndarray]]]:
-        """Bit after bit of the symbols' codes, some ``STEP`` symbols at a time:
-        place in the code, which symbols still have a bit there, its value, and
-        the slot of every context."""
+    def broad(self, group: np.ndarray) -> list[np.ndarray]:
+        """Hashes of the contexts that very many symbols share: none at all, and
+        the last common symbol."""
+        return [np.zeros(len(group), np.uint32)] * (0 in self.back) + [scattered(group + np.uint32(1 << 20))] * (self.common > 0)
+
+    def bits(self, symbols: np.ndarray, contexts: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]]:
+        """All bits of the symbols' codes, ``STEP`` symbols at a time: how many
+        each symbol has, their places in the code, their values, and the slots of
+        every context."""
         for a in range(0, len(symbols), STEP):
-            codes, left = self.codes[symbols[a : a + STEP]], self.lengths[symbols[a : a + STEP]]
-            some, at = [c[a : a + STEP] for c in contexts], np.arange(a, a + len(codes))
-            node, place = np.ones(len(codes), np.uint32), 0
-            while len(at):
-                left = left - np.uint32(1)
-                bit = codes >> left & np.uint32(1)
-                mixed = [(c ^ node * np.uint32(0x85EBCA6B)) * np.uint32(0xC2B2AE35) for c in some]
-                yield min(place, PLACES - 1), at, bit, [((m ^ m >> 15) * np.uint32(0x27D4EB2F)) >> np.uint32(32 - SLOT_BITS) for m in mixed]
-                node, place = node * np.uint32(2) + bit, place + 1
-                on = left > 0
-                if not on.all():
-                    codes, left, node, at, some = codes[on], left[on], node[on], at[on], [c[on] for c in some]
-
-    def inputs(self, place: int, slots: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        """The set of weights to use for each bit, and the predictors' guesses."""
-        found = np.empty((len(slots), len(slots[0])), np.int16)
-        for held, s, out in zip(self.table, slots, found):
-            held.take(s, out=out, mode="wrap")
-        gate = (found & 1).sum(0, dtype=np.intp) + place * (self.orders + 1)
-        return gate, found * np.float32(1 / 1024)
+            some = symbols[a : a + STEP]
+            n = self.lengths.take(some)
+            at = np.repeat(self.first.take(some) - np.cumsum(n) + n, n)
+            at += np.arange(len(at))
+            node, slots = self.nodes.take(at, mode="clip"), []
+            for context in contexts:
+                slot = np.repeat(context[a : a + STEP], n)
+                slot ^= node
+                slot *= np.uint32(0x9E3779B1)
+                slot >>= np.uint32(32 - SLOT_BITS)
+                slots.append(slot)
+            yield n, self.places.take(at, mode="clip"), self.values.take(at, mode="clip"), slots
+
+    def inputs(self, place: np.ndarray, slots: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]:
+        """The set of weights to use for each bit, and the predictors' guesses in
+        steps of 1/1024."""
+        guesses = [held.take(s, mode="wrap") for held, s in zip(self.table, slots)]  # faster than the default; no slot lies outside
+        gate = place * np.uint8(self.orders + 1)
+        for guess in guesses:
+            gate += guess.astype(np.uint8) & np.uint8(1)
+        return gate.astype(np.intp), guesses
 
     @staticmethod
     def level(x: np.ndarray) -> np.ndarray:
@@ -138,19 +160,22 @@ class Mixer:
 
     def log2(self, sequences: pa.Array) -> np.ndarray:
         """Log-probability of every sequence, in bits."""
-        out, weights = np.zeros(len(sequences)), self.weights.T.astype(np.float32)
+        out, weights = np.zeros(len(sequences)), np.ascontiguousarray(self.weights.T * (FINE / 1024), np.float32)
         # What either bit value costs, per place and mixed prediction from -12 to 12.
         mixes = np.arange(-12 * FINE, 12 * FINE + 1) / FINE
         one = (squash(mixes) + self.map[:, self.level(mixes)]) / 2
-        prices = np.log2(np.maximum(np.stack([1 - one, one], 2), 1e-6)).reshape(PLACES, -1)
-        for first, starts, symbols, contexts in self.blocks(sequences):
-            told = np.zeros(len(symbols))
-            for place, at, bit, slots in self.bits(symbols, contexts):
-                gate, x = self.inputs(place, slots)
-                mixed = (weights.take(gate, axis=1) * x).sum(0)
-                cell = ((np.clip(mixed, -12, 12) + 12) * FINE + 0.5).astype(np.intp)
-                told[at] += prices[place].take(2 * cell + bit)
-            out[first : first + len(starts)] = np.add.reduceat(told, starts)
+        prices = np.log2(np.maximum(np.stack([1 - one, one], 1), 1e-6)).ravel()
+        for first, starts, symbols, group, contexts in self.blocks(sequences):
+            told = []
+            for n, place, bit, slots in self.bits(symbols, self.broad(group) + contexts):
+                gate, guesses = self.inputs(place, slots)
+                mixed = np.full(len(gate), 12 * FINE + 0.5, np.float32)
+                for w, guess in zip(weights, guesses):
+                    mixed += w.take(gate, mode="clip") * guess
+                cell = np.clip(mixed, 0, 24 * FINE, out=mixed).astype(np.int32)
+                cell += (place * np.int32(2) + bit) * np.int32(len(mixes))
+                told.append(np.add.reduceat(prices.take(cell, mode="clip"), np.cumsum(n) - n))
+            out[first : first + len(starts)] = np.add.reduceat(np.concatenate(told), starts)
         return out
 
     def fit(self, df: DataFrame) -> Mixer:
@@ -176,15 +201,27 @@ class Mixer:
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             table = np.zeros((orders, 2, size), np.uint32)
+            # Broad contexts are counted by whole symbols first.
+            met = np.zeros((2, (self.common + 1) * len(self.lengths)), np.uint32)
+            few = len(self.broad(np.zeros(0, np.uint32)))
             for batch in batches:
                 tuning = batch.column("tuning").to_numpy(zero_copy_only=False).astype(bool)
                 for t in (0, 1):
-                    for _, _, symbols, contexts in self.blocks(batch.column("sequence").filter(pa.array(tuning == t))):
+                    for _, _, symbols, group, contexts in self.blocks(batch.column("sequence").filter(pa.array(tuning == t))):
+                        if few:
+                            np.add.at(met[t], group.astype(np.intp) * len(self.lengths) + symbols, np.uint32(1))
                         for _, _, bit, slots in self.bits(symbols, contexts):
-                            for k, s in enumerate(slots):
+                            for k, s in enumerate(slots, few):
                                 np.add.at(table[k, t], (s * np.uint32(2) + bit).astype(np.intp), np.uint32(1))
                 del batch
                 pa.default_memory_pool().release_unused()
+            for t in (0, 1):
+                at = np.flatnonzero(met[t])
+                group, symbols = np.divmod(at, len(self.lengths))
+                for a, (n, _, bit, slots) in enumerate(self.bits(symbols, self.broad(group.astype(np.uint32)))):
+                    times = np.repeat(met[t][at[a * STEP : (a + 1) * STEP]], n)
+                    for k, s in enumerate(slots):
+                        np.add.at(table[k, t], (s * np.uint32(2) + bit).astype(np.intp), times)
             for k in range(orders):
                 for part in range(PARTS):
                     held = np.ascontiguousarray(table[k, :, part * (size // PARTS) : (part + 1) * (size // PARTS)])
@@ -219,14 +256,15 @@ class Mixer:
             weights, gates = model.weights.copy(), len(model.weights)
             behind, hits, tries = np.zeros(gates), np.zeros(model.map.size), np.zeros(model.map.size)
             for batch in batches:
-                for _, _, symbols, contexts in model.blocks(batch.column("sequence")):
-                    for place, _, bit, slots in model.bits(symbols, contexts):
-                        gate, x = model.inputs(place, slots)
-                        mixed = (weights[gate].T * x).sum(0)
+                for _, _, symbols, group, contexts in model.blocks(batch.column("sequence")):
+                    for _, place, bit, slots in model.bits(symbols, model.broad(group) + contexts):
+                        gate, guesses = model.inputs(place, slots)
+                        guesses = [g * np.float32(1 / 1024) for g in guesses]
+                        mixed = sum(weights[:, k].take(gate) * g for k, g in enumerate(guesses))
                         error, n = bit - squash(mixed), np.bincount(gate, minlength=gates)
-                        for k in range(len(x)):
-                            weights[:, k] += RATE * np.bincount(gate, error * x[k], gates) / np.sqrt(1 + n)
-                        cell = place * LEVELS + model.level(mixed)
+                        for k, g in enumerate(guesses):
+                            weights[:, k] += RATE * np.bincount(gate, error * g, gates) / np.sqrt(1 + n)
+                        cell = place * np.intp(LEVELS) + model.level(mixed)
                         behind += n
                         hits += np.bincount(cell, bit, len(hits))
                         tries += np.bincount(cell, minlength=len(tries))
