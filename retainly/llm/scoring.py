@@ -281,11 +281,21 @@ class Mixer:
         self.map = ((hits + 20 * self.map.ravel()) / (tries + 20)).reshape(self.map.shape)
 
 
+def byte_planes(numbers: np.ndarray) -> bytes:
+    """32-bit numbers as all their lowest bytes, then all the next ones and so on:
+    small numbers leave long runs of zeros, which compress well."""
+    return numbers.view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def from_byte_planes(held: pa.Buffer) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(held, np.uint8).reshape(4, -1).T).view(np.int32).ravel()
+
+
 def block_dictionaries(docs: DataFrame) -> DataFrame:
     """Splits texts into words, block by block. Per distinct word of a block: its
     number ``at`` and how often rows to learn from (``c``) and those of fold 1
     (``tuned``) have it. Per document, ``word`` null: the numbers of its words in
-    order (``ats``). The empty word, number 0, is the end of a text."""
+    order (``ats``, as :func:`byte_planes`). The empty word, number 0, is the end of a text."""
     kind = docs.schema["_doc"].dataType.simpleString()
     schema = f"block long, at int, word string, c long, tuned long, _doc {kind}, fold int, n_bytes long, ats binary"
     names = [x.split(" ")[0] for x in schema.split(", ")]
@@ -316,7 +326,7 @@ def block_dictionaries(docs: DataFrame) -> DataFrame:
                 for c, least, most in ((0, 1, np.inf), (1, 1, 1)):
                     of = fold[a + row]
                     counted[c] += np.bincount(at[(of >= least) & (of <= most)], minlength=size)
-                ats += [x.tobytes() for x in np.split(at, ends[:-1] + np.arange(1, len(ends)))]
+                ats += [byte_planes(x) for x in np.split(at, ends[:-1] + np.arange(1, len(ends)))]
             nulls = lambda n, *columns: [pa.nulls(n, t) for t in columns]
             told = [pa.array(np.full(size, block)), pa.array(np.arange(size, dtype=np.int32)), dictionary.cast(pa.string()), *map(pa.array, counted)]
             entries = pa.RecordBatch.from_arrays([*told, *nulls(size, batch.column("_doc").type, pa.int32(), pa.int64(), pa.binary())], names=names)
@@ -367,7 +377,7 @@ def coded_texts(blocks: DataFrame, prices: DataFrame, tokens: int, distinct: int
                     numbers[at] = number
                 sums, sequences = np.empty((len(rows), 4)), []
                 for i, ats in enumerate(rows.column("ats")):
-                    at = np.frombuffer(ats.as_buffer(), np.int32)
+                    at = from_byte_planes(ats.as_buffer())
                     sums[i] = len(at), *table[at].sum(0)
                     sequences.append(numbers[at].tobytes())
                 whole = [pa.array(sums[:, i].astype(np.int64)) for i in (0, 1)]
@@ -392,7 +402,7 @@ def score_texts(df: DataFrame, fold: Column, doc: str = "doc_id", text: str = "t
     held out. Repeated rows are each scored; no other column is used.
     """
     docs = df.select(F.col(doc).alias("_doc"), F.col(text).alias("_text"), F.coalesce(fold.cast("int"), F.lit(0)).alias("_fold"))
-    blocks = written(block_dictionaries(docs), "word-blocks")
+    blocks = written(block_dictionaries(docs), "word-blocks", "zstd")
     vocabulary = written(blocks.where("word is not null").groupBy("word").agg(F.sum("c").alias("c"), F.sum("tuned").alias("tuned")), "vocabulary")
     frequent = vocabulary.where((F.col("c") >= CODED_FROM) & (F.length("word") <= CODED_LENGTH)).orderBy(F.desc("c"), "word").limit(CODED_WORDS).select("word", "c").collect()
     coded = df.sparkSession.createDataFrame([(r.word, i + 1) for i, r in enumerate(frequent)], "word string, number int")
@@ -409,7 +419,7 @@ def score_texts(df: DataFrame, fold: Column, doc: str = "doc_id", text: str = "t
     frequency = F.col("c") * ((1 - unseen) / max(others, 1))
     spelled = with_log2(vocabulary.select("word", "c", "number", spelling), letters, "bits")
     rest = F.when(other, F.log10(frequency + unseen * F.pow(F.lit(2.0), F.greatest("bits", F.lit(-1000.0))))).otherwise(0.0)
-    texts = written(coded_texts(blocks, spelled.select("word", "c", "number", rest.alias("rest")), tokens, distinct), "coded-texts")
+    texts = written(coded_texts(blocks, spelled.select("word", "c", "number", rest.alias("rest")), tokens, distinct), "coded-texts", "zstd")
 
     words = Mixer(*short_codes(np.array([others + 1, *[r.c for r in frequent], *[0] * (CODED_WORDS - len(frequent))], float)), WORDS_BACK, COMMON_WORDS)
     words.fit(texts.where("fold > 0").select("sequence", (F.col("fold") == 1).alias("tuning")))

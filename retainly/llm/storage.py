@@ -17,11 +17,11 @@ def shared_folder(df: DataFrame) -> str:
     return folder.rstrip("/")
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
+def written(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """``df`` as written to a fresh folder and read back: later steps neither
     compute it again nor depend on the executors that made it."""
     path = f"{shared_folder(df)}/corpus/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
