@@ -71,7 +71,7 @@ def create_loan_tables(spark: SparkSession, database: str = "default") -> None:
     """Creates the typed loan tables if they do not exist yet."""
     ddl = {"customer_instalments": INSTALMENTS_DDL, "customer_collections": COLLECTIONS_DDL}
     for name in LOAN_TABLES:
-        spark.sql(f"CREATE TABLE IF NOT EXISTS spark_catalog.{database}.{name} ({ddl[name]}) USING parquet")
+        tables.create_table(spark, f"spark_catalog.{database}.{name}", ddl[name])
 
 
 def loan_tables_load(spark: SparkSession, base_dir: str, database: str = "default") -> DataFrame:
@@ -93,7 +93,7 @@ def loan_tables_load(spark: SparkSession, base_dir: str, database: str = "defaul
         valid = raw.where(F.col("_broken").isNull()).drop("_broken")
         valid.select(*spark.table(target).columns).write.insertInto(target, overwrite=True)
         bad = raw.where(F.col("_broken").isNotNull()).withColumnRenamed("_broken", "broken_rules")
-        bad.write.mode("overwrite").format("parquet").saveAsTable(quarantine)
+        tables.save_table(bad, quarantine)
         tagged = spark.table(target).select(F.lit(1).alias("_l"), F.lit(0).alias("_q")).unionByName(
             spark.table(quarantine).select(F.lit(0).alias("_l"), F.lit(1).alias("_q"))
         )
@@ -131,12 +131,13 @@ def payments_table_release(
 
     The delivery is loaded into a typed staging table and compared with what was
     delivered. Only an exact copy goes live, by renaming; the earlier table is
-    kept as ``<live>_until_<time>``, to go back to. On any failure the earlier
-    table stays live and the staging table is dropped. Returns rows, loans and
+    kept as ``<live>_until_<time>``, to go back to. The staging table has a folder
+    of its own, so that renaming moves no files. On any failure the earlier
+    table stays live and the staging table is dropped (its files stay). Returns rows, loans and
     amount per lender, read from the live table.
     """
     delivery = tables.read_collections(spark, base_dir)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {staging} ({COLLECTIONS_DDL}) USING parquet")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {staging} ({COLLECTIONS_DDL}) USING parquet LOCATION '{tables.own_folder(spark, staging)}'")
     aside = None
     try:
         delivery.write.insertInto(staging, overwrite=True)

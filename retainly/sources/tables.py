@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -102,10 +103,41 @@ def materialize(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def own_folder(spark: SparkSession, name: str) -> str:
+    """A new folder in the warehouse for the files of table ``name``."""
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def _is_folder_taken(error: PySparkException) -> bool:
+    """Whether a table could not be made because its usual folder holds files.
+
+    A session with a catalog of its own leaves such files in a shared warehouse.
+    They may belong to someone, so they stay, and the table gets another folder.
+    """
+    return error.getCondition() == "LOCATION_ALREADY_EXISTS"
+
+
+def create_table(spark: SparkSession, name: str, columns: str) -> None:
+    """Creates the Parquet table ``name`` if the catalog does not have it yet."""
+    create = f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet"
+    try:
+        spark.sql(create)
+    except PySparkException as error:
+        if not _is_folder_taken(error):
+            raise
+        spark.sql(f"{create} LOCATION '{own_folder(spark, name)}'")
+
+
 def save_table(df: DataFrame, name: str) -> DataFrame:
-    """Writes ``df`` as a managed Parquet table, replacing its contents, and
-    returns the table as read back."""
-    df.write.mode("overwrite").format("parquet").saveAsTable(name)
+    """Writes ``df`` as a Parquet table, replacing its contents, and returns the
+    table as read back."""
+    writer = df.write.mode("overwrite").format("parquet")
+    try:
+        writer.saveAsTable(name)
+    except PySparkException as error:
+        if not _is_folder_taken(error):
+            raise
+        writer.option("path", own_folder(df.sparkSession, name)).saveAsTable(name)
     return df.sparkSession.table(name)
 
 

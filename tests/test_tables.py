@@ -159,3 +159,23 @@ def test_uuid_rule_rejects_a_final_line_break(spark):
     uuid = "0a1b2c3d-0000-1111-2222-333344445555"
     rows = spark.createDataFrame([(uuid,), (uuid + "\n",), (uuid.upper(),)], "u string")
     assert [r[0] for r in rows.select(is_lower_uuid(rows.u)).collect()] == [True, False, False]
+
+
+def test_tables_load_beside_files_of_an_earlier_catalog(spark):
+    spark.sql("CREATE DATABASE IF NOT EXISTS shared_warehouse")
+    folder = spark.sql("DESCRIBE DATABASE shared_warehouse").where("info_name = 'Location'").first()["info_value"]
+    for name in ("customer_collections", "customer_instalments_quarantine"):
+        spark.range(3).write.parquet(f"{folder}/{name}")
+    for _ in range(2):
+        counts = {r["table_name"]: r["loaded"] + r["quarantined"] for r in catalog.loan_tables_load(spark, table_dir("odd"), "shared_warehouse").collect()}
+        assert counts == {name: tables.read_table(spark, table_dir("odd"), name).count() for name in catalog.LOAN_TABLES}
+    assert spark.read.parquet(f"{folder}/customer_collections").count() == 3
+
+
+def test_release_beside_files_of_an_earlier_catalog(spark):
+    folder = spark.conf.get("spark.sql.warehouse.dir")
+    spark.range(3).write.parquet(f"{folder}/released_payments")
+    for _ in range(2):
+        released = catalog.payments_table_release(spark, table_dir("odd"), "released_payments", "staged_payments")
+        assert released.agg({"payments": "sum"}).first()[0] == tables.read_collections(spark, table_dir("odd")).count()
+    assert spark.read.parquet(f"{folder}/released_payments").count() == 3
