@@ -423,3 +423,14 @@ def test_repayment_scores_rank_held_out_loans(spark):
     good, bad = ([r.repayment_score for r in scores if r.repaid is kind] for kind in (True, False))
     above = sum((g > b) + (g == b) / 2 for g in good for b in bad)
     assert len(scores) > 500 and above / (len(good) * len(bad)) >= 0.8
+
+
+def _plan_around_the_spread(df) -> list[str]:
+    """The optimised plan after and before the rows are dealt to partitions."""
+    return df._jdf.queryExecution().optimizedPlan().toString().split("RepartitionByExpression", 1)
+
+
+def test_calendar_lists_days_after_the_shuffle(spark):
+    summary = loans.loan_summary(spark, table_dir("sf0.001"), as_of="2025-02-01")
+    after, before = _plan_around_the_spread(loans.daily_calendar(summary, "2025-02-01"))
+    assert "sequence(" in after and "sequence(" not in before
