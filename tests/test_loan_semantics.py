@@ -434,3 +434,8 @@ def test_calendar_lists_days_after_the_shuffle(spark):
     summary = loans.loan_summary(spark, table_dir("sf0.001"), as_of="2025-02-01")
     after, before = _plan_around_the_spread(loans.daily_calendar(summary, "2025-02-01"))
     assert "sequence(" in after and "sequence(" not in before
+
+
+def test_daily_balance_is_computed_before_days_are_listed(spark):
+    after, _ = _plan_around_the_spread(loans.loan_daily_balance(spark, table_dir("sf0.001"), as_of="2025-02-01"))
+    assert "sequence(" in after and "(due#" not in after
