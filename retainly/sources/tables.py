@@ -47,9 +47,8 @@ def read_with_position(spark: SparkSession, path: str, schema, position_col: str
 
     The position is the row's index inside its file plus the number of rows
     in all files that sort before it. Only the per-file counts (one row per
-    file) are aggregated and accumulated; the data itself is never funnelled
-    through a single task. Adaptive execution broadcasts the offsets while
-    they are small.
+    file) are aggregated, accumulated and broadcast; the data itself is not
+    shuffled, so that a large file is still read by many tasks.
     """
     raw = spark.read.schema(schema).parquet(path)
     cols = [F.col(f.name) for f in schema.fields]
@@ -65,7 +64,7 @@ def read_with_position(spark: SparkSession, path: str, schema, position_col: str
             F.sum("_n").over(Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1))
         ).alias("_offset"),
     ).select("_file", F.coalesce("_offset", F.lit(0)).alias("_offset"))
-    return located.join(offsets, "_file").select(
+    return located.join(F.broadcast(offsets), "_file").select(
         (F.col("_offset") + F.col("_row_in_file")).cast("bigint").alias(position_col), *cols
     )
 
