@@ -8,7 +8,7 @@ aggregation first, and only window or join the aggregated, bounded result.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 from math import ceil
 
@@ -91,6 +91,11 @@ def hot_key_hashes(df: DataFrame, keys: Sequence[str], partitions: int | None =
     return {r["_h"]: 1 << (ceil(r["_n"] / share) - 1).bit_length() for r in heavy}
 
 
+def has_key_hash(keys: Sequence[str], hashes: Iterable[int]) -> Column:
+    """Whether a row's key is among ``hashes``, as :func:`hot_key_hashes` gives them."""
+    return _key_hash(keys).isin(list(hashes))
+
+
 def salted_join(
     big: DataFrame,
     small: DataFrame,
@@ -131,7 +136,7 @@ def salted_join(
         return big.join(small, keys, how)
     salts = F.lit(1)
     for shares in sorted(set(hot.values() if hot else ())):
-        salts = F.when(_key_hash(keys).isin([h for h, n in hot.items() if n == shares]), F.lit(shares)).otherwise(salts)
+        salts = F.when(has_key_hash(keys, [h for h, n in hot.items() if n == shares]), F.lit(shares)).otherwise(salts)
     own = salts
     if keeps_nulls:
         missing = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])

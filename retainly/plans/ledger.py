@@ -5,14 +5,17 @@ day share the day's closing total and undated payments come after every
 date. They are computed with :func:`retainly.operators.relational.running_total_by_day`,
 which accumulates per-day sums rather than windowing raw rows, so a loan
 with a huge number of payments does not become one huge window partition.
+``loan_running_balance`` windows the rows of all other loans where they are paired.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from retainly.functions import columns as C
 from retainly.operators import relational as R
@@ -169,30 +172,45 @@ def payment_milestones(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def _pair_instalments_with_payments(
-    inst: DataFrame, pay: DataFrame, keys: list[str], hot_from: DataFrame | None = None
-) -> DataFrame:
-    """Left join of instalment rows to payment rows on ``keys``, written as
-    an inner join (payments on the left, heavy keys salted) plus the
-    instalments that no payment matches (an anti join against the distinct
-    payment keys, one row per key). Payment columns of unmatched instalments
-    are NULL."""
-    inst_cols = [c for c in inst.columns if c not in keys]
-    pay_cols = [c for c in pay.columns if c not in keys]
-    matched = R.salted_join(pay, inst, keys, "inner", hot_from=hot_from).select(
-        *[F.col(k) for k in keys],
-        *[F.col(c) for c in inst_cols],
-        *[F.col(c) for c in pay_cols],
-        F.lit(True).alias("_matched"),
-    )
-    pay_keys = pay.select(*keys).distinct()
-    unmatched = R.salted_join(inst, pay_keys, keys, "left_anti", hot={}).select(
-        *[F.col(k) for k in keys],
-        *[F.col(c) for c in inst_cols],
-        *[F.lit(None).cast(pay.schema[c].dataType).alias(c) for c in pay_cols],
-        F.lit(False).alias("_matched"),
-    )
-    return matched.unionByName(unmatched)
+PARTNER_LOAN = ["partner_id", "loan_id"]
+DUE = ["amount_to_pay", "discount", "entered_at", "created_at", "deleted_at"]
+PAIR = ["loan_id", "amount_paid", "paid_at", *DUE]
+PAYMENTS_PER_TASK = 1_000_000
+
+
+def _paired_within_loans(inst: DataFrame, pay: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Grouped pairs with their running totals, for loans that each fit one task.
+
+    Rows are dealt out by loan once; pairing, grouping and adding up follow there.
+    The partner is therefore compared as a range: as another join key it would
+    have the rows dealt out anew for every step. ``tasks`` is given where the
+    session's shuffle partitions are too few for the payments.
+    """
+    due = inst.select("loan_id", F.col("partner_id").alias("_lender"), *DUE)
+    if tasks:
+        pay, due = R.spread_by_key(pay, "loan_id", tasks), R.spread_by_key(due, "loan_id", tasks)
+    same_lender = F.col("partner_id").between(F.col("_lender"), F.col("_lender"))
+    pairs = pay.join(due, "loan_id").where(same_lender)
+    upto = Window.partitionBy("loan_id").orderBy(F.col("paid_at").asc_nulls_last()).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    return pairs.groupBy(*PAIR).agg(F.sum("amount_paid").alias("_paid")).withColumn("total_paid", F.sum("amount_paid").over(upto))
+
+
+def _paired_across_tasks(inst: DataFrame, pay: DataFrame) -> DataFrame:
+    """The same for loans with so many payments that each is spread over tasks.
+    The groups are written out, as both the rows and their totals read them."""
+    distinct = pay.groupBy(*PARTNER_LOAN, "amount_paid", "paid_at").agg(F.count(F.lit(1)).alias("_k"))
+    pairs = R.salted_join(distinct, inst, PARTNER_LOAN, hot_from=pay.select(*PARTNER_LOAN))
+    grouped = pairs.groupBy(*PAIR).agg(F.sum(F.col("amount_paid") * F.col("_k")).alias("_paid"))
+    grouped = tables.materialize(grouped, "paired_payments")
+    return R.running_total_by_day(grouped, *DAY_KEYS, "amount_paid", hot_from=pay.select(*DAY_KEYS))
+
+
+def _unpaid_instalments(inst: DataFrame, pay: DataFrame) -> DataFrame:
+    """Instalments without a payment, grouped across loans. Those without a loan
+    id match nothing and stay out of the join, where they would share a task."""
+    has_loan = F.col("loan_id").isNotNull()
+    unpaid = inst.where(has_loan).join(pay.select(*PARTNER_LOAN).distinct(), PARTNER_LOAN, "left_anti")
+    return unpaid.unionByName(inst.where(~has_loan)).select(*DUE).distinct()
 
 
 def loan_running_balance(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -204,39 +222,20 @@ def loan_running_balance(spark: SparkSession, base_dir: str) -> DataFrame:
     instalment's amount, discount and three times. ``total_paid`` adds each
     group's single payment amount over the loan's groups up to its value
     date (so equal same-day payments count once); groups without a payment
-    get a NULL loan_id and NULL total, and skip the running total entirely. The
-    groups are paired once and written out, as both parts and the totals read
-    them.
+    get a NULL loan_id and NULL total, and skip the running total entirely.
+    Only loans with very many payments are spread over several tasks.
     """
     inst, coll = _loans(spark, base_dir)
-    pay = coll.groupBy("partner_id", "loan_id", "amount_paid", "paid_at").agg(F.count(F.lit(1)).alias("_k"))
-    pairs = _pair_instalments_with_payments(
-        inst, pay, ["partner_id", "loan_id"], hot_from=coll.select("partner_id", "loan_id")
-    )
-    pay_loan = F.when(F.col("_matched"), F.col("loan_id"))
-    grouped = pairs.groupBy(
-        pay_loan.alias("pay_loan"),
-        "amount_paid",
-        "paid_at",
-        "amount_to_pay",
-        "discount",
-        "entered_at",
-        "created_at",
-        "deleted_at",
-    ).agg(F.sum(F.col("amount_paid") * F.col("_k")).alias("_paid"))
-    grouped = tables.materialize(grouped, "paired_payments")
-    with_pay = R.running_total_by_day(
-        grouped.where(F.col("pay_loan").isNotNull()),
-        "pay_loan",
-        "paid_at",
-        "amount_paid",
-        "total_paid",
-        hot_from=coll.select(F.col("loan_id").alias("pay_loan"), "paid_at"),
-    )
-    without_pay = grouped.where(F.col("pay_loan").isNull()).withColumn(
-        "total_paid", F.lit(None).cast("decimal(24,2)")
-    )
-    g = with_pay.unionByName(without_pay)
+    pay = coll.select(*PARTNER_LOAN, "amount_paid", "paid_at")
+    tasks = ceil(pay.count() / PAYMENTS_PER_TASK)
+    if tasks <= int(spark.conf.get("spark.sql.shuffle.partitions")):
+        tasks = None
+    hot = R.hot_key_hashes(pay, ["loan_id"], tasks)
+    is_hot = R.has_key_hash(["loan_id"], hot)
+    g = _paired_within_loans(inst.where(~is_hot), pay.where(~is_hot), tasks)
+    if hot:
+        g = g.unionByName(_paired_across_tasks(inst.where(is_hot), pay.where(is_hot)))
+    g = g.unionByName(_unpaid_instalments(inst, pay), allowMissingColumns=True)
     paid = F.coalesce(F.col("_paid"), F.lit(0))
     label = (
         F.when(F.col("deleted_at").isNotNull(), F.lit("deleted"))
@@ -244,7 +243,7 @@ def loan_running_balance(spark: SparkSession, base_dir: str) -> DataFrame:
         .otherwise(F.lit("creation"))
     )
     return g.select(
-        F.col("pay_loan").alias("loan_id"),
+        "loan_id",
         "amount_to_pay",
         "discount",
         C.money(paid).alias("paid"),

@@ -65,11 +65,11 @@ def skewed_dir(spark, scratch):
     return base
 
 
-def _max_task_records(spark, scratch, group: str) -> int:
-    """Largest shuffle-read record count of one task in the jobs of ``group``."""
+def _task_metrics(scratch, group: str) -> list[dict]:
+    """The metrics of every task in the jobs of ``group``."""
     deadline = time.time() + 60
     while True:
-        stages, ended, best = set(), 0, 0
+        stages, ended, metrics = set(), 0, []
         events = []
         for path in glob.glob(f"{scratch}/events/*"):
             if os.path.isdir(path):
@@ -85,15 +85,19 @@ def _max_task_records(spark, scratch, group: str) -> int:
             if ev.get("Event") == "SparkListenerJobEnd" and ev.get("Job ID") in jobs:
                 ended += 1
             if ev.get("Event") == "SparkListenerTaskEnd" and ev.get("Stage ID") in stages:
-                read = ((ev.get("Task Metrics") or {}).get("Shuffle Read Metrics") or {}).get("Total Records Read", 0)
-                best = max(best, read)
+                metrics.append(ev.get("Task Metrics") or {})
         if jobs and ended == len(jobs):
-            return best
+            return metrics
         if time.time() > deadline:
             raise AssertionError(f"event log for {group} incomplete")
         time.sleep(1)
 
 
+def _max_task_records(spark, scratch, group: str) -> int:
+    """Largest shuffle-read record count of one task in the jobs of ``group``."""
+    return max((m.get("Shuffle Read Metrics") or {}).get("Total Records Read", 0) for m in _task_metrics(scratch, group))
+
+
 JOBS = {
     "running_paid": ledger.running_paid,
     "payment_labels": ledger.payment_labels,
@@ -159,6 +163,30 @@ def test_salted_results_match_plain_joins(spark, skewed_dir, at_scale_settings,
     assert salted.exceptAll(plain).isEmpty() and plain.exceptAll(salted).isEmpty()
 
 
+def test_running_balance_deals_payments_out_once(spark, scratch, at_scale_settings):
+    base = table_dir("sf0.01")
+    payments_once = tables.read_collections(spark, base).select("partner_id", "loan_id", "amount_paid", "paid_at").repartition(16, "loan_id")
+    jobs = {"shuffled-balances": lambda: ledger.loan_running_balance(spark, base), "shuffled-payments": lambda: payments_once}
+    shuffled = []
+    for group, job in jobs.items():
+        spark.sparkContext.setJobGroup(group, group)
+        try:
+            job().write.format("noop").mode("overwrite").save()
+        finally:
+            spark.sparkContext.setJobGroup("", "")
+        shuffled.append(sum(m["Shuffle Write Metrics"]["Shuffle Bytes Written"] for m in _task_metrics(scratch, group) if m))
+    # Besides the payments, the instalments and the keys of both are dealt out.
+    assert shuffled[0] < 4 * shuffled[1], shuffled
+
+
+def test_running_balance_takes_more_tasks_for_more_payments(spark, skewed_dir, at_scale_settings, monkeypatch):
+    usual = ledger.loan_running_balance(spark, skewed_dir)
+    monkeypatch.setattr(ledger, "PAYMENTS_PER_TASK", 2_000)
+    spread = ledger.loan_running_balance(spark, skewed_dir)
+    assert spread.rdd.getNumPartitions() > usual.rdd.getNumPartitions()
+    assert usual.exceptAll(spread).isEmpty() and spread.exceptAll(usual).isEmpty()
+
+
 def test_every_heavy_key_is_found(spark):
     # 300 keys that each hold more than a 400th of the rows.
     rows = spark.range(30_000).selectExpr("cast(id % 300 as string) as loan_id")
