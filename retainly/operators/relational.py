@@ -176,9 +176,16 @@ def day_series(start: Column, end: Column) -> Column:
     return F.when(start <= end, F.sequence(start, end))
 
 
-def timestamp_day_steps(start: Column, end: Column) -> Column:
+def timestamp_day_steps(start: Column, end: Column, as_dates: bool = False) -> Column:
     """Timestamps ``start + k days`` for k >= 0 while not after ``end``;
-    NULL when ``start`` is after ``end``."""
+    NULL when ``start`` is after ``end``.
+
+    ``as_dates`` gives the date of each step instead. Spark counts dates up as
+    whole numbers, while each timestamp costs calendar arithmetic and a cast.
+    """
+    if as_dates:
+        time_of_day = start - F.to_date(start).cast("timestamp_ntz")
+        return F.when(start <= end, F.sequence(F.to_date(start), F.to_date(end - time_of_day)))
     return F.when(start <= end, F.sequence(start, end, F.expr("INTERVAL 1 DAY")))
 
 

@@ -245,9 +245,8 @@ def loan_activity_days(
         F.greatest(F.col("deleted_at"), F.col("_last_paid").cast("timestamp_ntz"))
     )
     spans = R.spread_by_key(j.select("loan_id", start.alias("_start"), end.alias("_end")), "loan_id")
-    return spans.select(
-        "loan_id", F.explode(R.timestamp_day_steps(F.col("_start"), F.col("_end"))).alias("_t")
-    ).select("loan_id", F.to_date("_t").alias("event_at"))
+    days = R.timestamp_day_steps(F.col("_start"), F.col("_end"), as_dates=True)
+    return spans.select("loan_id", F.explode(days).alias("event_at"))
 
 
 def loan_rollup(spark: SparkSession, base_dir: str, count_payments_once: bool = False) -> DataFrame:

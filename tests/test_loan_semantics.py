@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from retainly.operators import relational
 from retainly.plans import ledger, loans, model, payments
 
 from .conftest import table_dir
@@ -82,6 +83,27 @@ def test_activity_days_lose_last_day_when_start_time_is_late(spark, scratch):
     assert days == [Day(2025, 1, 30), Day(2025, 1, 31)]
 
 
+def test_day_steps_as_dates_fall_on_the_days_of_the_timestamps(spark):
+    noon, late = T(2024, 2, 28, 12), T(2024, 2, 28, 23, 59, 59, 999999)
+    spans = [
+        (noon, T(2024, 3, 1, 12)),  # the last step ends on the end itself
+        (noon, T(2024, 3, 1, 11, 59, 59, 999999)),
+        (noon, noon),
+        (late, T(2024, 3, 1)),
+        (late, T(2024, 2, 29)),
+        (T(1969, 12, 30, 7), T(1970, 1, 2, 6)),
+        (T(2024, 3, 1), noon),
+        (None, noon),
+        (noon, None),
+    ]
+    df = spark.createDataFrame(spans, "s timestamp_ntz, e timestamp_ntz")
+    steps = relational.timestamp_day_steps(F.col("s"), F.col("e"))
+    dates = relational.timestamp_day_steps(F.col("s"), F.col("e"), as_dates=True)
+    rows = df.select(F.transform(steps, lambda t: F.to_date(t)).alias("want"), dates.alias("got")).collect()
+    assert [r["got"] for r in rows] == [r["want"] for r in rows]
+    assert [r["got"] and len(r["got"]) for r in rows] == [3, 2, 1, 2, 1, 3, None, None, None]
+
+
 def test_running_paid_shares_same_day_totals_and_puts_undated_last(spark, scratch):
     base = write_tables(
         spark,

@@ -61,6 +61,12 @@ def test_calendar_has_one_join_and_range_spread(spark):
     assert "rangepartitioning(loan_id" in plan and "Generate explode" in plan
 
 
+def test_activity_days_are_listed_as_dates(spark):
+    plan = plan_of(loans.loan_activity_days(spark, table_dir("sf0.001"), as_of=PINNED_AS_OF))
+    # One row per loan and day: nothing is left to compute on these rows.
+    assert re.search(r"^\s*\+- Generate explode\(CASE WHEN .* THEN sequence\(cast\(_start\S* as date\)", plan, re.M), plan
+
+
 def test_filters_reach_the_scan(spark):
     base = table_dir("sf0.001")
     plan = plan_of(loans.discounted_instalments(spark, base))
