misposted_payment_repair: search for loans in one pass over both tables

Symptom: The job scanned the instalments three times and joined the posted lender-loan pairs with three aggregates of them before it joined the payments.
Evidence: These scans, sorts and joins took about two fifths of the job's CPU time and 278 of the 473 MB it shuffled over 0.11 GB.
Fix: The distinct pairs of both tables are gathered in one aggregation, and candidates are counted within groups of the same loan id. Payments are joined only with the pairs that are misposted. Pairs without a lender or loan are treated as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1050 -> 833 s, shuffle 4.69 -> 3.23 GB, spill 0.00 -> 0.00 GB, read 3.87 -> 3.64 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 336 -> 236 MB; at 6 GB of input CPU 4700 -> 3262 s, shuffle 28.30 -> 19.61 GB, spill 0.00 -> 0.00 GB, read 23.24 -> 21.91 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 470 -> 403 MB; with hot keys, at 1 GB of input CPU 1003 -> 727 s, shuffle 4.45 -> 3.01 GB, spill 0.00 -> 0.00 GB, read 3.61 -> 3.39 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 336 -> 269 MB.

@@ -209,29 +209,29 @@ def repair_payments(coll: DataFrame, inst: DataFrame) -> DataFrame:
 
     Candidates are the lender-loan pairs of instalments with the payment's loan
     id or, only where there are none, with one that differs in case or outer
-    white space. Only a single candidate repairs a payment. The search runs once
-    per posted pair; payments then take its outcome, heavy pairs spread out.
+    white space. Only a single candidate repairs a payment. The search reads either
+    table once and runs over their distinct pairs, grouped by loan id as compared;
+    payments then take the outcome for the misposted ones, heavy pairs spread out.
     """
-    pairs = inst.where(F.col("loan_id").isNotNull()).select(*BOOK_KEYS).distinct()
-    found = lambda by: pairs.groupBy(by).agg(F.count(F.lit(1)).alias("n"), F.min(F.struct(*BOOK_KEYS)).alias("pair"))
-    exact = found(F.col("loan_id").alias("_loan")).withColumnsRenamed({"n": "_exact", "pair": "_exact_pair"})
-    loose = found(C.folded(F.col("loan_id")).alias("_folded")).withColumnsRenamed({"n": "_loose", "pair": "_loose_pair"})
-    posted = coll.select(*BOOK_KEYS).distinct()
-    own = pairs.withColumn("_own", F.lit(True))
-    searched = (
-        posted.join(own, BOOK_KEYS, "left")
-        .join(exact, posted["loan_id"] == exact["_loan"], "left")
-        .join(loose, C.folded(posted["loan_id"]) == loose["_folded"], "left")
-    )
-    candidates = F.coalesce("_exact", "_loose", F.lit(0))
-    match = F.when(F.col("_own"), "as_posted").when(candidates == 1, "repaired").when(candidates > 1, "ambiguous").otherwise("unmatched")
-    outcome = searched.select(*BOOK_KEYS, match.alias("match"), F.when(match == "repaired", F.coalesce("_exact_pair", "_loose_pair")).alias("_pair"))
-    rows = R.salted_join(coll, outcome, BOOK_KEYS, "left", null_safe=True, hot_from=coll.select(*BOOK_KEYS), spread=R.scan_position())
+    known = inst.where(F.col("loan_id").isNotNull()).select(*BOOK_KEYS, F.lit(True).alias("_known"))
+    posted = coll.select(*BOOK_KEYS, F.lit(False).alias("_known"))
+    pairs = known.unionByName(posted).groupBy(*BOOK_KEYS).agg(F.bool_or("_known").alias("_known"), F.bool_or(~F.col("_known")).alias("_posted"))
+    # Ordered by loan id, so that one sort serves both windows.
+    loose = Window.partitionBy("_folded").orderBy("loan_id").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    exact = Window.partitionBy("_folded", "loan_id")
+    candidate = F.when(F.col("_known"), F.struct(*BOOK_KEYS))
+    found = lambda by, n, pair: {n: F.count(candidate).over(by), pair: F.min(candidate).over(by)}
+    searched = pairs.withColumn("_folded", C.folded(F.col("loan_id"))).withColumns(found(loose, "_loose", "_loose_pair")).withColumns(found(exact, "_exact", "_exact_pair"))
+    candidates = F.when(F.col("_exact") > 0, F.col("_exact")).otherwise(F.col("_loose"))
+    match = F.when(candidates == 1, "repaired").when(candidates > 1, "ambiguous").otherwise("unmatched")
+    as_posted = F.col("_known") & F.col("partner_id").isNotNull()
+    misposted = searched.where(F.col("_posted") & ~as_posted).select(*BOOK_KEYS, match.alias("match"), F.when(match == "repaired", F.coalesce("_exact_pair", "_loose_pair")).alias("_pair"))
+    rows = R.salted_join(coll, misposted, BOOK_KEYS, "left", null_safe=True, hot_from=coll.select(*BOOK_KEYS), spread=R.scan_position())
     return rows.select(
         *[F.coalesce(F.col(f"_pair.{c}"), F.col(c)).alias(c) for c in BOOK_KEYS],
         *[c for c in coll.columns if c not in BOOK_KEYS],
         *[F.col(c).alias(f"posted_{c}") for c in BOOK_KEYS],
-        "match",
+        F.coalesce("match", F.lit("as_posted")).alias("match"),
     )
 
 

@@ -10,6 +10,7 @@ import re
 import pytest
 
 from retainly.plans import catalog, churn, ledger, loans, payments, settlement, snapshots
+from retainly.sources import tables
 
 from .conftest import PINNED_AS_OF, table_dir
 
@@ -67,6 +68,13 @@ def test_activity_days_are_listed_as_dates(spark):
     assert re.search(r"^\s*\+- Generate explode\(CASE WHEN .* THEN sequence\(cast\(_start\S* as date\)", plan, re.M), plan
 
 
+def test_repair_reads_instalments_once_and_joins_once(spark):
+    base = table_dir("sf0.001")
+    plan = plan_of(settlement.repair_payments(tables.read_collections(spark, base), tables.read_instalments(spark, base)))
+    assert len(re.findall(r"FileScan [^\n]*customer_instalments", plan)) == 1
+    assert len(re.findall(r"Join ", plan)) == 1
+
+
 def test_filters_reach_the_scan(spark):
     base = table_dir("sf0.001")
     plan = plan_of(loans.discounted_instalments(spark, base))

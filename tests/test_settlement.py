@@ -148,6 +148,24 @@ def test_misposted_payments_find_their_loan(spark, scratch):
     assert spark.table(names[1]).count() == 5
 
 
+def test_payments_without_a_lender_or_loan_are_repaired_like_others(spark, scratch):
+    base = write_tables(
+        spark,
+        scratch,
+        instalments=[inst("n", "1.00", partner=None), inst("m", "1.00", partner=None), inst("m", "1.00"), inst("m", "1.00"), inst(None, "1.00"), inst("  ", "1.00")],
+        collections=[
+            pay("n", "1.00", partner=None), pay("N", "2.00"), pay("m", "3.00"), pay("m", "4.00", partner=None),
+            pay(None, "5.00"), pay(None, "6.00", partner=None), pay("", "7.00", partner=P2), pay("x", "8.00", partner=None),
+        ],
+    )
+    coll = tables.read_collections(spark, base)
+    rows = settlement.repair_payments(coll, tables.read_instalments(spark, base)).collect()
+    assert sorted((int(r.amount_paid), r.partner_id, r.loan_id, r.match) for r in rows) == [
+        (1, None, "n", "repaired"), (2, P1, "n", "repaired"), (3, P1, "m", "as_posted"), (4, None, "m", "ambiguous"),
+        (5, P1, None, "unmatched"), (6, None, None, "unmatched"), (7, P1, "  ", "repaired"), (8, None, "x", "unmatched"),
+    ]
+
+
 def test_repairing_twice_changes_nothing_more(spark):
     loans, coll = settlement._loans(spark, table_dir("odd"))
     once = tables.materialize(settlement.repair_payments(coll, loans), "repaired")
