@@ -56,6 +56,13 @@ def upsert_writer(path: str):
     return write
 
 
+def last_batch(table: DataFrame) -> int:
+    """The newest batch that :func:`upsert_writer` wrote to ``table``, or -1. It
+    stands in the folders' names, so no file of the history is opened for it."""
+    folders = (file.rpartition(f"/{BATCH_COL}=")[2] for file in table.inputFiles())
+    return max((int(folder.partition("/")[0]) for folder in folders), default=-1)
+
+
 def folded_table(spark: SparkSession, path: str) -> tuple[DataFrame | None, int]:
     """The last table that :func:`fold_upsert_log` wrote, and the batch it goes
     up to; nothing and -1 before the first."""
@@ -63,8 +70,8 @@ def folded_table(spark: SparkSession, path: str) -> tuple[DataFrame | None, int]
         folded = spark.read.parquet(f"{path}_folded")
     except AnalysisException:
         return None, -1
-    upto = folded.agg(F.max(BATCH_COL)).first()[0]
-    return (None, -1) if upto is None else (folded.where(F.col(BATCH_COL) == upto), upto)
+    upto = last_batch(folded)
+    return folded.where(F.col(BATCH_COL) == upto), upto
 
 
 def unfolded_batches(spark: SparkSession, path: str, keys: Sequence[str]) -> tuple[DataFrame, int]:
@@ -90,7 +97,7 @@ def read_upsert_log(spark: SparkSession, path: str, keys: Sequence[str]) -> Data
 def fold_upsert_log(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
     """Writes the current table under the last batch it holds and returns it.
     Folding again without new batches writes nothing."""
-    last = spark.read.parquet(path).agg(F.max(BATCH_COL)).first()[0]
+    last = last_batch(spark.read.parquet(path))
     current, upto = unfolded_batches(spark, path, keys)
     if last > upto:
         upsert_writer(f"{path}_folded")(current.drop(BATCH_COL), last)

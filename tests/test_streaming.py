@@ -40,6 +40,21 @@ def test_loan_balances_survive_restarts(spark, scratch):
     assert _same(got, S.loan_balance_updates(coll))
 
 
+def test_newest_batch_is_known_without_reading_the_log(spark, scratch):
+    f = _folders(scratch)
+    write = S.upsert_writer(f["state"])
+    for batch in (2, 10, 9):
+        write(spark.range(3), batch)
+    log = spark.read.parquet(f["state"])
+    spark.sparkContext.setJobGroup(f["state"], "newest batch")
+    assert S.last_batch(log) == 10
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup(f["state"])
+    assert log.agg(F.max(S.BATCH_COL)).first()[0] == 10
+    assert spark.sparkContext.statusTracker().getJobIdsForGroup(f["state"])
+    spark.sparkContext.setJobGroup("", "")
+    assert S.last_batch(spark.range(1)) == -1
+
+
 def test_daily_collections_take_late_rows(spark, scratch):
     coll = tables.read_collections(spark, table_dir("odd"))
     # Late rows (value date long before recording) arrive last.
